@@ -102,3 +102,115 @@ def repair_tag_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_incomplete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [
         ingest.incomplete_report(_lines(spark, tables_dir, s), s) for s in SOURCES])
+
+
+# Reference SQL (DuckDB) over the stored line tables. ------------------------------------
+
+# Helpers spelled out as SQL text: trim of characters up to U+0020, and the
+# integer and decimal forms the parsers accept.
+_TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_INT = r"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+_DEC = (r"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        r"THEN TRY_CAST({x} AS DOUBLE) END")
+
+
+def _t(x: str) -> str:
+    return _TRIM.format(x=x)
+
+
+def _int(x: str) -> str:
+    return _INT.format(x=_t(x))
+
+
+def _dec(x: str) -> str:
+    return _DEC.format(x=_t(x))
+
+
+def _header(names: list[str]) -> str:
+    lowered = ", ".join(f"'{n.lower()}'" for n in names)
+    return f"list_transform(string_split(value, ','), lambda x: lower({_t('x')})) = [{lowered}]"
+
+
+def _status(header: list[str], reason: str) -> str:
+    return (f"CASE WHEN {_header(header)} THEN 'header' WHEN ends_with(value, ',') THEN 'dropped' "
+            f"WHEN ({reason}) IS NOT NULL THEN 'rejected' ELSE 'ok' END")
+
+
+_RATING_FIELDS = f"""
+  {_int("f[1]")} AS u, {_int("f[2]")} AS m, {_dec("f[3]")} AS r, {_int("f[4]")} AS t"""
+_RATING_REASON = ("CASE WHEN u IS NULL THEN 'user_id' WHEN m IS NULL THEN 'movie_id' "
+                  "WHEN r IS NULL THEN 'rating' WHEN t IS NULL THEN 'ts' END")
+
+PARSE_RATING_LINES_SQL = f"""
+WITH f AS (SELECT value, string_split(value, ',') AS f FROM rating_lines),
+p AS (SELECT value, {_RATING_FIELDS} FROM f),
+s AS (SELECT *, {_RATING_REASON} AS why, {_status(["userId", "movieId", "rating", "timestamp"], _RATING_REASON)} AS status FROM p)
+SELECT value, status, CASE WHEN status = 'rejected' THEN why END AS reason,
+       CASE WHEN status = 'ok' THEN u END AS user_id, CASE WHEN status = 'ok' THEN m END AS movie_id,
+       CASE WHEN status = 'ok' THEN r END AS rating, CASE WHEN status = 'ok' THEN t END AS ts
+FROM s"""
+
+INGEST_RATINGS_SQL = f"""
+SELECT user_id, movie_id, rating, ts FROM ({PARSE_RATING_LINES_SQL}) WHERE status = 'ok'"""
+
+_LINK_REASON = ("CASE WHEN a IS NULL THEN 'movie_id' WHEN b IS NULL THEN 'imdb_id' "
+                "WHEN c IS NULL THEN 'tmdb_id' END")
+_LINK_STATUS_SQL = f"""
+WITH f AS (SELECT value, string_split(value, ',') AS f FROM link_lines),
+p AS (SELECT value, {_int("f[1]")} AS a, {_int("f[2]")} AS b, {_int("f[3]")} AS c FROM f)
+SELECT *, {_status(["movieId", "imdbId", "tmdbId"], _LINK_REASON)} AS status FROM p"""
+
+INGEST_LINKS_SQL = f"""
+SELECT a AS movie_id, b AS imdb_id, c AS tmdb_id FROM ({_LINK_STATUS_SQL}) WHERE status = 'ok'"""
+
+# One RFC-4180 field: quoted (inner quotes doubled, padding outside allowed) or plain.
+_Q = r'[\x00-\x20]*"(?:[^"]|"")*"[\x00-\x20]*'
+_P = r'[^,"]*'
+_FIELD = f"(?:{_Q}|{_P})"
+_UNQUOTE = ("list_transform(regexp_extract_all(value, '(?:^|,)(" + _Q + "|" + _P + ")', 1), "
+            "lambda x: CASE WHEN starts_with(" + _t("x") + ", '\"') THEN "
+            + _t("replace(substr(" + _t("x") + ", 2, length(" + _t("x") + ") - 2), '\"\"', '\"')")
+            + " ELSE " + _t("x") + " END)")
+_MOVIE_REASON = ("CASE WHEN NOT quoted THEN 'quote' WHEN len(f) < 3 THEN 'fields' "
+                 "WHEN a IS NULL THEN 'movie_id' END")
+_MOVIE_STATUS_SQL = f"""
+WITH q AS (SELECT value, regexp_full_match(value, '{_FIELD}(?:,{_FIELD})*') AS quoted FROM movie_lines),
+f AS (SELECT value, quoted, CASE WHEN quoted THEN {_UNQUOTE} END AS f FROM q),
+p AS (SELECT value, quoted, f, CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS a
+      FROM f)
+SELECT *, {_status(["movieId", "title", "genres"], _MOVIE_REASON)} AS status FROM p"""
+
+INGEST_MOVIES_SQL = f"""
+SELECT a AS movie_id, f[2] AS title, f[3] AS genres FROM ({_MOVIE_STATUS_SQL}) WHERE status = 'ok'"""
+
+_TAG_PARTS = """
+WITH s AS (SELECT value, string_split(value, ',') AS raw FROM tag_lines),
+f AS (SELECT value, list_resize(raw, greatest(len(raw), 3), '') AS f FROM s),
+parts AS (SELECT value, f[1] AS f1, f[2] AS f2, replace(array_to_string(f[3:len(f) - 1], ''), '"', '') AS mid,
+                 f[len(f)] AS fn FROM f)"""
+_TAG_REASON = "CASE WHEN a IS NULL THEN 'user_id' WHEN b IS NULL THEN 'movie_id' WHEN c IS NULL THEN 'ts' END"
+_TAG_STATUS_SQL = f"""{_TAG_PARTS},
+p AS (SELECT value, {_int("f1")} AS a, {_int("f2")} AS b, {_t("mid")} AS tag, {_int("fn")} AS c FROM parts)
+SELECT *, {_status(["userId", "movieId", "tag", "timestamp"], _TAG_REASON)} AS status FROM p"""
+
+INGEST_TAGS_SQL = f"""
+SELECT a AS user_id, b AS movie_id, tag, c AS ts FROM ({_TAG_STATUS_SQL}) WHERE status = 'ok'"""
+
+REPAIR_TAG_LINES_SQL = f"""{_TAG_PARTS}
+SELECT value, f1 || ',' || f2 || ',' || mid || ',' || fn AS repaired FROM parts WHERE NOT ends_with(value, ',')"""
+
+DROP_INCOMPLETE_LINES_SQL = " UNION ALL ".join(
+    f"SELECT '{s}' AS source, count(*) AS n_lines, count(*) FILTER (WHERE NOT ends_with(value, ',')) AS n_kept, "
+    f"count(*) FILTER (WHERE ends_with(value, ',')) AS n_dropped FROM {LINE_TABLES[s]}" for s in SOURCES)
+
+
+def _report(source: str, status_sql: str) -> str:
+    return (f"SELECT '{source}' AS source, count(*) AS n_lines, count(*) FILTER (WHERE status = 'header') AS n_header, "
+            f"count(*) FILTER (WHERE status = 'dropped') AS n_dropped, "
+            f"count(*) FILTER (WHERE status = 'rejected') AS n_rejected, "
+            f"count(*) FILTER (WHERE status = 'ok') AS n_loaded FROM ({status_sql})")
+
+
+LOAD_CATALOG_FILES_SQL = " UNION ALL ".join([
+    _report("links", _LINK_STATUS_SQL), _report("movies", _MOVIE_STATUS_SQL),
+    _report("ratings", PARSE_RATING_LINES_SQL), _report("tags", _TAG_STATUS_SQL)])

@@ -120,3 +120,55 @@ def lookup_title(spark: SparkSession, tables_dir: str, movie_id: int | None = No
         first = top.select("movie_id").first()
         movie_id = first[0] if first else -1
     return popularity.lookup_title(movies, movie_id)
+
+
+# Reference SQL (DuckDB) over the stored tables, stating the same results. ----------
+
+# Usable rows, their position in time order, and the two set sizes.
+SPLIT_CTE = """
+usable AS (SELECT user_id, movie_id, rating, ts FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL),
+placed AS (SELECT *, row_number() OVER (ORDER BY ts, user_id, movie_id, rating) AS pos FROM usable),
+sizes AS (SELECT count(*) AS n,
+                 CAST(floor(count(*)::DOUBLE * 0.6::DOUBLE) AS BIGINT) AS n_train,
+                 CAST(floor(count(*)::DOUBLE * (1.0::DOUBLE - 0.6::DOUBLE)) AS BIGINT) AS n_test FROM usable),
+train AS (SELECT user_id, movie_id, rating FROM placed, sizes WHERE pos <= n_train),
+test AS (SELECT user_id, movie_id, rating FROM placed, sizes WHERE pos > n - n_test)
+"""
+
+SPLIT_SIZES_SQL = f"WITH {SPLIT_CTE} SELECT n, n_train, n_test, n - n_train - n_test AS n_neither FROM sizes"
+
+ORDER_BY_TIME_SQL = f"WITH {SPLIT_CTE} SELECT pos, user_id, movie_id, rating, ts FROM placed"
+
+TRAIN_SPLIT_SQL = f"WITH {SPLIT_CTE} SELECT * FROM train"
+
+TEST_SPLIT_SQL = f"WITH {SPLIT_CTE} SELECT * FROM test"
+
+SPLIT_RATINGS_BY_TIME_SQL = f"""WITH {SPLIT_CTE}
+SELECT 'train' AS set, * FROM train UNION ALL SELECT 'test' AS set, * FROM test"""
+
+COLD_USERS_REPORT_SQL = f"""WITH {SPLIT_CTE}
+SELECT 'user' AS kind, user_id AS id, count(*) AS n_test_rows, count(DISTINCT user_id) AS n_test_users
+FROM test WHERE user_id NOT IN (SELECT user_id FROM train) GROUP BY user_id
+UNION ALL
+SELECT 'movie' AS kind, movie_id AS id, count(*) AS n_test_rows, count(DISTINCT user_id) AS n_test_users
+FROM test WHERE movie_id NOT IN (SELECT movie_id FROM train) GROUP BY movie_id"""
+
+RATING_COUNTS_SQL = f"WITH {SPLIT_CTE} SELECT movie_id, count(*) AS n_ratings FROM train GROUP BY movie_id"
+
+POPULAR_TITLES_SQL = f"""WITH {SPLIT_CTE},
+top AS (SELECT movie_id, count(*) AS n_ratings FROM train GROUP BY movie_id
+        ORDER BY n_ratings DESC, movie_id LIMIT 5),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, movie_id) AS INTEGER) AS rank, * FROM top)
+SELECT rank, ranked.movie_id, title, n_ratings FROM ranked JOIN movies USING (movie_id)"""
+
+DISTINCT_USERS_SQL = f"""WITH {SPLIT_CTE}
+SELECT user_id, row_number() OVER (ORDER BY user_id) AS pos FROM (SELECT DISTINCT user_id FROM train)"""
+
+NTH_USER_SQL = f"""WITH {SPLIT_CTE}
+SELECT max(user_id) AS user_id FROM (SELECT DISTINCT user_id FROM train ORDER BY user_id LIMIT 139)
+HAVING count(*) > 0"""
+
+LOOKUP_TITLE_SQL = """WITH top AS (
+  SELECT movie_id FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL
+  GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 1)
+SELECT movie_id, title FROM movies WHERE movie_id = (SELECT movie_id FROM top)"""
