@@ -213,3 +213,177 @@ def similar_movies_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFra
     return cooccurrence.similar_movies_cooccurrence(latest)
 
 
+
+
+# Reference SQL (DuckDB) over the stored tables. ----------------------------------------
+
+_USABLE = "(SELECT * FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL)"
+_DAY = "(DATE '1970-01-01' + CAST(floor({ts} / 86400) AS INTEGER))"
+_YEAR = "CAST(year(" + _DAY + ") AS INTEGER)"
+_MONTH = "CAST(month(" + _DAY + ") AS INTEGER)"
+_SCALE = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
+_GENRES = """(SELECT movie_id, title, unnest(list_distinct(string_split(genres, '|'))) AS genre
+  FROM movies WHERE genres IS NOT NULL AND genres <> '(no genres listed)')"""
+
+RATING_STATS_PER_MOVIE_SQL = f"""
+SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating,
+       stddev_samp(rating) AS stddev_rating, min(rating) AS min_rating, max(rating) AS max_rating,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM {_USABLE} GROUP BY movie_id"""
+
+RATING_STATS_PER_USER_SQL = f"""
+SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating,
+       min(ts) AS first_ts, max(ts) AS last_ts, (max(ts) - min(ts)) / 86400.0 AS active_days
+FROM {_USABLE} GROUP BY user_id"""
+
+RATING_HISTOGRAM_SQL = f"""
+SELECT rating, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share,
+       coalesce(rating IN {_SCALE}, false) AS on_scale
+FROM ratings GROUP BY rating"""
+
+RATINGS_PER_MONTH_SQL = f"""
+WITH u AS (SELECT *, {_YEAR.format(ts="ts")} AS year, {_MONTH.format(ts="ts")} AS month FROM {_USABLE}),
+first AS (SELECT user_id, min(ts) AS f FROM u GROUP BY user_id),
+new AS (SELECT {_YEAR.format(ts="f")} AS year, {_MONTH.format(ts="f")} AS month, count(*) AS n_new_users
+        FROM first GROUP BY ALL)
+SELECT year, month, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       coalesce(any_value(n_new_users), 0) AS n_new_users, avg(rating) AS mean_rating
+FROM u LEFT JOIN new USING (year, month) GROUP BY year, month"""
+
+GENRE_COUNTS_SQL = f"""
+WITH g AS {_GENRES},
+r AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM {_USABLE} GROUP BY movie_id)
+SELECT genre, count(*) AS n_movies, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_ratings, sum(s) / sum(n) AS mean_rating
+FROM g LEFT JOIN r USING (movie_id) GROUP BY genre"""
+
+GENRE_TREND_BY_YEAR_SQL = f"""
+WITH u AS (SELECT *, {_YEAR.format(ts="ts")} AS year FROM {_USABLE} WHERE movie_id IN (SELECT movie_id FROM movies)),
+ny AS (SELECT year, count(*) AS n_year FROM u GROUP BY year),
+g AS {_GENRES}
+SELECT year, genre, count(*) AS n_ratings, count(*) / any_value(n_year) AS share, avg(rating) AS mean_rating
+FROM u JOIN g USING (movie_id) JOIN ny USING (year) GROUP BY year, genre"""
+
+MOVIES_BY_YEAR_SQL = f"""
+WITH m AS (SELECT movie_id,
+             CASE WHEN regexp_matches(regexp_replace(title, '\\s+$', ''), '\\((\\d{{4}})\\)$')
+                  THEN CAST(regexp_extract(regexp_replace(title, '\\s+$', ''), '\\((\\d{{4}})\\)$', 1) AS INTEGER)
+             END AS release_year FROM movies),
+r AS (SELECT movie_id, count(*) AS n FROM {_USABLE} GROUP BY movie_id)
+SELECT release_year, count(*) AS n_movies, count(n) AS n_rated, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_ratings
+FROM m LEFT JOIN r USING (movie_id) GROUP BY release_year"""
+
+USER_GENRE_PROFILE_SQL = f"""
+WITH u AS (SELECT * FROM {_USABLE} WHERE movie_id IN (SELECT movie_id FROM movies)),
+nu AS (SELECT user_id, count(*) AS n_user FROM u GROUP BY user_id),
+g AS {_GENRES}
+SELECT user_id, genre, count(*) AS n_ratings, count(*) / any_value(n_user) AS share, avg(rating) AS mean_rating
+FROM u JOIN g USING (movie_id) JOIN nu USING (user_id) GROUP BY user_id, genre"""
+
+WEIGHTED_TOP_MOVIES_SQL = f"""
+WITH r AS (SELECT * FROM ratings WHERE ts IS NOT NULL AND rating IN {_SCALE}),
+m AS (SELECT avg(rating) AS m FROM r),
+p AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM r GROUP BY movie_id),
+sc AS (SELECT p.*, (s + 25 * m) / (n + 25) AS score FROM p, m),
+top AS (SELECT CAST(row_number() OVER (ORDER BY score DESC, movie_id) AS INTEGER) AS rank, * FROM sc
+        ORDER BY score DESC, movie_id LIMIT 20)
+SELECT rank, movie_id, title, n AS n_ratings, s / n AS mean_rating, score FROM top LEFT JOIN movies USING (movie_id)"""
+
+TOP_MOVIES_PER_GENRE_SQL = f"""
+WITH c AS (SELECT movie_id, count(*) AS n_ratings FROM {_USABLE} GROUP BY movie_id),
+g AS {_GENRES},
+r AS (SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY n_ratings DESC, movie_id) AS INTEGER) AS rank,
+             movie_id, title, n_ratings FROM g JOIN c USING (movie_id))
+SELECT * FROM r WHERE rank <= 5"""
+
+TOP_MOVIES_PER_YEAR_SQL = f"""
+WITH c AS (SELECT {_YEAR.format(ts="ts")} AS year, movie_id, count(*) AS n_ratings FROM {_USABLE} GROUP BY ALL),
+r AS (SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY n_ratings DESC, movie_id) AS INTEGER) AS rank,
+             movie_id, n_ratings FROM c)
+SELECT * FROM r WHERE rank <= 5"""
+
+TRENDING_MOVIES_SQL = f"""
+WITH w AS (SELECT movie_id,
+             count(*) FILTER (WHERE ts >= 1798761600 - 2592000 AND ts < 1798761600) AS n_recent,
+             count(*) FILTER (WHERE ts >= 1798761600 - 5184000 AND ts < 1798761600 - 2592000) AS n_before
+           FROM {_USABLE} GROUP BY movie_id)
+SELECT CAST(row_number() OVER (ORDER BY n_recent DESC, movie_id) AS INTEGER) AS rank, movie_id, n_recent, n_before
+FROM w WHERE n_recent >= 1 ORDER BY n_recent DESC, movie_id LIMIT 10"""
+
+RATING_MATRIX_DENSITY_SQL = f"""
+SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+       count(DISTINCT (user_id, movie_id)) AS n_pairs,
+       CASE WHEN count(*) > 0 THEN count(DISTINCT (user_id, movie_id))::DOUBLE
+            / (count(DISTINCT user_id)::DOUBLE * count(DISTINCT movie_id)::DOUBLE) END AS density
+FROM {_USABLE}"""
+
+DUPLICATE_RATING_REPORT_SQL = """
+WITH pairs AS (SELECT user_id, movie_id, count(*) AS n, count(DISTINCT rating) AS v FROM ratings GROUP BY ALL),
+d AS (SELECT count(*) AS n_distinct_rows FROM (SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings))
+SELECT (SELECT count(*) FROM ratings) AS n_rows, n_distinct_rows,
+       (SELECT count(*) FROM ratings) - n_distinct_rows AS n_exact_repeats,
+       (SELECT count(*) FROM pairs) AS n_pairs,
+       (SELECT count(*) FROM pairs WHERE n > 1) AS n_pairs_repeated,
+       (SELECT count(*) FROM pairs WHERE v >= 2) AS n_pairs_rerated
+FROM d"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movie_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_users, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ratings WHERE movie_id NOT IN (SELECT movie_id FROM movies) GROUP BY movie_id"""
+
+SUSPICIOUS_ACCOUNTS_SQL = """
+WITH p AS (SELECT user_id, movie_id, count(*) AS c FROM ratings GROUP BY ALL)
+SELECT user_id, sum(c)::BIGINT AS n_rows, count(*) AS n_movies, max(c) AS max_repeats,
+       1 - count(*) / sum(c) AS repeat_share
+FROM p GROUP BY user_id HAVING max(c) >= 3"""
+
+VALIDATE_RATINGS_SQL = f"""
+WITH r AS (SELECT *, movie_id IN (SELECT movie_id FROM movies) AS known FROM ratings)
+SELECT user_id, movie_id, rating, ts, 'null_rating' AS problem FROM r WHERE rating IS NULL
+UNION ALL SELECT user_id, movie_id, rating, ts, 'null_ts' FROM r WHERE ts IS NULL
+UNION ALL SELECT user_id, movie_id, rating, ts, 'off_scale' FROM r WHERE rating IS NOT NULL AND rating NOT IN {_SCALE}
+UNION ALL SELECT user_id, movie_id, rating, ts, 'ts_range' FROM r WHERE ts < 788918400 OR ts > 1830297599
+UNION ALL SELECT user_id, movie_id, rating, ts, 'unknown_movie' FROM r WHERE NOT known"""
+
+ATTACH_TITLES_ALL_SQL = """
+SELECT user_id, rank, s.movie_id, score, title FROM rec_store s LEFT JOIN movies m ON s.movie_id = m.movie_id"""
+
+STALE_RECOMMENDATIONS_SQL = """
+SELECT user_id, rank, movie_id, 'unknown_movie' AS problem FROM rec_store
+WHERE movie_id NOT IN (SELECT movie_id FROM movies)
+UNION ALL
+SELECT s.user_id, s.rank, s.movie_id, 'already_rated' FROM rec_store s
+WHERE EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = s.user_id AND r.movie_id = s.movie_id
+              AND r.rating IS NOT NULL AND r.ts IS NOT NULL AND r.ts > epoch(s.updated_at))"""
+
+DEDUP_LATEST_RATINGS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC) AS k,
+                  count(*) OVER (PARTITION BY user_id, movie_id) AS n_events FROM {_USABLE})
+SELECT user_id, movie_id, rating, ts, n_events FROM r WHERE k = 1"""
+
+USER_TIME_SPLIT_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, movie_id DESC, rating DESC) AS k,
+                  count(*) OVER (PARTITION BY user_id) AS n FROM {_USABLE})
+SELECT CASE WHEN k = 1 AND n >= 2 THEN 'test' ELSE 'train' END AS set, user_id, movie_id, rating, ts FROM r"""
+
+WRITE_RATINGS_PARTITIONED_SQL = f"""
+SELECT {_YEAR.format(ts="ts")} AS year, {_MONTH.format(ts="ts")} AS month, count(*) AS n_rows
+FROM ratings GROUP BY ALL"""
+
+CO_RATED_MOVIE_PAIRS_SQL = f"""
+WITH p AS (SELECT DISTINCT user_id, movie_id FROM {_USABLE}),
+c AS (SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS n_common
+      FROM p a JOIN p b ON a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY n_common DESC, movie_a, movie_b) AS INTEGER) AS rank, movie_a, movie_b, n_common
+FROM c ORDER BY n_common DESC, movie_a, movie_b LIMIT 100"""
+
+SIMILAR_MOVIES_COOCCURRENCE_SQL = f"""
+WITH l AS (SELECT user_id, movie_id, rating FROM
+             (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC) AS k
+              FROM {_USABLE}) WHERE k = 1),
+nm AS (SELECT movie_id, sqrt(sum(rating * rating)) AS norm FROM l GROUP BY movie_id),
+d AS (SELECT a.movie_id AS ma, b.movie_id AS mb, sum(a.rating * b.rating) AS dot, count(*) AS n_common
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) >= 2),
+c AS (SELECT ma AS movie_id, mb AS similar_id, dot / (na.norm * nb.norm) AS cosine, n_common
+      FROM d JOIN nm na ON na.movie_id = ma JOIN nm nb ON nb.movie_id = mb),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY cosine DESC, similar_id) AS INTEGER) AS rank FROM c)
+SELECT movie_id, rank, similar_id, cosine, n_common FROM r WHERE rank <= 5"""

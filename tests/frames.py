@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["ratings", "movies", "movie_lines", "link_lines", "tag_lines", "rating_lines",
@@ -21,7 +22,13 @@ def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if isinstance(v, np.bool_):
+        v = bool(v)
+    elif isinstance(v, np.integer):
+        v = int(v)
+    elif isinstance(v, np.floating):
+        v = float(v)
+    if v is None or v is pd.NA or v is pd.NaT:
         return ("0null",)
     if isinstance(v, float):
         if math.isnan(v):
