@@ -114,21 +114,21 @@ _DEC = (r"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([e
         r"THEN TRY_CAST({x} AS DOUBLE) END")
 
 
-def _t(x: str) -> str:
+def sql_trim(x: str) -> str:
     return _TRIM.format(x=x)
 
 
-def _int(x: str) -> str:
-    return _INT.format(x=_t(x))
+def sql_int(x: str) -> str:
+    return _INT.format(x=sql_trim(x))
 
 
-def _dec(x: str) -> str:
-    return _DEC.format(x=_t(x))
+def sql_dec(x: str) -> str:
+    return _DEC.format(x=sql_trim(x))
 
 
 def _header(names: list[str]) -> str:
     lowered = ", ".join(f"'{n.lower()}'" for n in names)
-    return f"list_transform(string_split(value, ','), lambda x: lower({_t('x')})) = [{lowered}]"
+    return f"list_transform(string_split(value, ','), lambda x: lower({sql_trim('x')})) = [{lowered}]"
 
 
 def _status(header: list[str], reason: str) -> str:
@@ -137,7 +137,7 @@ def _status(header: list[str], reason: str) -> str:
 
 
 _RATING_FIELDS = f"""
-  {_int("f[1]")} AS u, {_int("f[2]")} AS m, {_dec("f[3]")} AS r, {_int("f[4]")} AS t"""
+  {sql_int("f[1]")} AS u, {sql_int("f[2]")} AS m, {sql_dec("f[3]")} AS r, {sql_int("f[4]")} AS t"""
 _RATING_REASON = ("CASE WHEN u IS NULL THEN 'user_id' WHEN m IS NULL THEN 'movie_id' "
                   "WHEN r IS NULL THEN 'rating' WHEN t IS NULL THEN 'ts' END")
 
@@ -157,7 +157,7 @@ _LINK_REASON = ("CASE WHEN a IS NULL THEN 'movie_id' WHEN b IS NULL THEN 'imdb_i
                 "WHEN c IS NULL THEN 'tmdb_id' END")
 _LINK_STATUS_SQL = f"""
 WITH f AS (SELECT value, string_split(value, ',') AS f FROM link_lines),
-p AS (SELECT value, {_int("f[1]")} AS a, {_int("f[2]")} AS b, {_int("f[3]")} AS c FROM f)
+p AS (SELECT value, {sql_int("f[1]")} AS a, {sql_int("f[2]")} AS b, {sql_int("f[3]")} AS c FROM f)
 SELECT *, {_status(["movieId", "imdbId", "tmdbId"], _LINK_REASON)} AS status FROM p"""
 
 INGEST_LINKS_SQL = f"""
@@ -168,9 +168,9 @@ _Q = r'[\x00-\x20]*"(?:[^"]|"")*"[\x00-\x20]*'
 _P = r'[^,"]*'
 _FIELD = f"(?:{_Q}|{_P})"
 _UNQUOTE = ("list_transform(regexp_extract_all(value, '(?:^|,)(" + _Q + "|" + _P + ")', 1), "
-            "lambda x: CASE WHEN starts_with(" + _t("x") + ", '\"') THEN "
-            + _t("replace(substr(" + _t("x") + ", 2, length(" + _t("x") + ") - 2), '\"\"', '\"')")
-            + " ELSE " + _t("x") + " END)")
+            "lambda x: CASE WHEN starts_with(" + sql_trim("x") + ", '\"') THEN "
+            + sql_trim("replace(substr(" + sql_trim("x") + ", 2, length(" + sql_trim("x") + ") - 2), '\"\"', '\"')")
+            + " ELSE " + sql_trim("x") + " END)")
 _MOVIE_REASON = ("CASE WHEN NOT quoted THEN 'quote' WHEN len(f) < 3 THEN 'fields' "
                  "WHEN a IS NULL THEN 'movie_id' END")
 _MOVIE_STATUS_SQL = f"""
@@ -190,7 +190,7 @@ parts AS (SELECT value, f[1] AS f1, f[2] AS f2, replace(array_to_string(f[3:len(
                  f[len(f)] AS fn FROM f)"""
 _TAG_REASON = "CASE WHEN a IS NULL THEN 'user_id' WHEN b IS NULL THEN 'movie_id' WHEN c IS NULL THEN 'ts' END"
 _TAG_STATUS_SQL = f"""{_TAG_PARTS},
-p AS (SELECT value, {_int("f1")} AS a, {_int("f2")} AS b, {_t("mid")} AS tag, {_int("fn")} AS c FROM parts)
+p AS (SELECT value, {sql_int("f1")} AS a, {sql_int("f2")} AS b, {sql_trim("mid")} AS tag, {sql_int("fn")} AS c FROM parts)
 SELECT *, {_status(["userId", "movieId", "tag", "timestamp"], _TAG_REASON)} AS status FROM p"""
 
 INGEST_TAGS_SQL = f"""

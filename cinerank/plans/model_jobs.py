@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import baselines, factorization as fz, popularity, quality, recommend, similarity
-from cinerank.plans.split_jobs import run_split_job, train_and_test
+from cinerank.plans.split_jobs import SPLIT_CTE, run_split_job, train_and_test
 from cinerank.session import local_path, scratch_path
 from cinerank.sources import ingest
 from cinerank.sources.sinks import export_jdbc, upsert_by_key
@@ -299,3 +299,70 @@ def refresh_model_with_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_refresh_job(spark, f"{tables_dir}/ratings.parquet", f"{tables_dir}/rating_lines.parquet",
                            scratch_path(spark, "refresh"))
 
+
+
+# Reference SQL (DuckDB) over the stored tables. ----------------------------------------
+
+GLOBAL_MEAN_BASELINE_SQL = f"""WITH {SPLIT_CTE},
+mu AS (SELECT avg(rating) AS mu FROM train)
+SELECT count(*) AS n_test, any_value(mu) AS mean_train, avg((rating - mu) ^ 2) AS mse,
+       sqrt(avg((rating - mu) ^ 2)) AS rmse
+FROM test, mu"""
+
+
+def _bias_sweep_ctes(sweeps: int) -> str:
+    """Alternating damped bias sweeps from zero, one pair of CTEs per sweep."""
+    parts = ["bu0 AS (SELECT DISTINCT user_id, 0.0::DOUBLE AS b_u FROM train)"]
+    for i in range(1, sweeps + 1):
+        parts.append(f"""bm{i} AS MATERIALIZED (SELECT movie_id, sum(rating - mu - coalesce(b_u, 0)) / (count(*) + 10) AS b_m
+  FROM train LEFT JOIN bu{i - 1} USING (user_id), mu GROUP BY movie_id)""")
+        parts.append(f"""bu{i} AS MATERIALIZED (SELECT user_id, sum(rating - mu - coalesce(b_m, 0)) / (count(*) + 15) AS b_u
+  FROM train LEFT JOIN bm{i} USING (movie_id), mu GROUP BY user_id)""")
+    return ",\n".join(parts)
+
+
+def _bias_rmse(rows: str, i: int) -> str:
+    return (f"(SELECT sqrt(avg((rating - (mu + coalesce(b_m, 0) + coalesce(b_u, 0))) ^ 2)) FROM {rows} "
+            f"LEFT JOIN bm{i} USING (movie_id) LEFT JOIN bu{i} USING (user_id), mu)")
+
+
+BIAS_BASELINE_RMSE_SQL = f"""WITH {SPLIT_CTE},
+mu AS (SELECT avg(rating) AS mu FROM train),
+{_bias_sweep_ctes(1)}
+SELECT count(*) AS n_test, count(*) FILTER (WHERE b_u IS NULL) AS n_cold_users,
+       count(*) FILTER (WHERE b_m IS NULL) AS n_cold_movies,
+       sqrt(avg((rating - (mu + coalesce(b_m, 0) + coalesce(b_u, 0))) ^ 2)) AS rmse
+FROM test LEFT JOIN bm1 USING (movie_id) LEFT JOIN bu1 USING (user_id), mu"""
+
+ITERATIVE_BIAS_FIT_SQL = f"""WITH {SPLIT_CTE},
+mu AS (SELECT avg(rating) AS mu FROM train),
+{_bias_sweep_ctes(10)}
+""" + "\nUNION ALL\n".join(
+    f"SELECT {i} AS sweep, {_bias_rmse('train', i)} AS train_rmse, {_bias_rmse('test', i)} AS test_rmse"
+    for i in range(1, 11))
+
+
+def _rank_one_als_ctes(iterations: int, reg: float) -> str:
+    """Rank-1 ALS unrolled: from movie factors 1, alternate the closed-form user and
+    movie updates ``x = sum(r y) / (sum(y^2) + reg * n)``."""
+    parts = ["y0 AS (SELECT DISTINCT movie_id, 1.0::DOUBLE AS y FROM train)"]
+    for i in range(1, iterations + 1):
+        parts.append(f"""x{i} AS MATERIALIZED (SELECT user_id, sum(rating * y) / (sum(y * y) + {reg} * count(*)) AS x
+  FROM train JOIN y{i - 1} USING (movie_id) GROUP BY user_id)""")
+        parts.append(f"""y{i} AS MATERIALIZED (SELECT movie_id, sum(rating * x) / (sum(x * x) + {reg} * count(*)) AS y
+  FROM train JOIN x{i} USING (user_id) GROUP BY movie_id)""")
+    return ",\n".join(parts)
+
+
+# The served model's test error; equal to the fitted model's within about 1e-6 at these settings.
+FIT_ALS_SINGLE_SQL = f"""WITH {SPLIT_CTE},
+{_rank_one_als_ctes(20, 1.0)},
+scored AS (SELECT rating, x * y AS prediction FROM test LEFT JOIN x20 USING (user_id) LEFT JOIN y20 USING (movie_id))
+SELECT (SELECT count(*) FROM train) AS n_train, count(*) AS n_test,
+       count(prediction) AS n_scored, count(*) - count(prediction) AS n_cold,
+       avg((rating - prediction) ^ 2) AS mse, sqrt(avg((rating - prediction) ^ 2)) AS rmse
+FROM scored"""
+
+PREDICT_RATINGS_SQL = f"""WITH {SPLIT_CTE},
+{_rank_one_als_ctes(20, 1.0)}
+SELECT user_id, movie_id, rating, x * y AS prediction FROM test JOIN x20 USING (user_id) JOIN y20 USING (movie_id)"""

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.ratings import utc_month, utc_year
 from cinerank.operators import cooccurrence, quality, sampling, sketches, stats
-from cinerank.plans.ingest_jobs import ingest_links, ingest_tags, read_lines
+from cinerank.plans.ingest_jobs import (
+    INGEST_LINKS_SQL, INGEST_RATINGS_SQL, INGEST_TAGS_SQL, ingest_links, ingest_tags, read_lines,
+)
 from cinerank.session import scratch_path
 from cinerank.sources import ingest
 from cinerank.sources.tables import load, write_parquet
@@ -387,3 +389,42 @@ c AS (SELECT ma AS movie_id, mb AS similar_id, dot / (na.norm * nb.norm) AS cosi
       FROM d JOIN nm na ON na.movie_id = ma JOIN nm nb ON nb.movie_id = mb),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY cosine DESC, similar_id) AS INTEGER) AS rank FROM c)
 SELECT movie_id, rank, similar_id, cosine, n_common FROM r WHERE rank <= 5"""
+
+# Queries over ingested exports reuse the ingest statements.
+
+LINKS_QUALITY_REPORT_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM ({INGEST_LINKS_SQL})),
+ids AS (SELECT DISTINCT movie_id FROM movies)
+SELECT movie_id, 'no_link' AS kind, NULL::BIGINT AS imdb_id, NULL::BIGINT AS tmdb_id FROM ids
+  WHERE movie_id NOT IN (SELECT movie_id FROM l)
+UNION ALL SELECT movie_id, 'no_movie', imdb_id, tmdb_id FROM l WHERE movie_id NOT IN (SELECT movie_id FROM ids)
+UNION ALL SELECT movie_id, 'shared_imdb', imdb_id, tmdb_id FROM l WHERE imdb_id IN
+  (SELECT imdb_id FROM l GROUP BY imdb_id HAVING count(DISTINCT movie_id) > 1)
+UNION ALL SELECT movie_id, 'shared_tmdb', imdb_id, tmdb_id FROM l WHERE tmdb_id IN
+  (SELECT tmdb_id FROM l GROUP BY tmdb_id HAVING count(DISTINCT movie_id) > 1)"""
+
+MERGE_RATING_DROP_SQL = f"""
+WITH both_ AS (
+  SELECT user_id, movie_id, rating, ts, 0 AS is_new FROM {_USABLE}
+  UNION ALL SELECT user_id, movie_id, rating, ts, 1 FROM ({INGEST_RATINGS_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, is_new DESC, rating DESC) AS k
+      FROM both_)
+SELECT user_id, movie_id, rating, ts, CASE WHEN is_new = 1 THEN 'drop' ELSE 'ratings' END AS source FROM r WHERE k = 1"""
+
+# Tag normal form: lower case by the full Unicode mapping (capital dotted I becomes i
+# plus a combining dot, as in Java and Python), runs of Unicode white space made one
+# space, trimmed.
+_NORMAL_TAGS = f"""(SELECT user_id, movie_id,
+    trim(regexp_replace(lower(replace(tag, '\u0130', 'i\u0307')), '[\\s\\p{{Z}}\\x{{0085}}\\x0B]+', ' ', 'g')) AS tag
+  FROM ({INGEST_TAGS_SQL}))"""
+
+TAG_COUNTS_SQL = f"""
+SELECT tag, count(*) AS n_uses, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
+FROM {_NORMAL_TAGS} WHERE tag <> '' GROUP BY tag"""
+
+TOP_TAGS_PER_MOVIE_SQL = f"""
+WITH t AS (SELECT movie_id, tag, count(DISTINCT user_id) AS n_users, count(*) AS n_uses
+           FROM {_NORMAL_TAGS} WHERE tag <> '' GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY n_users DESC, n_uses DESC, tag) AS INTEGER)
+             AS rank FROM t)
+SELECT movie_id, rank, tag, n_users, n_uses FROM r WHERE rank <= 3"""

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import messages as msg
 from cinerank.operators.ranking import top_k_per_group
+from cinerank.plans.ingest_jobs import sql_dec, sql_int
 from cinerank.plans.model_jobs import run_fit_job
-from cinerank.plans.split_jobs import run_popular_job, run_split_job
+from cinerank.plans.split_jobs import POPULAR_TITLES_SQL, SPLIT_CTE, run_popular_job, run_split_job
 from cinerank.session import scratch_path
 from cinerank.sources.sinks import publish_messages
 from cinerank.sources.tables import load, write_parquet
@@ -167,3 +168,83 @@ def stream_new_user_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.run_to_end(q)
     schema = "window_start timestamp, n_messages bigint, n_new bigint, new_share double"
     return latest_per_key(read_batches(spark, f"{out}/updates", schema), ["window_start"])
+
+
+# Reference SQL (DuckDB) over the stored tables; streams state their final result. -------
+
+_DECODED = f"""(SELECT topic, "partition", "offset", "key", value, "timestamp", u, m, r,
+    CASE WHEN len(f) <> 3 THEN 'fields' WHEN u IS NULL THEN 'user_id' WHEN m IS NULL THEN 'movie_id'
+         WHEN r IS NULL THEN 'rating' END AS reason
+  FROM (SELECT *, {sql_int("f[1]")} AS u, {sql_int("f[2]")} AS m, {sql_dec("f[3]")} AS r
+        FROM (SELECT *, string_split(value, '|') AS f FROM rating_messages)))"""
+
+DECODE_MESSAGES_SQL = f"""
+SELECT "partition" AS partition, "offset" AS offset, CASE WHEN reason IS NULL THEN 'ok' ELSE 'invalid' END AS status,
+       CASE WHEN reason IS NULL THEN u END AS user_id, CASE WHEN reason IS NULL THEN m END AS movie_id,
+       CASE WHEN reason IS NULL THEN r END AS rating
+FROM {_DECODED}"""
+
+DEDUP_MESSAGES_SQL = """
+WITH o AS (SELECT topic, "partition", "offset", count(*) AS c FROM rating_messages GROUP BY ALL)
+SELECT topic, "partition" AS partition, sum(c)::BIGINT AS n_rows, count(*) AS n_messages,
+       sum(c)::BIGINT - count(*) AS n_redelivered, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS n_missing
+FROM o GROUP BY ALL"""
+
+QUARANTINE_MESSAGES_SQL = f"""
+SELECT DISTINCT "partition" AS partition, "offset" AS offset, "key" AS key, value, reason
+FROM {_DECODED} WHERE reason IS NOT NULL"""
+
+PUBLISH_TEST_RATINGS_SQL = f"""WITH {SPLIT_CTE}
+SELECT CAST(user_id AS VARCHAR) AS key,
+       CAST(user_id AS VARCHAR) || '|' || CAST(movie_id AS VARCHAR) || '|' || CAST(rating AS VARCHAR) AS value
+FROM test"""
+
+# Each valid message once, with whether its user has training rows.
+_ROUTED = f"""{SPLIT_CTE},
+valid AS (SELECT DISTINCT topic, "partition", "offset", u AS user_id, m AS movie_id, r AS rating, "timestamp"
+          FROM {_DECODED} WHERE reason IS NULL),
+routed AS (SELECT *, user_id IN (SELECT user_id FROM train) AS is_known FROM valid)"""
+
+STREAM_ROUTE_USERS_SQL = f"""WITH {_ROUTED}
+SELECT "partition" AS partition, "offset" AS offset, user_id, movie_id, rating, is_known FROM routed"""
+
+STREAM_COLD_START_SQL = f"""WITH {_ROUTED},
+popular AS ({POPULAR_TITLES_SQL.replace(f"WITH {SPLIT_CTE},", "WITH")})
+SELECT "partition" AS partition, "offset" AS offset, user_id, rank, popular.movie_id, title
+FROM routed, popular WHERE NOT is_known"""
+
+STREAM_INGEST_MESSAGES_SQL = f"""
+SELECT DISTINCT "partition" AS partition, "offset" AS offset, u AS user_id, m AS movie_id, r AS rating,
+       "timestamp" AS event_time
+FROM {_DECODED} WHERE reason IS NULL"""
+
+STREAM_MOVIE_RATING_STATS_SQL = f"""
+WITH v AS (SELECT DISTINCT topic, "partition", "offset", m AS movie_id, r AS rating FROM {_DECODED} WHERE reason IS NULL)
+SELECT movie_id, count(*) AS n_ratings, avg(rating) AS mean_rating, min(rating) AS min_rating, max(rating) AS max_rating
+FROM v GROUP BY movie_id"""
+
+
+def _bucket(seconds: int, back: str = "0") -> str:
+    return f"to_timestamp(floor(epoch(\"timestamp\") / {seconds}) * {seconds} - {back})"
+
+
+STREAM_MOVIE_COUNTS_HOURLY_SQL = f"""
+WITH v AS (SELECT DISTINCT topic, "partition", "offset", u AS user_id, m AS movie_id, r AS rating, "timestamp"
+           FROM {_DECODED} WHERE reason IS NULL)
+SELECT {_bucket(3600)} AS window_start, movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       avg(rating) AS mean_rating
+FROM v GROUP BY ALL"""
+
+STREAM_TOP_MOVIES_SLIDING_SQL = f"""
+WITH v AS (SELECT DISTINCT topic, "partition", "offset", m AS movie_id, "timestamp" FROM {_DECODED} WHERE reason IS NULL),
+w AS (SELECT {_bucket(900, "k * 900")} AS window_start, movie_id FROM v, (SELECT unnest([0, 1, 2, 3]) AS k)),
+c AS (SELECT window_start, movie_id, count(*) AS n_ratings FROM w GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n_ratings DESC, movie_id) AS INTEGER)
+             AS rank FROM c)
+SELECT window_start, rank, movie_id, n_ratings FROM r WHERE rank <= 3"""
+
+STREAM_NEW_USER_RATE_SQL = f"""WITH {_ROUTED}
+SELECT {_bucket(600)} AS window_start, count(*) AS n_messages, count(*) FILTER (WHERE NOT is_known) AS n_new,
+       count(*) FILTER (WHERE NOT is_known) / count(*) AS new_share
+FROM routed GROUP BY ALL"""
