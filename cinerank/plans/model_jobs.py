@@ -366,3 +366,70 @@ FROM scored"""
 PREDICT_RATINGS_SQL = f"""WITH {SPLIT_CTE},
 {_rank_one_als_ctes(20, 1.0)}
 SELECT user_id, movie_id, rating, x * y AS prediction FROM test JOIN x20 USING (user_id) JOIN y20 USING (movie_id)"""
+
+# The served model's vectors (unrolled rank-1 ALS) and every user's top five movies by
+# x * y, ties by movie id; near-equal scores (relative gap below 1e-6) may swap.
+SERVED_LISTS_CTES = f"""{SPLIT_CTE},
+{_rank_one_als_ctes(20, 1.0)},
+scores AS (SELECT user_id, movie_id, x * y AS score FROM x20, y20),
+lists AS (SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, score FROM
+  (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM scores)
+  WHERE rank <= 5)"""
+
+RECOMMEND_FOR_ALL_USERS_SQL = f"WITH {SERVED_LISTS_CTES} SELECT user_id, rank, movie_id, score FROM lists"
+
+EXPORT_ALL_RECOMMENDATIONS_SQL = RECOMMEND_FOR_ALL_USERS_SQL
+
+RECOMMEND_FOR_USER_SQL = f"""WITH {SERVED_LISTS_CTES}
+SELECT user_id, rank, movie_id, score FROM lists WHERE user_id IN (SELECT user_id FROM rec_store)"""
+
+RECOMMEND_FOR_NTH_USER_SQL = f"""WITH {SERVED_LISTS_CTES},
+nth AS (SELECT max(user_id) AS user_id FROM (SELECT DISTINCT user_id FROM train ORDER BY user_id LIMIT 139))
+SELECT l.user_id, rank, l.movie_id, title, score FROM lists l LEFT JOIN movies m ON l.movie_id = m.movie_id
+WHERE l.user_id = (SELECT user_id FROM nth)"""
+
+RECOMMEND_USERS_FOR_MOVIES_SQL = f"""WITH {SERVED_LISTS_CTES}
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, user_id, score FROM
+  (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, user_id) AS rank FROM scores)
+WHERE rank <= 5"""
+
+RECOMMEND_UNSEEN_FOR_ALL_SQL = f"""WITH {SERVED_LISTS_CTES},
+unseen AS (SELECT * FROM scores WHERE (user_id, movie_id) NOT IN (SELECT (user_id, movie_id) FROM train))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, score FROM
+  (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM unseen)
+WHERE rank <= 5"""
+
+RANKING_METRICS_AT_K_SQL = f"""WITH {SERVED_LISTS_CTES},
+rel AS (SELECT DISTINCT user_id, movie_id FROM test WHERE rating >= 4.0),
+nrel AS (SELECT user_id, count(*) AS n_rel FROM rel WHERE user_id IN (SELECT user_id FROM train) GROUP BY user_id),
+hits AS (SELECT user_id, count(*) AS hits FROM lists JOIN rel USING (user_id, movie_id) GROUP BY user_id),
+per AS (SELECT n_rel, coalesce(hits, 0) AS hits FROM nrel LEFT JOIN hits USING (user_id))
+SELECT count(*) AS n_users, avg(hits / 5) AS precision_at_5, avg(hits / n_rel) AS recall_at_5,
+       avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate FROM per"""
+
+CATALOG_COVERAGE_SQL = f"""WITH {SERVED_LISTS_CTES},
+per AS (SELECT movie_id, count(*) AS c FROM lists GROUP BY movie_id)
+SELECT (SELECT count(*) FROM movies) AS n_catalogue, count(*) AS n_recommended,
+       count(*) / (SELECT count(*) FROM movies) AS coverage, max(c) / sum(c) AS top_share FROM per"""
+
+RMSE_BY_USER_ACTIVITY_SQL = f"""WITH {SPLIT_CTE},
+{_rank_one_als_ctes(20, 1.0)},
+act AS (SELECT user_id, count(*) AS n_u FROM train GROUP BY user_id),
+scored AS (SELECT user_id, rating, x * y AS prediction,
+                  CASE WHEN n_u >= 1000 THEN '1000+' WHEN n_u >= 100 THEN '100-999' WHEN n_u >= 20 THEN '20-99'
+                       WHEN n_u >= 5 THEN '5-19' ELSE '1-4' END AS bucket
+           FROM test JOIN x20 USING (user_id) JOIN y20 USING (movie_id) JOIN act USING (user_id))
+SELECT bucket, count(DISTINCT user_id) AS n_users, count(*) AS n_scored,
+       sqrt(avg((rating - prediction) ^ 2)) AS rmse FROM scored GROUP BY bucket"""
+
+SAVE_AND_RELOAD_MODEL_SQL = f"""WITH {SPLIT_CTE}
+SELECT count(*) AS n_scored, (SELECT count(DISTINCT user_id) FROM train) AS n_users,
+       (SELECT count(DISTINCT movie_id) FROM train) AS n_movies, 0.0::DOUBLE AS max_abs_diff
+FROM test WHERE user_id IN (SELECT user_id FROM train) AND movie_id IN (SELECT movie_id FROM train)"""
+
+UPSERT_RECOMMENDATIONS_SQL = f"""WITH {SERVED_LISTS_CTES},
+new AS (SELECT user_id, rank, movie_id, score, TIMESTAMPTZ '2027-01-08 00:00:00+00' AS updated_at FROM lists)
+SELECT *, 'new' AS source FROM new
+UNION ALL
+SELECT user_id, rank, movie_id, score, updated_at, 'kept' FROM rec_store s
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.user_id = s.user_id AND n.rank = s.rank)"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import messages as msg
 from cinerank.operators.ranking import top_k_per_group
 from cinerank.plans.ingest_jobs import sql_dec, sql_int
-from cinerank.plans.model_jobs import run_fit_job
+from cinerank.plans.model_jobs import SERVED_LISTS_CTES, run_fit_job
 from cinerank.plans.split_jobs import POPULAR_TITLES_SQL, SPLIT_CTE, run_popular_job, run_split_job
 from cinerank.session import scratch_path
 from cinerank.sources.sinks import publish_messages
@@ -248,3 +248,18 @@ STREAM_NEW_USER_RATE_SQL = f"""WITH {_ROUTED}
 SELECT {_bucket(600)} AS window_start, count(*) AS n_messages, count(*) FILTER (WHERE NOT is_known) AS n_new,
        count(*) FILTER (WHERE NOT is_known) / count(*) AS new_share
 FROM routed GROUP BY ALL"""
+
+# Personalised answers: the served model's lists (see model_jobs) per known message.
+
+STREAM_PERSONALISED_SQL = f"""WITH {SERVED_LISTS_CTES},
+valid AS (SELECT DISTINCT topic, "partition", "offset", u AS user_id FROM {_DECODED} WHERE reason IS NULL)
+SELECT "partition" AS partition, "offset" AS offset, v.user_id, rank, movie_id, score
+FROM valid v JOIN lists l ON v.user_id = l.user_id"""
+
+SERVE_RATING_STREAM_SQL = f"""WITH {_ROUTED.replace(SPLIT_CTE + ",", SERVED_LISTS_CTES + ",", 1)},
+popular AS ({POPULAR_TITLES_SQL.replace(f"WITH {SPLIT_CTE},", "WITH")})
+SELECT "partition" AS partition, "offset" AS offset, r.user_id, l.rank, l.movie_id, m.title, l.score, 'model' AS source
+FROM routed r JOIN lists l ON r.user_id = l.user_id LEFT JOIN movies m ON l.movie_id = m.movie_id WHERE is_known
+UNION ALL
+SELECT "partition", "offset", user_id, rank, popular.movie_id, title, NULL::DOUBLE, 'popular'
+FROM routed, popular WHERE NOT is_known"""
