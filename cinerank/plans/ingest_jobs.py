@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,19 +29,22 @@ def run_catalog_job(spark: SparkSession, line_paths: dict[str, str], out_paths:
     """Ingest the four exports and store each table, replacing earlier versions.
 
     ``line_paths`` and ``out_paths`` map 'links', 'movies', 'ratings', 'tags'
-    to input and output locations.  Rejected lines of all four go to
-    ``rejects_path`` with their source and reason.  Returns the per-source
+    to input and output locations.  Header, dropped and rejected lines go to
+    ``rejects_path`` (one ``source=`` folder per export) with their status and
+    reason.  Returns the per-source
     line report (header / dropped / rejected / loaded), read back from what
     was stored so it always agrees with the tables.
     """
-    rejects = []
     for source in SOURCES:
         classify, columns = ingest.CLASSIFIERS[source]
-        classified = classify(read_lines(spark, line_paths[source]))
-        write_parquet(classified.where(F.col("status") == "ok").select(*columns), out_paths[source])
-        rejects.append(classified.where(F.col("status") != "ok")
-                       .select(F.lit(source).alias("source"), "value", "status", "reason"))
-    write_parquet(reduce(DataFrame.unionByName, rejects), rejects_path)
+        # Parse once; the loaded rows and the other lines are both written from it.
+        classified = classify(read_lines(spark, line_paths[source])).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_parquet(classified.where(F.col("status") == "ok").select(*columns), out_paths[source])
+            write_parquet(classified.where(F.col("status") != "ok").select("value", "status", "reason"),
+                          f"{rejects_path}/source={source}")
+        finally:
+            classified.unpersist()
     return catalog_report(spark, out_paths, rejects_path)
 
 

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.lines import (
-    csv_fields, ends_with_comma, field, is_header, is_well_quoted, parse_decimal,
-    parse_integer, split_fields, trim_controls,
+    csv_fields, ends_with_comma, field, is_well_quoted, parse_decimal, parse_integer, split_fields,
+    trim_controls,
 )
 
 LINK_HEADER = ["movieId", "imdbId", "tmdbId"]
@@ -37,30 +37,46 @@ class Ingested(NamedTuple):
     rejects: DataFrame   # source, value, reason of refused lines
 
 
-def _first_failure(checks: list[tuple[str, Column]]) -> Column:
-    """Name of the first check whose value is null, else null."""
+def _first_failure(names: list[str]) -> Column:
+    """Name of the first column in ``names`` that is null, else null."""
     reason = F.lit(None).cast("string")
-    for name, value in reversed(checks):
-        reason = F.when(value.isNull(), F.lit(name)).otherwise(reason)
+    for name in reversed(names):
+        reason = F.when(F.col(name).isNull(), F.lit(name)).otherwise(reason)
     return reason
 
 
-def _classify(lines: DataFrame, header: list[str], parsed: dict[str, Column],
-              reason: Column, columns: list[str]) -> DataFrame:
+def _classify(parsed: DataFrame, header: list[str], reason: Column, columns: list[str]) -> DataFrame:
+    """Add ``status`` and ``reason`` to parsed lines and null the fields of other lines.
+
+    ``parsed`` holds ``value``, the split fields ``_f`` and one column per
+    parsed field.  Each step is its own projection, so the split and the
+    regular expressions run once per line and are only referenced afterwards.
+    """
     value = F.col("value")
-    status = (F.when(is_header(value, header), "header")
+    header_fields = F.transform(F.col("_f"), lambda f: F.lower(trim_controls(f)))
+    with_reason = parsed.select("*", reason.alias("_why"),
+                                (header_fields == F.array(*[F.lit(n.lower()) for n in header])).alias("_header"))
+    status = (F.when(F.col("_header"), "header")
               .when(ends_with_comma(value), "dropped")
-              .when(reason.isNotNull(), "rejected")
+              .when(F.col("_why").isNotNull(), "rejected")
               .otherwise("ok"))
-    ok = status == "ok"
-    return lines.select(
-        "value",
-        status.alias("status"),
-        F.when(status == "rejected", reason).alias("reason"),
-        *[F.when(ok, parsed[c]).alias(c) for c in columns],
+    staged = with_reason.select("*", status.alias("status"))
+    ok = F.col("status") == "ok"
+    return staged.select(
+        "value", "status",
+        F.when(F.col("status") == "rejected", F.col("_why")).alias("reason"),
+        *[F.when(ok, F.col(c)).alias(c) for c in columns],
     )
 
 
+def _split(lines: DataFrame) -> DataFrame:
+    return lines.select("value", split_fields(F.col("value")).alias("_f"))
+
+
+def _trimmed(df: DataFrame, n: int) -> DataFrame:
+    return df.select("*", *[field(F.col("_f"), i).alias(f"_t{i}") for i in range(n)])
+
+
 def _ingested(classified: DataFrame, source: str, columns: list[str]) -> Ingested:
     rows = classified.where(F.col("status") == "ok").select(*columns)
     rejects = classified.where(F.col("status") == "rejected") \
@@ -75,10 +91,9 @@ LINK_COLUMNS = ["movie_id", "imdb_id", "tmdb_id"]
 
 def classify_link_lines(lines: DataFrame) -> DataFrame:
     """Lines ``movieId,imdbId,tmdbId``: three integers (leading zeros allowed)."""
-    fields = split_fields(F.col("value"))
-    parsed = {c: parse_integer(field(fields, i)) for i, c in enumerate(LINK_COLUMNS)}
-    reason = _first_failure([(c, parsed[c]) for c in LINK_COLUMNS])
-    return _classify(lines, LINK_HEADER, parsed, reason, LINK_COLUMNS)
+    t = _trimmed(_split(lines), 3)
+    parsed = t.select("value", "_f", *[parse_integer(F.col(f"_t{i}")).alias(c) for i, c in enumerate(LINK_COLUMNS)])
+    return _classify(parsed, LINK_HEADER, _first_failure(LINK_COLUMNS), LINK_COLUMNS)
 
 
 def ingest_links(lines: DataFrame) -> Ingested:
@@ -93,17 +108,17 @@ MOVIE_COLUMNS = ["movie_id", "title", "genres"]
 def classify_movie_lines(lines: DataFrame) -> DataFrame:
     """RFC-4180 lines ``movieId,title,genres``; titles keep commas and quotes."""
     value = F.col("value")
-    quoted_ok = is_well_quoted(value)
-    fields = F.when(quoted_ok, csv_fields(value))
-    parsed = {
-        "movie_id": parse_integer(F.get(fields, 0)),
-        "title": F.get(fields, 1),
-        "genres": F.get(fields, 2),
-    }
-    reason = (F.when(~quoted_ok, F.lit("quote"))
-              .when(F.size(fields) < 3, F.lit("fields"))
-              .when(parsed["movie_id"].isNull(), F.lit("movie_id")))
-    return _classify(lines, MOVIE_HEADER, parsed, reason, MOVIE_COLUMNS)
+    quoted = _split(lines).select("*", is_well_quoted(value).alias("_quoted"))
+    fields = quoted.select("*", F.when(F.col("_quoted"), csv_fields(value)).alias("_csv"))
+    parsed = fields.select(
+        "value", "_f", "_quoted", F.size("_csv").alias("_n"),
+        parse_integer(F.get(F.col("_csv"), 0)).alias("movie_id"),
+        F.get(F.col("_csv"), 1).alias("title"),
+        F.get(F.col("_csv"), 2).alias("genres"))
+    reason = (F.when(~F.col("_quoted"), F.lit("quote"))
+              .when(F.col("_n") < 3, F.lit("fields"))
+              .when(F.col("movie_id").isNull(), F.lit("movie_id")))
+    return _classify(parsed, MOVIE_HEADER, reason, MOVIE_COLUMNS)
 
 
 def ingest_movies(lines: DataFrame) -> Ingested:
@@ -117,15 +132,14 @@ RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """Lines ``userId,movieId,rating,timestamp``; no range check."""
-    fields = split_fields(F.col("value"))
-    parsed = {
-        "user_id": parse_integer(field(fields, 0)),
-        "movie_id": parse_integer(field(fields, 1)),
-        "rating": parse_decimal(field(fields, 2)),
-        "ts": parse_integer(field(fields, 3)),
-    }
-    reason = _first_failure([(c, parsed[c]) for c in RATING_COLUMNS])
-    return _classify(lines, RATING_HEADER, parsed, reason, RATING_COLUMNS)
+    t = _trimmed(_split(lines), 4)
+    parsed = t.select(
+        "value", "_f",
+        parse_integer(F.col("_t0")).alias("user_id"),
+        parse_integer(F.col("_t1")).alias("movie_id"),
+        parse_decimal(F.col("_t2")).alias("rating"),
+        parse_integer(F.col("_t3")).alias("ts"))
+    return _classify(parsed, RATING_HEADER, _first_failure(RATING_COLUMNS), RATING_COLUMNS)
 
 
 def ingest_ratings(lines: DataFrame) -> Ingested:
@@ -146,6 +160,10 @@ def repaired_parts(value: Column) -> tuple[Column, Column, Column, Column]:
     raw = split_fields(value)
     n = F.size(raw)
     fields = F.when(n < 3, F.concat(raw, F.array_repeat(F.lit(""), F.lit(3) - n))).otherwise(raw)
+    return _parts_of(fields)
+
+
+def _parts_of(fields: Column) -> tuple[Column, Column, Column, Column]:
     n = F.size(fields)
     middle = F.replace(F.array_join(F.slice(fields, 3, n - 3), ""), F.lit('"'), F.lit(""))
     return F.get(fields, 0), F.get(fields, 1), middle, F.element_at(fields, -1)
@@ -159,15 +177,17 @@ def repair_tag_line(value: Column) -> Column:
 
 def classify_tag_lines(lines: DataFrame) -> DataFrame:
     """Lines ``userId,movieId,tag,timestamp`` with commas repaired inside tags."""
-    first, second, middle, last = repaired_parts(F.col("value"))
-    parsed = {
-        "user_id": parse_integer(trim_controls(first)),
-        "movie_id": parse_integer(trim_controls(second)),
-        "tag": trim_controls(middle),
-        "ts": parse_integer(trim_controls(last)),
-    }
-    reason = _first_failure([(c, parsed[c]) for c in ("user_id", "movie_id", "ts")])
-    return _classify(lines, TAG_HEADER, parsed, reason, TAG_COLUMNS)
+    raw = _split(lines)
+    n = F.size("_f")
+    padded = raw.select("*", F.when(n < 3, F.concat("_f", F.array_repeat(F.lit(""), F.lit(3) - n)))
+                        .otherwise(F.col("_f")).alias("_p"))
+    first, second, middle, last = _parts_of(F.col("_p"))
+    parts = padded.select("value", "_f", trim_controls(first).alias("_t0"), trim_controls(second).alias("_t1"),
+                          trim_controls(middle).alias("tag"), trim_controls(last).alias("_t3"))
+    parsed = parts.select("value", "_f", parse_integer(F.col("_t0")).alias("user_id"),
+                          parse_integer(F.col("_t1")).alias("movie_id"), "tag",
+                          parse_integer(F.col("_t3")).alias("ts"))
+    return _classify(parsed, TAG_HEADER, _first_failure(["user_id", "movie_id", "ts"]), TAG_COLUMNS)
 
 
 def ingest_tags(lines: DataFrame) -> Ingested:
