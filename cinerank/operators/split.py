@@ -144,33 +144,40 @@ def _boundary_rows(rows: DataFrame, plan: SplitPlan) -> DataFrame:
     return rows.where(F.col("ts").isin(*stamps)).withColumn("rank_in_ts", F.row_number().over(w))
 
 
-def assign_sets(ratings: DataFrame, plan: SplitPlan) -> DataFrame:
-    """Every placed usable row with ``set`` = 'train' or 'test' and its ``ts``."""
-    rows = usable_ratings(ratings)
+def _edge_sets(rows: DataFrame, plan: SplitPlan) -> DataFrame:
+    """Boundary-timestamp rows that belong to a set, with ``set``."""
     tl, tf = plan.train_last, plan.test_first
-    if tl is None and tf is None:
-        return rows.where(F.lit(False)).withColumn("set", F.lit(None).cast("string"))
-    ts = F.col("ts")
-    bulk_set = F.lit(None).cast("string")
-    if tl is not None:
-        bulk_set = F.when(ts < tl.ts, "train")
-    if tf is not None:
-        bulk_set = (F.when(ts > tf.ts, "test") if tl is None
-                    else F.when(ts < tl.ts, "train").when(ts > tf.ts, "test"))
-    stamps = [b.ts for b in (tl, tf) if b is not None]
-    bulk = rows.where(~ts.isin(*stamps)).withColumn("set", bulk_set).where(F.col("set").isNotNull())
+    ts, rank = F.col("ts"), F.col("rank_in_ts")
     edge_set = F.lit(None).cast("string")
-    rank = F.col("rank_in_ts")
-    if tl is not None and tf is not None:
-        edge_set = (F.when((ts == tl.ts) & (rank <= tl.rank_in_ts), "train")
-                    .when((ts == tf.ts) & (rank >= tf.rank_in_ts), "test"))
-    elif tl is not None:
-        edge_set = F.when((ts == tl.ts) & (rank <= tl.rank_in_ts), "train")
-    else:
+    if tf is not None:
         edge_set = F.when((ts == tf.ts) & (rank >= tf.rank_in_ts), "test")
-    edge = (_boundary_rows(rows, plan).withColumn("set", edge_set)
+    if tl is not None:
+        edge_set = F.when((ts == tl.ts) & (rank <= tl.rank_in_ts), "train").otherwise(edge_set)
+    return (_boundary_rows(rows, plan).withColumn("set", edge_set)
             .where(F.col("set").isNotNull()).drop("rank_in_ts"))
-    return bulk.unionByName(edge)
+
+
+def set_rows(ratings: DataFrame, plan: SplitPlan, which: str) -> DataFrame:
+    """The rows of one set (``'train'`` or ``'test'``) with ``ts``.
+
+    Rows away from the boundaries are selected by a plain range predicate on
+    ``ts`` (pushed to the Parquet scan); rows sharing a boundary timestamp
+    come from the small ranked boundary set.
+    """
+    rows = usable_ratings(ratings)
+    bound = plan.train_last if which == "train" else plan.test_first
+    if bound is None:
+        return rows.where(F.lit(False)).withColumn("set", F.lit(which))
+    ts = F.col("ts")
+    # The other boundary lies on the far side of this one, so the range excludes it.
+    bulk = rows.where(ts < bound.ts if which == "train" else ts > bound.ts)
+    edge = _edge_sets(rows, plan).where(F.col("set") == which)
+    return bulk.withColumn("set", F.lit(which)).unionByName(edge)
+
+
+def assign_sets(ratings: DataFrame, plan: SplitPlan) -> DataFrame:
+    """Every placed usable row with ``set`` = 'train' or 'test' and its ``ts``."""
+    return set_rows(ratings, plan, "train").unionByName(set_rows(ratings, plan, "test"))
 
 
 def split_by_time(ratings: DataFrame, fraction: float = FRACTION) -> DataFrame:
@@ -181,10 +188,9 @@ def split_by_time(ratings: DataFrame, fraction: float = FRACTION) -> DataFrame:
 
 def train_test(ratings: DataFrame, fraction: float = FRACTION) -> tuple[DataFrame, DataFrame]:
     """The training and test triples ``user_id, movie_id, rating``."""
-    placed = assign_sets(ratings, plan_split(ratings, fraction))
+    plan = plan_split(ratings, fraction)
     cols = ["user_id", "movie_id", "rating"]
-    return (placed.where(F.col("set") == "train").select(*cols),
-            placed.where(F.col("set") == "test").select(*cols))
+    return set_rows(ratings, plan, "train").select(*cols), set_rows(ratings, plan, "test").select(*cols)
 
 
 def train_split(ratings: DataFrame, fraction: float = FRACTION) -> DataFrame:

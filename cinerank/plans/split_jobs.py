@@ -29,10 +29,9 @@ def run_split_job(spark: SparkSession, ratings_path: str, train_path: str, test_
     """
     ratings = spark.read.parquet(ratings_path)
     plan = split.plan_split(ratings, fraction)
-    placed = split.assign_sets(ratings, plan)
     cols = ["user_id", "movie_id", "rating"]
-    write_parquet(placed.where(F.col("set") == "train").select(*cols), train_path)
-    write_parquet(placed.where(F.col("set") == "test").select(*cols), test_path)
+    write_parquet(split.set_rows(ratings, plan, "train").select(*cols), train_path)
+    write_parquet(split.set_rows(ratings, plan, "test").select(*cols), test_path)
     return plan
 
 
