@@ -137,21 +137,21 @@ def merge_rating_drop(old: DataFrame, new: DataFrame) -> DataFrame:
 def user_time_split(ratings: DataFrame) -> DataFrame:
     """Each user's latest row (by ts, movie_id, rating) is 'test' when they have two or more.
 
-    The latest row per user comes from a partial aggregation; only rows equal
-    to it (exact repeats) are ranked, so no task sorts a whole user.
+    A hash aggregate finds each user's latest second and row count; only the
+    rows at that second are ranked (a handful per user), so no task sorts a
+    whole user, however many rows the user has.
     """
-    rows = ratings.where(usable()).select("user_id", "movie_id", "rating", "ts")
-    last = rows.groupBy("user_id").agg(F.max(F.struct("ts", "movie_id", "rating")).alias("last"),
-                                       F.count("*").alias("n"))
-    joined = rows.join(last, "user_id")
-    is_last = ((F.col("ts") == F.col("last.ts")) & (F.col("movie_id") == F.col("last.movie_id"))
-               & (F.col("rating") == F.col("last.rating")) & (F.col("n") >= 2))
     cols = ["user_id", "movie_id", "rating", "ts"]
-    head = joined.where(is_last).withColumn(
-        "_k", F.row_number().over(Window.partitionBy("user_id").orderBy("ts")))
-    test_or_train = head.select(F.when(F.col("_k") == 1, "test").otherwise("train").alias("set"), *cols)
-    rest = joined.where(~is_last).select(F.lit("train").alias("set"), *cols)
-    return rest.unionByName(test_or_train)
+    rows = ratings.where(usable()).select(*cols)
+    last = rows.groupBy("user_id").agg(F.max("ts").alias("_last"), F.count("*").alias("_n"))
+    joined = rows.join(last, "user_id")
+    at_last = F.col("ts") == F.col("_last")
+    w = Window.partitionBy("user_id").orderBy(F.desc("movie_id"), F.desc("rating"))
+    latest = (joined.where(at_last)
+              .withColumn("_k", F.row_number().over(w))
+              .select(F.when((F.col("_k") == 1) & (F.col("_n") >= 2), "test").otherwise("train").alias("set"), *cols))
+    rest = joined.where(~at_last).select(F.lit("train").alias("set"), *cols)
+    return rest.unionByName(latest)
 
 
 def tag_usage(tags: DataFrame) -> DataFrame:

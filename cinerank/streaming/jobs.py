@@ -25,6 +25,8 @@ from cinerank.operators.messages import MESSAGE_KEY, decode_messages
 from cinerank.streaming.sinks import batch_writer, write_batch
 
 # Redelivered copies and late producer clocks (up to an hour) fall well within this.
+# The delay must exceed the producers' clock skew plus how far one topic partition
+# may lag behind another; messages older than the watermark would be dropped.
 WATERMARK_DELAY = "2 hours"
 SERVING_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -46,6 +48,20 @@ def route_users(valid: DataFrame, known_users: DataFrame) -> DataFrame:
             .withColumn("is_known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known"))
 
 
+def route_batch(valid: DataFrame, known_users: DataFrame) -> DataFrame:
+    """``route_users`` for one micro-batch, driven by the batch's own users.
+
+    The user table is first reduced to the batch's distinct users with a
+    semi-join whose small side (the batch) adaptive execution broadcasts
+    after measuring it, so the large table is scanned but never shuffled.
+    """
+    batch_users = valid.select("user_id").distinct()
+    known = (known_users.select("user_id").join(batch_users, "user_id", "left_semi").distinct()
+             .withColumn("_known", F.lit(True)))
+    return (valid.join(known, "user_id", "left")
+            .withColumn("is_known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known"))
+
+
 def _start(df: DataFrame, handler, checkpoint: str, trigger: dict, mode: str = "append",
            name: str | None = None) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -61,8 +77,12 @@ ROUTE_COLUMNS = ["partition", "offset", "user_id", "movie_id", "rating", "is_kno
 
 def start_route_users(stream: DataFrame, known_users: DataFrame, out_root: str, checkpoint: str,
                       trigger: dict = SERVING_TRIGGER) -> StreamingQuery:
-    routed = route_users(valid_distinct(stream), known_users).select(*ROUTE_COLUMNS)
-    return _start(routed, batch_writer(out_root), checkpoint, trigger)
+    """Route each distinct valid message; every batch is written under ``out_root``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            write_batch(route_batch(batch, known_users).select(*ROUTE_COLUMNS), out_root, batch_id)
+
+    return _start(valid_distinct(stream), handle, checkpoint, trigger)
 
 
 INGEST_COLUMNS = ["partition", "offset", "user_id", "movie_id", "rating", "event_time"]
@@ -74,6 +94,8 @@ def start_ingest(stream: DataFrame, table_root: str, dead_letter_root: str, chec
     decoded = distinct_decoded(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch = batch.persist()
         try:
             good = batch.where(F.col("status") == "ok").select(
@@ -154,25 +176,37 @@ def start_serving(stream: DataFrame, model_path: str, known_users_path: str, pop
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            # Batches without input (watermark advances) answer nothing.
+            return
         batch = batch.persist()
+        requests = None
+        answers = None
         try:
             write_batch(batch.where(F.col("status") == "invalid")
                         .select("topic", "partition", "offset", "key", "value", "reason"), dead_letter_root, batch_id)
             model = ALSModel.load(model_path)
-            requests = route_users(batch.where(F.col("status") == "ok"), spark.read.parquet(known_users_path))
+            requests = route_batch(batch.where(F.col("status") == "ok"),
+                                   spark.read.parquet(known_users_path)).persist()
             movies = spark.read.parquet(movies_path).select("movie_id", "title")
             known = personalised_answers(requests.where(F.col("is_known")), model, k)
             new = popular_answers(requests.where(~F.col("is_known")), spark.read.parquet(popular_path), k)
-            if split_root:
-                write_batch(known, f"{split_root}/personalised", batch_id)
-                write_batch(new, f"{split_root}/popular", batch_id)
             answers = (known.join(movies, "movie_id", "left").withColumn("source", F.lit("model"))
                        .unionByName(new.withColumn("score", F.lit(None).cast("double"))
                                     .withColumn("source", F.lit("popular")))
-                       .select(*ANSWER_COLUMNS))
+                       .select(*ANSWER_COLUMNS)).persist()
             write_batch(answers, answers_root, batch_id)
+            if split_root:
+                write_batch(answers.where(F.col("source") == "model")
+                            .select("partition", "offset", "user_id", "rank", "movie_id", "score"),
+                            f"{split_root}/personalised", batch_id)
+                write_batch(answers.where(F.col("source") == "popular")
+                            .select("partition", "offset", "user_id", "rank", "movie_id", "title"),
+                            f"{split_root}/popular", batch_id)
         finally:
-            batch.unpersist()
+            for df in (answers, requests, batch):
+                if df is not None:
+                    df.unpersist()
 
     return _start(decoded, handle, checkpoint, trigger)
 
@@ -180,6 +214,10 @@ def start_serving(stream: DataFrame, model_path: str, known_users_path: str, pop
 def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for an ``availableNow`` query to drain its input, raising its error if any."""
     query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+    error = query.exception()
+    # Stopping a finished query waits until it is deregistered, so the same
+    # checkpoint can be resumed right away.
+    query.stop()
+    if error is not None:
+        raise error
 

@@ -19,7 +19,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def batch_writer(root: str):
     """A ``foreachBatch`` function writing each batch under ``root``."""
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, root, batch_id)
+        if not df.isEmpty():
+            write_batch(df, root, batch_id)
     return write
 
 

@@ -42,7 +42,7 @@ def setup_serving(spark, root, reg=1.0):
 
 def start(spark, root):
     stream = read_rating_stream(spark, fmt="parquet", options={"maxFilesPerTrigger": "1"},
-                                path=f"{root}/topic")
+                                path=f"{root}/topic/*")
     q = jobs.start_serving(stream, f"{root}/model", f"{root}/train", f"{root}/popular", f"{root}/movies",
                            f"{root}/answers", f"{root}/dead", f"{root}/ckpt", {"availableNow": True})
     jobs.run_to_end(q)
@@ -70,6 +70,8 @@ def test_one_answer_per_message_across_restarts(spark, scratch):
     # Forget that the last batch committed: it is replayed and rewrites its own output.
     last = max(int(n) for n in os.listdir(f"{scratch}/ckpt/commits") if n.isdigit())
     os.remove(f"{scratch}/ckpt/commits/{last}")
+    if os.path.exists(f"{scratch}/ckpt/commits/.{last}.crc"):
+        os.remove(f"{scratch}/ckpt/commits/.{last}.crc")
     start(spark, scratch)
     assert read_batches(spark, f"{scratch}/answers", ANSWERS).count() == 25
 
@@ -93,11 +95,14 @@ def test_replaced_model_takes_effect(spark, scratch):
 def test_stream_stats_do_not_depend_on_batching(spark, scratch, small_tables):
     from cinerank.operators.messages import valid_messages
     msgs = spark.read.parquet(f"{small_tables}/rating_messages.parquet")
-    # The same messages cut into three files, read one file per micro-batch.
-    for i in range(3):
-        msgs.where(F.col("partition") % 3 == i).write.mode("overwrite").parquet(f"{scratch}/topic/part{i}")
+    # The same messages cut into three consecutive offset ranges of every topic
+    # partition (as a message bus hands them out), read one range per micro-batch.
+    cuts = [(0, 40), (40, 80), (80, 1 << 62)]
+    for i, (lo, hi) in enumerate(cuts):
+        msgs.where((F.col("offset") >= lo) & (F.col("offset") < hi)) \
+            .write.mode("overwrite").parquet(f"{scratch}/topic/part{i}")
     stream = read_rating_stream(spark, fmt="parquet", options={"maxFilesPerTrigger": "1"},
-                                path=f"{scratch}/topic")
+                                path=f"{scratch}/topic/*")
     q = jobs.start_movie_stats(stream, f"{scratch}/updates", f"{scratch}/ckpt", {"availableNow": True})
     jobs.run_to_end(q)
     from cinerank.streaming.sinks import latest_per_key
