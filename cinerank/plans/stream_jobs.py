@@ -91,7 +91,7 @@ def stream_route_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = jobs.start_route_users(message_stream(spark, tables_dir), known, f"{out}/routed", f"{out}/ckpt", ONCE)
     jobs.run_to_end(q)
     schema = "partition int, offset bigint, user_id bigint, movie_id bigint, rating double, is_known boolean"
-    return read_batches(spark, f"{out}/routed", schema).drop("batch_id")
+    return read_batches(spark, f"{out}/routed/rows", schema).drop("batch_id")
 
 
 def _serve(spark: SparkSession, tables_dir: str) -> str:

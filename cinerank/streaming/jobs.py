@@ -1,10 +1,12 @@
 """Structured Streaming jobs over the rating topic.
 
-Every job reads the topic as a stream, removes redelivered copies with
-``dropDuplicatesWithinWatermark`` on ``(topic, partition, offset)`` (state is
-bounded by the watermark delay, which is set well above the producers'
-clock skew so late messages are still counted), and writes each
-micro-batch idempotently by batch id.  Progress and operator state live in
+Every job reads the topic as a stream and answers each message identified
+by ``(topic, partition, offset)`` once.  Jobs that write per micro-batch
+(routing, ingestion, serving) keep a ledger of handled keys and skip
+redelivered copies however late they come; the running aggregates remove
+copies with ``dropDuplicatesWithinWatermark`` (state bounded by the
+watermark delay, set well above the producers' clock skew).  Every
+micro-batch is written idempotently by batch id.  Progress and operator state live in
 the caller's checkpoint folder, so a stopped job resumes where it stopped
 and a replayed batch rewrites the same output.
 
@@ -22,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinerank.operators import recommend
 from cinerank.operators.messages import MESSAGE_KEY, decode_messages
-from cinerank.streaming.sinks import batch_writer, write_batch
+from cinerank.streaming.sinks import KeyLedger, batch_writer, write_batch
 
 # Redelivered copies and late producer clocks (up to an hour) fall well within this.
 # The delay must exceed the producers' clock skew plus how far one topic partition
@@ -78,11 +80,20 @@ ROUTE_COLUMNS = ["partition", "offset", "user_id", "movie_id", "rating", "is_kno
 def start_route_users(stream: DataFrame, known_users: DataFrame, out_root: str, checkpoint: str,
                       trigger: dict = SERVING_TRIGGER) -> StreamingQuery:
     """Route each distinct valid message; every batch is written under ``out_root``."""
+    ledger = KeyLedger(f"{out_root}/_keys")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            write_batch(route_batch(batch, known_users).select(*ROUTE_COLUMNS), out_root, batch_id)
+        if batch.isEmpty():
+            return
+        fresh = ledger.fresh(batch, batch_id).persist()
+        try:
+            valid = fresh.where(F.col("status") == "ok")
+            write_batch(route_batch(valid, known_users).select(*ROUTE_COLUMNS), f"{out_root}/rows", batch_id)
+            ledger.record(fresh, batch_id)
+        finally:
+            fresh.unpersist()
 
-    return _start(valid_distinct(stream), handle, checkpoint, trigger)
+    return _start(decode_messages(stream), handle, checkpoint, trigger)
 
 
 INGEST_COLUMNS = ["partition", "offset", "user_id", "movie_id", "rating", "event_time"]
@@ -90,19 +101,25 @@ INGEST_COLUMNS = ["partition", "offset", "user_id", "movie_id", "rating", "event
 
 def start_ingest(stream: DataFrame, table_root: str, dead_letter_root: str, checkpoint: str,
                  trigger: dict = SERVING_TRIGGER) -> StreamingQuery:
-    """Append each distinct valid message to ``table_root`` once; invalid ones to the dead letters."""
-    decoded = distinct_decoded(stream)
+    """Append each distinct valid message to ``table_root`` once; invalid ones to the dead letters.
+
+    Redelivered copies are recognised by key against a ledger of handled
+    messages, so a copy is skipped however late it arrives.
+    """
+    decoded = decode_messages(stream)
+    ledger = KeyLedger(f"{table_root}_keys")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = batch.persist()
+        batch = ledger.fresh(batch, batch_id).persist()
         try:
             good = batch.where(F.col("status") == "ok").select(
                 "partition", "offset", "user_id", "movie_id", "rating", F.col("timestamp").alias("event_time"))
             write_batch(good, table_root, batch_id)
             write_batch(batch.where(F.col("status") == "invalid")
                         .select("topic", "partition", "offset", "key", "value", "reason"), dead_letter_root, batch_id)
+            ledger.record(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -172,14 +189,14 @@ def start_serving(stream: DataFrame, model_path: str, known_users_path: str, pop
     the users of the stored training table at ``known_users_path``.
     ``split_root`` optionally also stores the personalised and popular parts.
     """
-    decoded = distinct_decoded(stream)
+    decoded = decode_messages(stream)
     spark = stream.sparkSession
+    ledger = KeyLedger(f"{answers_root}_keys")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
-            # Batches without input (watermark advances) answer nothing.
             return
-        batch = batch.persist()
+        batch = ledger.fresh(batch, batch_id).persist()
         requests = None
         answers = None
         try:
@@ -203,6 +220,7 @@ def start_serving(stream: DataFrame, model_path: str, known_users_path: str, pop
                 write_batch(answers.where(F.col("source") == "popular")
                             .select("partition", "offset", "user_id", "rank", "movie_id", "title"),
                             f"{split_root}/popular", batch_id)
+            ledger.record(batch, batch_id)
         finally:
             for df in (answers, requests, batch):
                 if df is not None:

@@ -38,3 +38,42 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     """The newest row of every key across update batches (highest ``batch_id``)."""
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return updates.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
+
+
+class KeyLedger:
+    """Message keys already handled, one ``batch_id=N`` folder per micro-batch.
+
+    ``fresh`` keeps the rows of a batch whose ``(topic, partition, offset)``
+    no earlier batch handled, each key once, whatever the event time of the
+    message.  Earlier keys are read only from offsets at or above the batch's
+    lowest offset in each topic partition (a pushed-down range per partition),
+    and only from earlier batch ids, so a replayed batch is judged exactly as
+    the first time and rewrites the same output.
+    """
+
+    def __init__(self, root: str, keys: tuple[str, ...] = ("topic", "partition", "offset")):
+        self.root = root
+        self.keys = list(keys)
+
+    def _earlier(self, spark: SparkSession, batch_id: int, lows: list) -> DataFrame | None:
+        try:
+            stored = spark.read.parquet(self.root)
+        except Exception as err:  # nothing recorded yet
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+        near = F.lit(False)
+        for r in lows:
+            near = near | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                           & (F.col("offset") >= r["low"]))
+        return stored.where(F.col("batch_id") < batch_id).where(near).select(*self.keys)
+
+    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        once = batch.dropDuplicates(self.keys)
+        # One row per topic partition in the batch: bounded by the partition count.
+        lows = once.groupBy("topic", "partition").agg(F.min("offset").alias("low")).collect()
+        earlier = self._earlier(batch.sparkSession, batch_id, lows) if lows else None
+        return once if earlier is None else once.join(earlier, self.keys, "left_anti")
+
+    def record(self, handled: DataFrame, batch_id: int) -> None:
+        write_batch(handled.select(*self.keys), self.root, batch_id)

@@ -112,3 +112,17 @@ def test_stream_stats_do_not_depend_on_batching(spark, scratch, small_tables):
     g = {r["movie_id"]: (r["n_ratings"], round(r["mean_rating"], 9)) for r in got.collect()}
     w = {r["movie_id"]: (r["n"], round(r["m"], 9)) for r in want.collect()}
     assert g == w
+
+
+def test_ingest_keeps_late_originals_and_skips_late_copies(spark, scratch):
+    write_messages(spark, f"{scratch}/topic", "b1", [message(0, "1|5|4.0", 0), message(1, "2|5|3.0", 86400)])
+    # A day later in event time: a copy of offset 0, and an original whose clock is a day behind.
+    write_messages(spark, f"{scratch}/topic", "b2", [message(0, "1|5|4.0", 2 * 86400), message(2, "3|6|2.0", -86400),
+                                                     message(3, "4|6|x", 10)])
+    stream = read_rating_stream(spark, fmt="parquet", options={"maxFilesPerTrigger": "1"},
+                                path=f"{scratch}/topic/*")
+    jobs.run_to_end(jobs.start_ingest(stream, f"{scratch}/table", f"{scratch}/dead", f"{scratch}/ckpt",
+                                      {"availableNow": True}))
+    stored = sorted(r["offset"] for r in read_batches(spark, f"{scratch}/table", "offset long").collect())
+    assert stored == [0, 1, 2]
+    assert [r["offset"] for r in read_batches(spark, f"{scratch}/dead", "offset long").collect()] == [3]
