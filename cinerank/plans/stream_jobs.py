@@ -79,6 +79,7 @@ def _prepared(spark: SparkSession, tables_dir: str, with_model: bool = False) ->
     """Split (and optionally fit, save the model and store the popular list) into a new folder."""
     out = scratch_path(spark, "stream")
     run_split_job(spark, f"{tables_dir}/ratings.parquet", f"{out}/train", f"{out}/test")
+    jobs.store_known_users(spark.read.parquet(f"{out}/train"), f"{out}/users")
     if with_model:
         run_fit_job(spark, f"{out}/train", f"{out}/test", f"{out}/model").collect()
         run_popular_job(spark, f"{out}/train", f"{tables_dir}/movies.parquet", f"{out}/popular")
@@ -87,7 +88,7 @@ def _prepared(spark: SparkSession, tables_dir: str, with_model: bool = False) ->
 
 def stream_route_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _prepared(spark, tables_dir)
-    known = spark.read.parquet(f"{out}/train").select("user_id")
+    known = spark.read.parquet(f"{out}/users")
     q = jobs.start_route_users(message_stream(spark, tables_dir), known, f"{out}/routed", f"{out}/ckpt", ONCE)
     jobs.run_to_end(q)
     schema = "partition int, offset bigint, user_id bigint, movie_id bigint, rating double, is_known boolean"
@@ -96,7 +97,7 @@ def stream_route_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _serve(spark: SparkSession, tables_dir: str) -> str:
     out = _prepared(spark, tables_dir, with_model=True)
-    q = jobs.start_serving(message_stream(spark, tables_dir), f"{out}/model", f"{out}/train", f"{out}/popular",
+    q = jobs.start_serving(message_stream(spark, tables_dir), f"{out}/model", f"{out}/users", f"{out}/popular",
                            f"{tables_dir}/movies.parquet", f"{out}/answers", f"{out}/dead_letter",
                            f"{out}/ckpt", ONCE, split_root=f"{out}/parts")
     jobs.run_to_end(q)
@@ -162,7 +163,7 @@ def stream_top_movies_sliding(spark: SparkSession, tables_dir: str, k: int = 3)
 
 def stream_new_user_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _prepared(spark, tables_dir)
-    known = spark.read.parquet(f"{out}/train").select("user_id")
+    known = spark.read.parquet(f"{out}/users")
     q = jobs.start_new_user_rate(message_stream(spark, tables_dir), known, f"{out}/updates", f"{out}/ckpt",
                                  "10 minutes", ONCE)
     jobs.run_to_end(q)

@@ -44,12 +44,21 @@ def valid_distinct(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame
 
 
 def route_users(valid: DataFrame, known_users: DataFrame) -> DataFrame:
-    """Add ``is_known``: the user has training rows (a stream-static left join)."""
-    known = known_users.select("user_id").distinct().withColumn("_known", F.lit(True))
+    """Add ``is_known``: the user has training rows (a stream-static left join).
+
+    ``known_users`` must hold each user once (see ``store_known_users``), so
+    no micro-batch re-aggregates the training table.
+    """
+    known = known_users.select("user_id").withColumn("_known", F.lit(True))
     return (valid.join(known, "user_id", "left")
             .withColumn("is_known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known"))
 
 
+def store_known_users(train: DataFrame, path: str) -> None:
+    """Write the distinct training users once, for the routing joins of every batch."""
+    train.select("user_id").distinct().write.mode("overwrite").parquet(path)
+
+
 def route_batch(valid: DataFrame, known_users: DataFrame) -> DataFrame:
     """``route_users`` for one micro-batch, driven by the batch's own users.
 
@@ -58,7 +67,7 @@ def route_batch(valid: DataFrame, known_users: DataFrame) -> DataFrame:
     after measuring it, so the large table is scanned but never shuffled.
     """
     batch_users = valid.select("user_id").distinct()
-    known = (known_users.select("user_id").join(batch_users, "user_id", "left_semi").distinct()
+    known = (known_users.select("user_id").join(batch_users, "user_id", "left_semi")
              .withColumn("_known", F.lit(True)))
     return (valid.join(known, "user_id", "left")
             .withColumn("is_known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known"))
@@ -186,7 +195,8 @@ def start_serving(stream: DataFrame, model_path: str, known_users_path: str, pop
 
     The model is loaded from ``model_path`` in every micro-batch, so a model
     saved over that path takes effect at the next batch.  Known users are
-    the users of the stored training table at ``known_users_path``.
+    the stored distinct training users at ``known_users_path``
+    (``store_known_users``).
     ``split_root`` optionally also stores the personalised and popular parts.
     """
     decoded = decode_messages(stream)

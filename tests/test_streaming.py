@@ -33,6 +33,7 @@ def setup_serving(spark, root, reg=1.0):
     rows += [(4, m, 4.0) for m in range(1, 4)]
     train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
     train.write.mode("overwrite").parquet(f"{root}/train")
+    jobs.store_known_users(train, f"{root}/users")
     movies = spark.createDataFrame([(m, f"Movie {m}") for m in range(1, 11)], "movie_id long, title string")
     movies.write.mode("overwrite").parquet(f"{root}/movies")
     popularity.popular_titles(train, movies, 5).write.mode("overwrite").parquet(f"{root}/popular")
@@ -43,7 +44,7 @@ def setup_serving(spark, root, reg=1.0):
 def start(spark, root):
     stream = read_rating_stream(spark, fmt="parquet", options={"maxFilesPerTrigger": "1"},
                                 path=f"{root}/topic/*")
-    q = jobs.start_serving(stream, f"{root}/model", f"{root}/train", f"{root}/popular", f"{root}/movies",
+    q = jobs.start_serving(stream, f"{root}/model", f"{root}/users", f"{root}/popular", f"{root}/movies",
                            f"{root}/answers", f"{root}/dead", f"{root}/ckpt", {"availableNow": True})
     jobs.run_to_end(q)
 
