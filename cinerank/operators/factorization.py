@@ -133,3 +133,40 @@ def best_trial(trials: DataFrame) -> DataFrame:
     """The trial with the lowest RMSE, earliest on ties; null and NaN never win."""
     ok = trials.where(F.col("rmse").isNotNull() & ~F.isnan("rmse"))
     return ok.orderBy("rmse", "trial").limit(1)
+
+
+# The pipeline form of the served model ------------------------------------------------
+
+def rename_for_model(df: DataFrame) -> DataFrame:
+    """Rename the id columns to ``user`` and ``item``, as the pipeline stage expects."""
+    return df.withColumnsRenamed({"user_id": "user", "movie_id": "item"})
+
+
+def project_interactions(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Narrow rows to the rating triple (or the given columns)."""
+    return df.select(*(columns or ["user_id", "movie_id", "rating"]))
+
+
+def join_actuals(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Predicted pairs joined to actual ratings on user and movie.
+
+    An inner equi-join: a pair that occurs several times on both sides
+    multiplies, as every occurrence is a rating to be scored.
+    """
+    return predictions.join(actuals, ["user_id", "movie_id"])
+
+
+def fit_pipeline(train: DataFrame, test: DataFrame, rank: int = 1, max_iter: int = 20, reg_param: float = 1.0,
+                 seed: int = SEED):
+    """A one-stage ``Pipeline`` (ALS on ``user``/``item``) and its test metrics.
+
+    Returns ``(pipeline_model, metrics)``; metrics are ``n_scored, n_cold,
+    mse, rmse`` with cold rows (unknown user or movie) counted, not scored.
+    """
+    from pyspark.ml import Pipeline
+
+    stage = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, userCol="user", itemCol="item",
+                ratingCol="rating", implicitPrefs=False, nonnegative=False, coldStartStrategy="nan")
+    model = Pipeline(stages=[stage]).fit(rename_for_model(train))
+    scored = model.transform(rename_for_model(test)).withColumn("prediction", F.col("prediction").cast("double"))
+    return model, prediction_error(scored)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.sources import ingest
-from cinerank.sources.tables import load, write_parquet
+from cinerank.sources.tables import load, register_table, write_parquet
 from cinerank.session import scratch_path
 
 SOURCES = ("links", "movies", "ratings", "tags")
@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_catalog_job(spark: SparkSession, line_paths: dict[str, str], out_paths: dict[str, str],
-                    rejects_path: str) -> DataFrame:
+                    rejects_path: str, table_names: dict[str, str] | None = None) -> DataFrame:
     """Ingest the four exports and store each table, replacing earlier versions.
 
     ``line_paths`` and ``out_paths`` map 'links', 'movies', 'ratings', 'tags'
@@ -33,7 +33,8 @@ def run_catalog_job(spark: SparkSession, line_paths: dict[str, str], out_paths:
     ``rejects_path`` (one ``source=`` folder per export) with their status and
     reason.  Returns the per-source
     line report (header / dropped / rejected / loaded), read back from what
-    was stored so it always agrees with the tables.
+    was stored so it always agrees with the tables.  With ``table_names``
+    each stored folder is also registered under its name in the catalog.
     """
     for source in SOURCES:
         classify, columns = ingest.CLASSIFIERS[source]
@@ -45,6 +46,8 @@ def run_catalog_job(spark: SparkSession, line_paths: dict[str, str], out_paths:
                           f"{rejects_path}/source={source}")
         finally:
             classified.unpersist()
+        if table_names and source in table_names:
+            register_table(spark, table_names[source], out_paths[source])
     return catalog_report(spark, out_paths, rejects_path)
 
 

@@ -37,6 +37,13 @@ def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Point the catalog table ``name`` at the Parquet folder ``path`` (replacing it)."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table."""
     return spark.table(name)

@@ -73,6 +73,22 @@ def route_batch(valid: DataFrame, known_users: DataFrame) -> DataFrame:
             .withColumn("is_known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known"))
 
 
+def known_users(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Requests whose user has training rows (a semi-join; repeats kept)."""
+    return requests.join(users.select("user_id"), "user_id", "left_semi")
+
+
+def new_users(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Requests whose user has no training rows (the anti-join complement)."""
+    return requests.join(users.select("user_id"), "user_id", "left_anti")
+
+
+def run_micro_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict = SERVING_TRIGGER,
+                      mode: str = "append") -> StreamingQuery:
+    """Apply ``handler(batch_df, batch_id)`` to every micro-batch until stopped."""
+    return _start(stream, handler, checkpoint, trigger, mode)
+
+
 def _start(df: DataFrame, handler, checkpoint: str, trigger: dict, mode: str = "append",
            name: str | None = None) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)

@@ -123,3 +123,22 @@ def test_blocked_similarity_matches_brute_force(spark, block_size):
             s = float(x @ y / (nx * ny)) if nx and ny else None
             cands.append((s is None, -(s or 0.0), c))
         assert got[q] == [c for *_, c in sorted(cands)[:5]]
+
+
+def test_pipeline_matches_the_plain_fit(spark):
+    train, held = planted(spark)
+    pipeline, metrics = fz.fit_pipeline(train, held, rank=2, max_iter=10, reg_param=0.01)
+    plain = fz.fit(train, rank=2, max_iter=10, reg_param=0.01)
+    a = metrics.first()
+    b = fz.prediction_error(fz.score_pairs(plain, held)).first()
+    assert a["n_scored"] == b["n_scored"] and a["n_cold"] == b["n_cold"]
+    assert a["rmse"] < 0.1 and b["rmse"] < 0.1
+
+
+def test_known_and_new_users_partition_requests(spark):
+    from cinerank.streaming.jobs import known_users, new_users
+    requests = spark.createDataFrame([(1, 0), (1, 1), (2, 2), (7, 3)], "user_id long, offset long")
+    users = spark.createDataFrame([(1,), (2,), (3,)], "user_id long")
+    known = sorted(r["offset"] for r in known_users(requests, users).collect())
+    new = sorted(r["offset"] for r in new_users(requests, users).collect())
+    assert known == [0, 1, 2] and new == [3]

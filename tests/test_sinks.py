@@ -53,3 +53,15 @@ def test_partitioned_write_round_trip(spark, scratch):
               run_partitioned_write(spark, f"{scratch}/drop", f"{scratch}/out").collect()}
     assert counts == {(1970, 1): 2, (None, None): 1, (2027, 1): 1}
     assert F is not None
+
+
+def test_catalog_job_registers_named_tables(spark, small_tables, scratch):
+    from cinerank.plans.ingest_jobs import LINE_TABLES, SOURCES, run_catalog_job
+    lines = {s: f"{small_tables}/{LINE_TABLES[s]}.parquet" for s in SOURCES}
+    outs = {s: f"{scratch}/{s}" for s in SOURCES}
+    names = {s: f"catalog_{s}" for s in SOURCES}
+    first = sorted(map(tuple, run_catalog_job(spark, lines, outs, f"{scratch}/rejects", names).collect()))
+    again = sorted(map(tuple, run_catalog_job(spark, lines, outs, f"{scratch}/rejects", names).collect()))
+    assert first == again
+    loaded = {row[0]: row[-1] for row in again}
+    assert spark.table("catalog_ratings").count() == loaded["ratings"]
