@@ -433,3 +433,32 @@ SELECT *, 'new' AS source FROM new
 UNION ALL
 SELECT user_id, rank, movie_id, score, updated_at, 'kept' FROM rec_store s
 WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.user_id = s.user_id AND n.rank = s.rank)"""
+
+
+def recommendation_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, how much of the stored list a fresh list keeps, before it is exported.
+
+    One row per user holding a stored list or getting a fresh one:
+    ``n_stored`` and ``n_fresh`` distinct movies, ``n_common`` in both, and
+    ``overlap`` = n_common / n_stored (null without a stored list).
+    """
+    model, _, _ = fit_served_model(spark, tables_dir)
+    fresh = (recommend.recommend_for_users(model, None, TOP_K).select("user_id", "movie_id").distinct()
+             .withColumn("_f", F.lit(1)))
+    stored = (load(spark, tables_dir, "rec_store").select("user_id", "movie_id").distinct()
+              .withColumn("_s", F.lit(1)))
+    both = fresh.join(stored, ["user_id", "movie_id"], "full")
+    per = both.groupBy("user_id").agg(F.count("_s").alias("n_stored"), F.count("_f").alias("n_fresh"),
+                                      F.count_if(F.col("_s").isNotNull() & F.col("_f").isNotNull()).alias("n_common"))
+    return per.withColumn("overlap", F.when(F.col("n_stored") > 0, F.col("n_common") / F.col("n_stored")))
+
+
+RECOMMENDATION_CHURN_SQL = f"""WITH {SERVED_LISTS_CTES},
+f AS (SELECT DISTINCT user_id, movie_id FROM lists),
+s AS (SELECT DISTINCT user_id, movie_id FROM rec_store),
+b AS (SELECT coalesce(f.user_id, s.user_id) AS user_id, f.movie_id AS fm, s.movie_id AS sm
+      FROM f FULL JOIN s ON f.user_id = s.user_id AND f.movie_id = s.movie_id)
+SELECT user_id, count(sm) AS n_stored, count(fm) AS n_fresh,
+       count(*) FILTER (WHERE sm IS NOT NULL AND fm IS NOT NULL) AS n_common,
+       CASE WHEN count(sm) > 0 THEN count(*) FILTER (WHERE sm IS NOT NULL AND fm IS NOT NULL) / count(sm) END AS overlap
+FROM b GROUP BY user_id"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.ratings import utc_month, utc_year
 from cinerank.operators import cooccurrence, quality, sampling, sketches, stats
 from cinerank.plans.ingest_jobs import (
-    INGEST_LINKS_SQL, INGEST_RATINGS_SQL, INGEST_TAGS_SQL, ingest_links, ingest_tags, read_lines,
+    INGEST_LINKS_SQL, INGEST_MOVIES_SQL, INGEST_RATINGS_SQL, INGEST_TAGS_SQL, ingest_links, ingest_tags, read_lines,
 )
 from cinerank.session import scratch_path
 from cinerank.sources import ingest
@@ -428,3 +428,50 @@ WITH t AS (SELECT movie_id, tag, count(DISTINCT user_id) AS n_users, count(*) AS
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY n_users DESC, n_uses DESC, tag) AS INTEGER)
              AS rank FROM t)
 SELECT movie_id, rank, tag, n_users, n_uses FROM r WHERE rank <= 3"""
+
+
+# The start of the week a rating drop covers: 2027-01-01 00:00:00 UTC.
+DROP_WEEK_START = 1798761600
+
+
+def drop_arrival_report(spark: SparkSession, tables_dir: str, week_start: int = DROP_WEEK_START) -> DataFrame:
+    """What a weekly rating drop brings, before it is merged.
+
+    One row over the accepted drop rows: ``n_rows``, ``n_late`` (timestamps
+    before the week), ``n_future`` (beyond 32-bit epoch seconds), ``n_new_users``
+    and their rows (users absent from ratings), ``n_unknown_movie_rows``
+    (movies absent from the catalogue) and ``n_newer_catalogue_rows`` (of
+    those, movies the newest catalogue export already lists).
+    """
+    drop = ingest.ingest_ratings(load(spark, tables_dir, "rating_lines").select("value")).rows
+    users = load(spark, tables_dir, "ratings").select("user_id").distinct().withColumn("_known_user", F.lit(True))
+    movies = _movies(spark, tables_dir).select("movie_id").withColumn("_known_movie", F.lit(True))
+    newest = (ingest.ingest_movies(load(spark, tables_dir, "movie_lines").select("value")).rows
+              .select("movie_id").distinct().withColumn("_exported", F.lit(True)))
+    rows = (drop.join(users, "user_id", "left").join(movies, "movie_id", "left")
+            .join(newest, "movie_id", "left"))
+    new_user = F.col("_known_user").isNull()
+    unknown = F.col("_known_movie").isNull()
+    return rows.agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("ts") < week_start).alias("n_late"),
+        F.count_if(F.col("ts") >= 2 ** 32).alias("n_future"),
+        F.count_distinct(F.when(new_user, F.col("user_id"))).alias("n_new_users"),
+        F.count_if(new_user).alias("n_new_user_rows"),
+        F.count_if(unknown).alias("n_unknown_movie_rows"),
+        F.count_if(unknown & F.col("_exported").isNotNull()).alias("n_newer_catalogue_rows"))
+
+
+DROP_ARRIVAL_REPORT_SQL = f"""
+WITH d AS ({INGEST_RATINGS_SQL}),
+n AS (SELECT DISTINCT movie_id FROM ({INGEST_MOVIES_SQL})),
+r AS (SELECT d.*, d.user_id IN (SELECT user_id FROM ratings) AS known_user,
+             d.movie_id IN (SELECT movie_id FROM movies) AS known_movie,
+             d.movie_id IN (SELECT movie_id FROM n) AS exported FROM d)
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE ts < {DROP_WEEK_START}) AS n_late,
+       count(*) FILTER (WHERE ts >= 4294967296) AS n_future,
+       count(DISTINCT CASE WHEN NOT known_user THEN user_id END) AS n_new_users,
+       count(*) FILTER (WHERE NOT known_user) AS n_new_user_rows,
+       count(*) FILTER (WHERE NOT known_movie) AS n_unknown_movie_rows,
+       count(*) FILTER (WHERE NOT known_movie AND exported) AS n_newer_catalogue_rows
+FROM r"""
