@@ -49,11 +49,18 @@ class KeyLedger:
     lowest offset in each topic partition (a pushed-down range per partition),
     and only from earlier batch ids, so a replayed batch is judged exactly as
     the first time and rewrites the same output.
+
+    Copies arrive close to their original, so only the last
+    ``retention_batches`` batches are consulted (default: an hour of
+    five-second batches); older ledger folders are never read again and can
+    be compacted or expired by the operator.
     """
 
-    def __init__(self, root: str, keys: tuple[str, ...] = ("topic", "partition", "offset")):
+    def __init__(self, root: str, keys: tuple[str, ...] = ("topic", "partition", "offset"),
+                 retention_batches: int = 720):
         self.root = root
         self.keys = list(keys)
+        self.retention = retention_batches
 
     def _earlier(self, spark: SparkSession, batch_id: int, lows: list) -> DataFrame | None:
         try:
@@ -66,7 +73,8 @@ class KeyLedger:
         for r in lows:
             near = near | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
                            & (F.col("offset") >= r["low"]))
-        return stored.where(F.col("batch_id") < batch_id).where(near).select(*self.keys)
+        recent = (F.col("batch_id") < batch_id) & (F.col("batch_id") >= batch_id - self.retention)
+        return stored.where(recent).where(near).select(*self.keys)
 
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
         once = batch.dropDuplicates(self.keys)
