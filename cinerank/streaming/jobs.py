@@ -108,15 +108,19 @@ def start_route_users(stream: DataFrame, known_users: DataFrame, out_root: str,
     ledger = KeyLedger(f"{out_root}/_keys")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        fresh = ledger.fresh(batch, batch_id).persist()
+        batch = batch.persist()
+        fresh = None
         try:
+            if batch.isEmpty():
+                return
+            fresh = ledger.fresh(batch, batch_id).persist()
             valid = fresh.where(F.col("status") == "ok")
             write_batch(route_batch(valid, known_users).select(*ROUTE_COLUMNS), f"{out_root}/rows", batch_id)
             ledger.record(fresh, batch_id)
         finally:
-            fresh.unpersist()
+            for df in (fresh, batch):
+                if df is not None:
+                    df.unpersist()
 
     return _start(decode_messages(stream), handle, checkpoint, trigger)
 
@@ -134,11 +138,13 @@ def start_ingest(stream: DataFrame, table_root: str, dead_letter_root: str, chec
     decoded = decode_messages(stream)
     ledger = KeyLedger(f"{table_root}_keys")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch = ledger.fresh(batch, batch_id).persist()
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        raw = raw.persist()
+        batch = None
         try:
+            if raw.isEmpty():
+                return
+            batch = ledger.fresh(raw, batch_id).persist()
             good = batch.where(F.col("status") == "ok").select(
                 "partition", "offset", "user_id", "movie_id", "rating", F.col("timestamp").alias("event_time"))
             write_batch(good, table_root, batch_id)
@@ -146,7 +152,9 @@ def start_ingest(stream: DataFrame, table_root: str, dead_letter_root: str, chec
                         .select("topic", "partition", "offset", "key", "value", "reason"), dead_letter_root, batch_id)
             ledger.record(batch, batch_id)
         finally:
-            batch.unpersist()
+            for df in (batch, raw):
+                if df is not None:
+                    df.unpersist()
 
     return _start(decoded, handle, checkpoint, trigger)
 
@@ -219,13 +227,15 @@ def start_serving(stream: DataFrame, model_path: str, known_users_path: str, pop
     spark = stream.sparkSession
     ledger = KeyLedger(f"{answers_root}_keys")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch = ledger.fresh(batch, batch_id).persist()
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        raw = raw.persist()
+        batch = None
         requests = None
         answers = None
         try:
+            if raw.isEmpty():
+                return
+            batch = ledger.fresh(raw, batch_id).persist()
             write_batch(batch.where(F.col("status") == "invalid")
                         .select("topic", "partition", "offset", "key", "value", "reason"), dead_letter_root, batch_id)
             model = ALSModel.load(model_path)
@@ -248,7 +258,7 @@ def start_serving(stream: DataFrame, model_path: str, known_users_path: str, pop
                             f"{split_root}/popular", batch_id)
             ledger.record(batch, batch_id)
         finally:
-            for df in (answers, requests, batch):
+            for df in (answers, requests, batch, raw):
                 if df is not None:
                     df.unpersist()
 

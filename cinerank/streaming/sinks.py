@@ -62,13 +62,15 @@ class KeyLedger:
         self.keys = list(keys)
         self.retention = retention_batches
 
-    def _earlier(self, spark: SparkSession, batch_id: int, lows: list) -> DataFrame | None:
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
         try:
-            stored = spark.read.parquet(self.root)
+            return spark.read.parquet(self.root)
         except Exception as err:  # nothing recorded yet
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
+
+    def _earlier(self, stored: DataFrame, batch_id: int, lows: list) -> DataFrame:
         near = F.lit(False)
         for r in lows:
             near = near | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
@@ -77,11 +79,14 @@ class KeyLedger:
         return stored.where(recent).where(near).select(*self.keys)
 
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of ``batch`` (persist it first: it is read twice) not handled before."""
         once = batch.dropDuplicates(self.keys)
+        stored = self._stored(batch.sparkSession)
+        if stored is None:
+            return once
         # One row per topic partition in the batch: bounded by the partition count.
-        lows = once.groupBy("topic", "partition").agg(F.min("offset").alias("low")).collect()
-        earlier = self._earlier(batch.sparkSession, batch_id, lows) if lows else None
-        return once if earlier is None else once.join(earlier, self.keys, "left_anti")
+        lows = batch.groupBy("topic", "partition").agg(F.min("offset").alias("low")).collect()
+        return once.join(self._earlier(stored, batch_id, lows), self.keys, "left_anti")
 
     def record(self, handled: DataFrame, batch_id: int) -> None:
         write_batch(handled.select(*self.keys), self.root, batch_id)
