@@ -24,7 +24,7 @@ from cinerank.plans.ingest_jobs import read_lines
 
 # The single served model: rank 1, 20 iterations, lambda 1.0.
 SERVED = {"rank": 1, "max_iter": 20, "reg_param": 1.0}
-# The source's default fit: rank 1, 10 iterations, lambda 0.01.
+# The quick default fit: rank 1, 10 iterations, lambda 0.01.
 DEFAULT_FIT = {"rank": 1, "max_iter": 10, "reg_param": 0.01}
 TOP_K = 5
 
