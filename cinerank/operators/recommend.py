@@ -105,7 +105,38 @@ def recommend_users_for_movies(model: ALSModel, k: int = TOP_K) -> DataFrame:
     return _rerank(_explode_recs(recs, "movie_id", "user_id", model), "movie_id", "user_id", k)
 
 
-def recommend_unseen(model: ALSModel, seen: DataFrame, k: int = TOP_K) -> DataFrame:
+def _unseen_blocked(model: ALSModel, seen: DataFrame, k: int, light_limit: int) -> DataFrame:
+    """Higher ranks: the blocked scorer asked for ``k + c`` candidates per user.
+
+    Users who have seen at most ``light_limit`` movies get ``k + light_limit``
+    candidates; the few who have seen more (at most rows / light_limit users)
+    get ``k`` plus their own largest count.  Both tiers are exact.
+    """
+    counts = seen.groupBy("user_id").agg(F.count("*").alias("c"))
+    users = user_vectors(model).select("user_id").join(counts, "user_id", "left") \
+        .withColumn("c", F.coalesce("c", F.lit(0)))
+    parts = []
+    for tier in (F.col("c") <= light_limit, F.col("c") > light_limit):
+        members = users.where(tier)
+        most = members.agg(F.max("c")).first()[0]
+        if most is None:
+            continue
+        depth = k + (light_limit if most <= light_limit else int(most))
+        ids = members.select(F.col("user_id").cast("int").alias(model.getUserCol()))
+        recs = model.recommendForUserSubset(ids, depth)
+        cands = _explode_recs(recs, "user_id", "movie_id", model).join(seen, ["user_id", "movie_id"], "left_anti")
+        parts.append(_rerank(cands, "user_id", "movie_id", k))
+    if not parts:
+        return user_vectors(model).where(F.lit(False)).select(
+            "user_id", F.lit(1).alias("rank"), F.lit(None).cast("bigint").alias("movie_id"),
+            F.lit(None).cast("double").alias("score"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def recommend_unseen(model: ALSModel, seen: DataFrame, k: int = TOP_K, light_limit: int = 100) -> DataFrame:
     """Lists that leave out movies the user has rated (``seen``: user_id, movie_id).
 
     Rank 1: all movies are ordered once per sign (a table the size of the
@@ -117,10 +148,7 @@ def recommend_unseen(model: ALSModel, seen: DataFrame, k: int = TOP_K) -> DataFr
     seen = seen.select("user_id", "movie_id").distinct()
     uv = user_vectors(model)
     if model.rank != 1:
-        most_seen = seen.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-        recs = model.recommendForAllUsers(k + int(most_seen))
-        cands = _explode_recs(recs, "user_id", "movie_id", model).join(seen, ["user_id", "movie_id"], "left_anti")
-        return _rerank(cands, "user_id", "movie_id", k)
+        return _unseen_blocked(model, seen, k, light_limit)
     mv = movie_vectors(model).select("movie_id", F.col("mf")[0].alias("v"))
     orders = []
     for sign, order in ((1, [F.desc("v"), F.asc("movie_id")]),

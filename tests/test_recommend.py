@@ -142,3 +142,22 @@ def test_known_and_new_users_partition_requests(spark):
     known = sorted(r["offset"] for r in known_users(requests, users).collect())
     new = sorted(r["offset"] for r in new_users(requests, users).collect())
     assert known == [0, 1, 2] and new == [3]
+
+
+@pytest.mark.parametrize("light_limit", [3, 100])
+def test_unseen_lists_higher_rank_match_brute_force(spark, light_limit):
+    train, _ = planted(spark)
+    # Drop some rows so users have seen different numbers of movies.
+    train = train.where("(user_id * 7 + movie_id * 5) % 4 <> 0 OR user_id < 5")
+    model = fz.fit(train, rank=2, max_iter=5, reg_param=0.1)
+    seen = {(r["user_id"], r["movie_id"]) for r in train.collect()}
+    u, m = vectors(model)
+    got = lists_of(recommend.recommend_unseen(model, train, 5, light_limit))
+    want = {k: v for k, v in brute_lists(u, m, 5, seen).items() if v}
+    assert got.keys() == want.keys()
+    for user in want:
+        # Equal scores may list in either order; the score at every rank must match.
+        got_scores = [float(u[user] @ m[mid]) for mid in got[user]]
+        want_scores = [float(u[user] @ m[mid]) for mid in want[user]]
+        assert got_scores == pytest.approx(want_scores, rel=1e-9)
+        assert not any((user, mid) in seen for mid in got[user])
