@@ -13,7 +13,9 @@ on the sign of their factor: one pass over users, no user-by-movie scoring.
 
 **Higher ranks** use Spark's blocked ``recommendForAllUsers`` /
 ``recommendForUserSubset`` (per-block top-k, never all pairs as rows),
-fetching a few extra candidates and re-ranking them with the id tie-break.
+fetching a few extra candidates and re-ranking them with the id tie-break;
+the rare users whose tie at rank k reaches past the fetched candidates are
+ranked again over the whole catalogue, so the lists stay exact.
 """
 
 from __future__ import annotations
@@ -93,7 +95,25 @@ def recommend_for_users(model: ALSModel, users: DataFrame | None = None, k: int
     else:
         recs = model.recommendForUserSubset(uv.select(F.col("user_id").cast("int").alias(model.getUserCol())),
                                             k + OVERFETCH)
-    return _rerank(_explode_recs(recs, "user_id", "movie_id", model), "user_id", "movie_id", k)
+    cands = _explode_recs(recs, "user_id", "movie_id", model)
+    return _with_tie_fallback(model, cands, k)
+
+
+def _with_tie_fallback(model: ALSModel, cands: DataFrame, k: int) -> DataFrame:
+    """Re-rank fetched candidates; users whose k-th score ties the last fetched one
+    (within 1e-6) may hide equal scores past the cut, so only they are ranked again
+    over the whole catalogue."""
+    fetched = cands.groupBy("user_id").agg(F.count("*").alias("n"), F.min("score").alias("lo"),
+                                           F.sort_array(F.collect_list("score"), asc=False).alias("s"))
+    tight = F.abs(F.get(F.col("s"), k - 1) - F.col("lo")) <= F.lit(1e-6) * F.abs(F.col("lo"))
+    tied = fetched.where((F.col("n") == k + OVERFETCH) & tight).select("user_id")
+    settled = cands.join(tied, "user_id", "left_anti")
+    ranked = _rerank(settled, "user_id", "movie_id", k)
+    if tied.isEmpty():
+        return ranked
+    depth = model.itemFactors.count()
+    deep = model.recommendForUserSubset(tied.select(F.col("user_id").cast("int").alias(model.getUserCol())), depth)
+    return ranked.unionByName(_rerank(_explode_recs(deep, "user_id", "movie_id", model), "user_id", "movie_id", k))
 
 
 def recommend_users_for_movies(model: ALSModel, k: int = TOP_K) -> DataFrame:

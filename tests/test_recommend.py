@@ -161,3 +161,21 @@ def test_unseen_lists_higher_rank_match_brute_force(spark, light_limit):
         want_scores = [float(u[user] @ m[mid]) for mid in want[user]]
         assert got_scores == pytest.approx(want_scores, rel=1e-9)
         assert not any((user, mid) in seen for mid in got[user])
+
+
+def test_higher_rank_ties_are_broken_by_id(spark):
+    # Ten movies rated identically by everyone get identical vectors: a tie past the fetched candidates.
+    rows = [(u, m, 4.0) for u in range(12) for m in range(10)] + [(u, 100 + u, 1.0) for u in range(12)]
+    train = spark.createDataFrame(rows, SCHEMA)
+    model = fz.fit(train, rank=2, max_iter=5, reg_param=0.1)
+    u, m = vectors(model)
+    got = lists_of(recommend.recommend_for_users(model, None, 5))
+    for user, mids in got.items():
+        want = brute_lists({user: u[user]}, m, 5)[user]
+        got_scores = [float(u[user] @ m[x]) for x in mids]
+        want_scores = [float(u[user] @ m[x]) for x in want]
+        assert got_scores == pytest.approx(want_scores, rel=1e-9)
+        # Among equal scores the smaller ids come first.
+        for a, b in zip(mids, mids[1:]):
+            if float(u[user] @ m[a]) == float(u[user] @ m[b]):
+                assert a < b
