@@ -155,18 +155,26 @@ def merge_rating_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
                               f"{out}/ratings", f"{out}/rejects")
 
 
-def run_partitioned_write(spark: SparkSession, ratings_path: str, out_path: str, files_per_month: int = 4) -> DataFrame:
+def run_partitioned_write(spark: SparkSession, ratings_path: str, out_path: str,
+                          rows_per_file: int = 5_000_000) -> DataFrame:
     """Store ratings in ``year=/month=`` folders, replacing only the folders written.
 
-    Rows are spread over ``files_per_month`` writers per month by a hash, so
-    a busy month is not written by one task.  Returns the per-folder counts
-    read back from storage.
+    Each month is spread over ``ceil(rows / rows_per_file)`` writers by a hash
+    of the row, so a month holding a large share of all rows is written by
+    many tasks and every file stays near ``rows_per_file`` rows.  The writer
+    counts come from a per-month count (one small row per month).  Returns the
+    per-folder counts read back from storage.
     """
     rows = spark.read.parquet(ratings_path)
     ts = F.col("ts")
-    keyed = (rows.withColumn("year", utc_year(ts)).withColumn("month", utc_month(ts))
-             .withColumn("_w", F.pmod(F.xxhash64("user_id", "movie_id", "ts"), F.lit(files_per_month))))
-    (keyed.repartition("year", "month", "_w").drop("_w")
+    keyed = rows.withColumn("year", utc_year(ts)).withColumn("month", utc_month(ts))
+    months = keyed.groupBy("year", "month").agg(F.count("*").alias("n")).collect()
+    writers = F.create_map(*[x for r in months for x in (
+        F.lit(f"{r['year']}-{r['month']}"), F.lit(max(1, -(-r["n"] // rows_per_file))))])
+    month_key = F.concat_ws("-", F.col("year").cast("string"), F.col("month").cast("string"))
+    spread = keyed.withColumn(
+        "_w", F.pmod(F.xxhash64("user_id", "movie_id", "ts", "rating"), F.coalesce(writers[month_key], F.lit(1))))
+    (spread.repartition("year", "month", "_w").drop("_w")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(out_path))
     stored = spark.read.parquet(out_path)
