@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from cinerank.sources.sinks import export_jdbc, upsert_by_key
 
 STORE = "user_id long, rank int, movie_id long, score double, updated_at timestamp"
@@ -52,7 +50,6 @@ def test_partitioned_write_round_trip(spark, scratch):
     counts = {(r["year"], r["month"]): r["n_rows"] for r in
               run_partitioned_write(spark, f"{scratch}/drop", f"{scratch}/out").collect()}
     assert counts == {(1970, 1): 2, (None, None): 1, (2027, 1): 1}
-    assert F is not None
 
 
 def test_catalog_job_registers_named_tables(spark, small_tables, scratch):
