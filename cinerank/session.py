@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package expects: UTC times, adaptive execution
 # (partition coalescing and skew-join splitting at run time), Arrow for the
-# few pandas-backed operators, and no web UI.
+# few pandas-backed operators, RocksDB streaming state, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +16,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (de-duplication keys, running aggregates) in RocksDB off the
+    # JVM heap, so large state does not pressure executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.showConsoleProgress": "false",
 }
 
