@@ -16,7 +16,7 @@ from cinerank.plans.ingest_jobs import (
 )
 from cinerank.session import scratch_path
 from cinerank.sources import ingest
-from cinerank.sources.tables import load, write_parquet
+from cinerank.sources.tables import load, register_table, write_parquet
 
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,18 +134,20 @@ def user_time_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_merge_drop_job(spark: SparkSession, ratings_path: str, drop_lines_path: str, out_path: str,
-                       rejects_path: str) -> DataFrame:
+                       rejects_path: str, table_name: str | None = None) -> DataFrame:
     """Upsert a raw rating drop into the ratings table, writing a new version.
 
-    The merged table goes to ``out_path`` (a new folder: the caller publishes
-    it by pointing readers at it, so the replacement is one step); rejected
-    drop lines go to ``rejects_path``.  Re-running with the same drop writes
-    the same table.
+    The merged table goes to ``out_path``, a new folder, while readers still
+    see the old one; with ``table_name`` the catalog table is then pointed at
+    the new folder, so the replacement is a single step.  Rejected drop lines
+    go to ``rejects_path``.  Re-running with the same drop writes the same table.
     """
     drop = ingest.ingest_ratings(read_lines(spark, drop_lines_path))
     write_parquet(drop.rejects, rejects_path)
     merged = quality.merge_rating_drop(spark.read.parquet(ratings_path), drop.rows)
     write_parquet(merged, out_path)
+    if table_name:
+        return register_table(spark, table_name, out_path)
     return spark.read.parquet(out_path)
 
 

@@ -62,3 +62,15 @@ def test_catalog_job_registers_named_tables(spark, small_tables, scratch):
     assert first == again
     loaded = {row[0]: row[-1] for row in again}
     assert spark.table("catalog_ratings").count() == loaded["ratings"]
+
+
+def test_merge_job_swaps_the_named_table(spark, small_tables, scratch):
+    from cinerank.plans.report_jobs import run_merge_drop_job
+    first = run_merge_drop_job(spark, f"{small_tables}/ratings.parquet", f"{small_tables}/rating_lines.parquet",
+                               f"{scratch}/v1", f"{scratch}/rejects1", "merged_ratings")
+    again = run_merge_drop_job(spark, f"{small_tables}/ratings.parquet", f"{small_tables}/rating_lines.parquet",
+                               f"{scratch}/v2", f"{scratch}/rejects2", "merged_ratings")
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    assert all(f"{scratch}/v2/" in f for f in spark.table("merged_ratings").inputFiles())
+    keys = again.groupBy("user_id", "movie_id").count().where("count > 1").count()
+    assert keys == 0
