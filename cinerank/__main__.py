@@ -48,6 +48,13 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--table", required=True)
     e.add_argument("--properties", default="{}", help="JSON object of JDBC properties")
 
+    mg = sub.add_parser("merge", help="upsert a weekly rating drop into the ratings table")
+    mg.add_argument("--ratings", required=True)
+    mg.add_argument("--drop", required=True)
+    mg.add_argument("--out", required=True)
+    mg.add_argument("--rejects", required=True)
+    mg.add_argument("--table", default=None, help="catalog table to point at the new version")
+
     r = sub.add_parser("refresh", help="merge a rating drop, re-split, refit and re-export")
     r.add_argument("--ratings", required=True)
     r.add_argument("--drop", required=True)
@@ -86,6 +93,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "export":
         model_jobs.run_export_job(spark, args.train, args.model, args.url, args.table,
                                   json.loads(args.properties)).groupBy().count().show()
+    elif args.job == "merge":
+        from cinerank.plans import report_jobs
+        report_jobs.run_merge_drop_job(spark, args.ratings, args.drop, args.out, args.rejects,
+                                       args.table).groupBy("source").count().show()
     elif args.job == "refresh":
         model_jobs.run_refresh_job(spark, args.ratings, args.drop, args.out).groupBy().count().show()
     elif args.job == "publish":

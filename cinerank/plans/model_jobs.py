@@ -19,7 +19,7 @@ from cinerank.plans.split_jobs import SPLIT_CTE, run_split_job, train_and_test
 from cinerank.session import local_path, scratch_path
 from cinerank.sources import ingest
 from cinerank.sources.sinks import export_jdbc, upsert_by_key
-from cinerank.sources.tables import load, write_parquet
+from cinerank.sources.tables import load, register_table, write_parquet
 from cinerank.plans.ingest_jobs import read_lines
 
 # The single served model: rank 1, 20 iterations, lambda 1.0.
@@ -255,14 +255,21 @@ def export_all_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_upsert_job(spark: SparkSession, train_path: str, model_path: str, store_path: str, out_path: str,
-                   run_time: datetime, keys: tuple[str, ...] = ("user_id", "rank"), k: int = TOP_K) -> DataFrame:
-    """Write a new version of the keyed store: new lists replace rows by key."""
+                   run_time: datetime, keys: tuple[str, ...] = ("user_id", "rank"), k: int = TOP_K,
+                   table_name: str | None = None) -> DataFrame:
+    """Write a new version of the keyed store: new lists replace rows by key.
+
+    The version is written to ``out_path`` while readers keep the old one;
+    with ``table_name`` the catalog table then points at the new version.
+    """
     model = load_model(model_path)
     users = spark.read.parquet(train_path).select("user_id")
     new = (recommend.recommend_for_users(model, users, k)
            .withColumn("updated_at", F.lit(run_time).cast("timestamp")))
     merged = upsert_by_key(spark.read.parquet(store_path), new, list(keys))
     write_parquet(merged, out_path)
+    if table_name:
+        return register_table(spark, table_name, out_path)
     return spark.read.parquet(out_path)
 
 
