@@ -85,7 +85,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "split":
         print(split_jobs.run_split_job(spark, args.ratings, args.train, args.test, args.fraction))
     elif args.job == "popular":
-        split_jobs.run_popular_job(spark, args.train, args.movies, args.out, args.k).show()
+        split_jobs.run_popular_job(spark, args.train, args.movies, args.out, args.k).orderBy("rank").show()
     elif args.job == "fit":
         model_jobs.run_fit_job(spark, args.train, args.test, args.model).show()
     elif args.job == "tune":
