@@ -14,7 +14,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import baselines, factorization as fz, popularity, quality, recommend, similarity
+from cinerank.operators import baselines, factorization as fz, popularity, quality, recommend, similarity, split
 from cinerank.plans.split_jobs import SPLIT_CTE, run_split_job, train_and_test
 from cinerank.session import local_path, scratch_path
 from cinerank.sources import ingest
@@ -469,3 +469,42 @@ SELECT user_id, count(sm) AS n_stored, count(fm) AS n_fresh,
        count(*) FILTER (WHERE sm IS NOT NULL AND fm IS NOT NULL) AS n_common,
        CASE WHEN count(sm) > 0 THEN count(*) FILTER (WHERE sm IS NOT NULL AND fm IS NOT NULL) / count(sm) END AS overlap
 FROM b GROUP BY user_id"""
+
+
+def tune_als_grid_validation(spark: SparkSession, tables_dir: str, validation_share: float = 0.25) -> DataFrame:
+    """The tuning grid scored on held-out training time, then checked once on test.
+
+    The training set is split again by time: the oldest share fits every grid
+    point and the newest ``validation_share`` scores it.  The trial with the
+    lowest validation RMSE (earliest on ties) is chosen; every trial's model
+    is also scored on the test set, so the chosen model's test RMSE is an
+    honest estimate.  One row per trial: ``trial, reg_param, max_iter,
+    val_rmse, test_rmse, chosen``.
+    """
+    ratings = load(spark, tables_dir, "ratings")
+    plan = split.plan_split(ratings)
+    timed_train = split.set_rows(ratings, plan, "train").select("user_id", "movie_id", "rating", "ts")
+    test = split.set_rows(ratings, plan, "test").select("user_id", "movie_id", "rating")
+    fit_rows, val_rows = split.train_test(timed_train, 1.0 - validation_share)
+    # Store the three slices once, so every fit and score reads plain files.
+    out = scratch_path(spark, "validate-grid")
+    for name, df in (("fit", fit_rows), ("val", val_rows), ("test", test)):
+        write_parquet(df, f"{out}/{name}")
+    fit_rows, val_rows, test = (spark.read.parquet(f"{out}/{n}").persist() for n in ("fit", "val", "test"))
+    try:
+        est = fz.als(rank=1, num_blocks=max(2, spark.sparkContext.defaultParallelism))
+        grid = [{est.regParam: r, est.maxIter: m} for r in fz.REG_PARAMS for m in fz.MAX_ITERS]
+        trials = []
+        for i, model in est.fitMultiple(fit_rows, grid):
+            val = fz.prediction_error(fz.score_pairs(model, val_rows)).first()["rmse"]
+            tst = fz.prediction_error(fz.score_pairs(model, test)).first()["rmse"]
+            trials.append((i + 1, float(grid[i][est.regParam]), int(grid[i][est.maxIter]), val, tst))
+    finally:
+        for df in (fit_rows, val_rows, test):
+            df.unpersist()
+    trials.sort()
+    ok = [t for t in trials if t[3] is not None and t[3] == t[3]]
+    best = min(ok, key=lambda t: (t[3], t[0]))[0] if ok else None
+    rows = [(*t, t[0] == best) for t in trials]
+    return spark.createDataFrame(
+        rows, "trial int, reg_param double, max_iter int, val_rmse double, test_rmse double, chosen boolean")
