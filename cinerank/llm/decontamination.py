@@ -12,13 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.llm.joins import small
 from cinerank.llm.words import count_words, let, words
 
 WINDOW = 10
 # Words handled at once, which bounds the arrays built for very long texts.
 BLOCK = 1000
-# Fingerprints of the benchmark are broadcast up to this many (16 bytes each) and joined by shuffle beyond.
-BROADCAST_ROWS = 1_000_000
 # A selected hash and its place share one long: the upper bits hold the hash.
 PLACE_BITS = 12
 
@@ -61,15 +60,10 @@ def _blocks(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("doc_id", F.explode(blocks).alias("block"))
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for broadcast when they are few enough."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def _hits(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
     """``doc_id, place, size, item_ids``: every place where a document holds a benchmark window of ``size`` words."""
     windows = _windows(items, size).checkpoint()
-    prints = _small(windows.select(F.explode(_winnow(F.split("window", " "), size, 1)).alias("packed"))
+    prints = small(windows.select(F.explode(_winnow(F.split("window", " "), size, 1)).alias("packed"))
                     .select(F.shiftright("packed", PLACE_BITS).alias("print")).distinct().checkpoint())
     # The widest step with which every window of ``size`` words still holds a whole winnowing window.
     gram, grams = _shape(size)
@@ -80,7 +74,7 @@ def _hits(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
         .select("doc_id", F.explode(_winnow(F.col("block.words"), size, step)).alias("packed")) \
         .select("doc_id", F.shiftright("packed", PLACE_BITS).alias("print")) \
         .join(prints, "print", "left_semi").select(F.col("doc_id").alias("_id")).distinct().checkpoint()
-    suspects = _tokens(docs.join(_small(touched), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"))
+    suspects = _tokens(docs.join(small(touched), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"))
 
     def around(packed: Column) -> Column:
         place = packed.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import bpe, decontamination, exact_dedup, jaccard_join, language, licenses
+from cinerank.llm import bpe, decontamination, exact_dedup, jaccard_join, language, licenses, line_dedup, warc, wrappers
+from cinerank.session import scratch_path
 
 
 def _joined(values: Column) -> Column:
@@ -62,3 +63,22 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the smallest id among the documents that are similar to it, directly or through others."""
     return jaccard_join.near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per page, the text of its article."""
+    found = wrappers.extract_main_text(spark.read.parquet(f"{tables}/pages.parquet"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per page, its record after all pages were written to WARC archives and read back."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{tables}/pages.parquet"), path)
+    return warc.read_archives(spark, path, payloads=False).where("record_type <> 'gap'") \
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def distinct_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, its text without lines that nearly repeat an earlier line of any document."""
+    return line_dedup.dedup_lines(spark.read.parquet(f"{tables}/documents.parquet"))
