@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
+from cinerank.llm.joins import small
 
 CHARS = 5
 SIMILARITY = 0.75
@@ -54,7 +55,7 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             lowest = [np.minimum.reduceat((hashes * f) ^ (hashes >> np.uint64(31)), starts) for f in _FACTORS]
             keys = [(lowest[BAND_ROWS * b] * _WEIGHTS[0] + lowest[BAND_ROWS * b + 1] + np.uint64(b)).view(np.int64)
                     for b in range(BANDS)]
-            yield pd.DataFrame({"band": np.concatenate(keys), "node": np.tile(part["node"].to_numpy(), BANDS)})
+            yield pd.DataFrame({"node": part["node"].array, "bands": list(np.stack(keys, 1))})
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,13 +81,14 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")) \
         .where(F.trim("line") != "").withColumn("node", F.xxhash64("line"))
-    bands = lines.select("node", "line").mapInPandas(_bands, "band long, node long").checkpoint()
+    bands = lines.select("node", "line").mapInPandas(_bands, "node long, bands array<long>").checkpoint() \
+        .select("node", F.explode("bands").alias("band"))
     # Every line of a band is compared with the band's smallest and largest name.
     hubs = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     pairs = bands.join(hubs, "band").select("node", F.explode(F.array("low", "high")).alias("hub")).where("node <> hub") \
         .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct().checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    named = lines.join(ends, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line")).checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+    named = lines.join(small(ends), "node", "left_semi").groupBy("node").agg(F.min("line").alias("line")).checkpoint()
     links = pairs.join(named.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a") \
         .join(named.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b") \
         .mapInPandas(_similar, "a long, b long")
@@ -98,9 +100,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     first = placed.groupBy("group").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n")) \
         .where("n > 1")
     dropped = placed.join(first, "group").where(~F.struct("doc_id", "place").eqNullSafe(F.col("first"))) \
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("place").alias("dropped"))
+        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("place").alias("dropped")).checkpoint()
     rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.coalesce(F.array_contains("dropped", i), F.lit(False)))
-    return texts.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+    return texts.join(small(dropped), F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
         "doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"),
         F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).alias("n_dropped"),
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")).alias("text"))
