@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     sv = sub.add_parser("serve", help="answer rating messages until stopped")
     sv.add_argument("--topic", required=True)
     sv.add_argument("--bootstrap", required=True)
-    for name in ("model", "users", "popular", "movies", "answers", "dead-letter", "checkpoint"):
+    for name in ("model", "popular", "movies", "answers", "dead-letter", "checkpoint"):
         sv.add_argument(f"--{name}", required=True)
     return p
 
@@ -106,7 +106,7 @@ def main(argv: list[str] | None = None) -> None:
         from cinerank.streaming import jobs
         from cinerank.streaming.source import read_rating_stream
         stream = read_rating_stream(spark, "kafka", args.topic, {"kafka.bootstrap.servers": args.bootstrap})
-        query = jobs.start_serving(stream, args.model, args.users, args.popular, args.movies, args.answers,
+        query = jobs.start_serving(stream, args.model, args.popular, args.movies, args.answers,
                                    args.dead_letter, args.checkpoint)
         query.awaitTermination()
 

@@ -54,10 +54,11 @@ def is_header(value: Column, names: list[str]) -> Column:
 
 # One RFC-4180 field: a quoted field (inner quotes doubled) with optional
 # padding outside the quotes, or an unquoted field without quotes or commas.
-_QUOTED = r'[\x00-\x20]*"(?:[^"]|"")*"[\x00-\x20]*'
-_PLAIN = r'[^,"]*'
+# Possessive quantifiers never backtrack, so very long fields need no deep stack.
+_QUOTED = r'[\x00-\x20]*+"[^"]*+(?:""[^"]*+)*+"[\x00-\x20]*+'
+_PLAIN = r'[^,"]*+'
 _CSV_FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-_CSV_LINE = f"^{_CSV_FIELD}(?:,{_CSV_FIELD})*$"
+_CSV_LINE = f"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+$"
 
 
 def is_well_quoted(value: Column) -> Column:
@@ -67,7 +68,7 @@ def is_well_quoted(value: Column) -> Column:
 
 def csv_fields(value: Column) -> Column:
     """RFC-4180 fields of a well-quoted line, unquoted and edge-trimmed."""
-    tokens = F.regexp_extract_all(value, F.lit(f"(?:^|,)({_QUOTED}|{_PLAIN})"), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(f",({_QUOTED}|{_PLAIN})"), 1)
 
     def unquote(tok: Column) -> Column:
         t = trim_controls(tok)

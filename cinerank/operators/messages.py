@@ -53,8 +53,9 @@ def delivery_report(messages: DataFrame) -> DataFrame:
 
 
 def encode_ratings(rows: DataFrame) -> DataFrame:
-    """``key, value`` messages for rating rows; rows with a null field are refused."""
+    """``key, value`` messages for rating rows; a null field is an error, as skipping it would lose a rating."""
     complete = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
-    return rows.where(complete).select(
-        F.col("user_id").cast("string").alias("key"),
-        encode_value(F.col("user_id"), F.col("movie_id"), F.col("rating")).alias("value"))
+    value = encode_value(F.col("user_id"), F.col("movie_id"), F.col("rating"))
+    return rows.select(F.col("user_id").cast("string").alias("key"),
+                       F.when(complete, value).otherwise(F.raise_error(F.lit("a rating to publish has a null field")))
+                       .alias("value"))

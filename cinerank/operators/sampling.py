@@ -19,6 +19,9 @@ def sample_ratings_by_year(ratings: DataFrame, per_year: int = 1000, seed: int =
     """
     cols = ["user_id", "movie_id", "rating", "ts"]
     rows = ratings.where(usable()).select(utc_year(F.col("ts")).alias("year"), *cols)
-    keyed = rows.withColumn("_p", F.xxhash64(F.lit(seed), *cols))
+    # Equal rows are numbered, so each copy has a priority of its own.
+    copies = rows.groupBy("year", *cols).count() \
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("count"))))
+    keyed = copies.withColumn("_p", F.xxhash64(F.lit(seed), "copy", *cols))
     return top_k_per_group(keyed, ["year"], [F.col("_p"), *[F.col(c) for c in cols]], per_year, "_rank") \
         .select("year", *cols)

@@ -110,15 +110,9 @@ def nth_user(spark: SparkSession, tables_dir: str, n: int = 139) -> DataFrame:
     return popularity.nth_user(train_and_test(spark, tables_dir)[0], n)
 
 
-def lookup_title(spark: SparkSession, tables_dir: str, movie_id: int | None = None) -> DataFrame:
-    """Title of one movie; by default the most-rated movie of the ratings table."""
-    movies = load(spark, tables_dir, "movies")
-    if movie_id is None:
-        usable = split.usable_ratings(load(spark, tables_dir, "ratings"))
-        top = popularity.top_movies(popularity.rating_counts(usable), 1)
-        first = top.select("movie_id").first()
-        movie_id = first[0] if first else -1
-    return popularity.lookup_title(movies, movie_id)
+def lookup_title(spark: SparkSession, tables_dir: str, movie_id: int = 1) -> DataFrame:
+    """Title of one movie."""
+    return popularity.lookup_title(load(spark, tables_dir, "movies"), movie_id)
 
 
 # Reference SQL (DuckDB) over the stored tables, stating the same results. ----------
@@ -167,7 +161,4 @@ NTH_USER_SQL = f"""WITH {SPLIT_CTE}
 SELECT max(user_id) AS user_id FROM (SELECT DISTINCT user_id FROM train ORDER BY user_id LIMIT 139)
 HAVING count(*) > 0"""
 
-LOOKUP_TITLE_SQL = """WITH top AS (
-  SELECT movie_id FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL
-  GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 1)
-SELECT movie_id, title FROM movies WHERE movie_id = (SELECT movie_id FROM top)"""
+LOOKUP_TITLE_SQL = """SELECT movie_id, title FROM movies WHERE movie_id = 1"""

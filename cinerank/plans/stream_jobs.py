@@ -97,7 +97,7 @@ def stream_route_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _serve(spark: SparkSession, tables_dir: str) -> str:
     out = _prepared(spark, tables_dir, with_model=True)
-    q = jobs.start_serving(message_stream(spark, tables_dir), f"{out}/model", f"{out}/users", f"{out}/popular",
+    q = jobs.start_serving(message_stream(spark, tables_dir), f"{out}/model", f"{out}/popular",
                            f"{tables_dir}/movies.parquet", f"{out}/answers", f"{out}/dead_letter",
                            f"{out}/ckpt", ONCE, split_root=f"{out}/parts")
     jobs.run_to_end(q)

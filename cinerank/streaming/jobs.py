@@ -1,12 +1,9 @@
 """Structured Streaming jobs over the rating topic.
 
 Every job reads the topic as a stream and answers each message identified
-by ``(topic, partition, offset)`` once.  Jobs that write per micro-batch
-(routing, ingestion, serving) keep a ledger of handled keys and skip
-redelivered copies however late they come; the running aggregates remove
-copies with ``dropDuplicatesWithinWatermark`` (state bounded by the
-watermark delay, set well above the producers' clock skew).  Every
-micro-batch is written idempotently by batch id.  Progress and operator state live in
+by ``(topic, partition, offset)`` once.  A ledger of handled keys skips
+redelivered copies however late they come, and no message is too late to
+count.  Every micro-batch is written idempotently by batch id.  Progress and operator state live in
 the caller's checkpoint folder, so a stopped job resumes where it stopped
 and a replayed batch rewrites the same output.
 
@@ -18,49 +15,24 @@ there and stops.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinerank.operators import recommend
-from cinerank.operators.messages import MESSAGE_KEY, decode_messages
-from cinerank.streaming.sinks import KeyLedger, batch_writer, write_batch
+from cinerank.operators.messages import decode_messages
+from cinerank.streaming.sinks import KeyLedger, write_batch
 
-# Redelivered copies and late producer clocks (up to an hour) fall well within this.
-# The delay must exceed the producers' clock skew plus how far one topic partition
-# may lag behind another; messages older than the watermark would be dropped.
-WATERMARK_DELAY = "2 hours"
 SERVING_TRIGGER = {"processingTime": "5 seconds"}
 
 
-def distinct_decoded(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Each message once, decoded, with ``status`` and ``reason``."""
-    once = stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    return decode_messages(once)
-
-
-def valid_distinct(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    return distinct_decoded(stream, delay).where(F.col("status") == "ok")
-
-
-def route_users(valid: DataFrame, known_users: DataFrame) -> DataFrame:
-    """Add ``is_known``: the user has training rows (a stream-static left join).
-
-    ``known_users`` must hold each user once (see ``store_known_users``), so
-    no micro-batch re-aggregates the training table.
-    """
-    known = known_users.select("user_id").withColumn("_known", F.lit(True))
-    return (valid.join(known, "user_id", "left")
-            .withColumn("is_known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known"))
-
-
 def store_known_users(train: DataFrame, path: str) -> None:
     """Write the distinct training users once, for the routing joins of every batch."""
     train.select("user_id").distinct().write.mode("overwrite").parquet(path)
 
 
 def route_batch(valid: DataFrame, known_users: DataFrame) -> DataFrame:
-    """``route_users`` for one micro-batch, driven by the batch's own users.
+    """Add ``is_known`` (the user has training rows) to the messages of one micro-batch.
 
     The user table is first reduced to the batch's distinct users with a
     semi-join whose small side (the batch) adaptive execution broadcasts
@@ -83,12 +55,6 @@ def new_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     return requests.join(users.select("user_id"), "user_id", "left_anti")
 
 
-def run_micro_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict = SERVING_TRIGGER,
-                      mode: str = "append") -> StreamingQuery:
-    """Apply ``handler(batch_df, batch_id)`` to every micro-batch until stopped."""
-    return _start(stream, handler, checkpoint, trigger, mode)
-
-
 def _start(df: DataFrame, handler, checkpoint: str, trigger: dict, mode: str = "append",
            name: str | None = None) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -161,34 +127,78 @@ def start_ingest(stream: DataFrame, table_root: str, dead_letter_root: str, chec
 
 # running aggregates -------------------------------------------------------------------
 
+def _start_totals(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict, partial, total,
+                  keys: list[str]) -> StreamingQuery:
+    """Keep totals per key that are exact however late and in whatever batches messages come.
+
+    Each batch stores the partial sums of its new messages (``partial``).  The keys it
+    touches are then summed over all stored batches (``total``) and written as updated rows.
+    """
+    ledger = KeyLedger(f"{out_root}_keys")
+    parts = f"{out_root}_parts"
+
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        raw = raw.persist()
+        fresh = None
+        try:
+            if raw.isEmpty():
+                return
+            fresh = ledger.fresh(raw, batch_id).persist()
+            write_batch(partial(fresh.where(F.col("status") == "ok")), parts, batch_id)
+            stored = raw.sparkSession.read.parquet(parts).where(F.col("batch_id") <= batch_id)
+            touched = stored.where(F.col("batch_id") == batch_id).select(*keys).distinct()
+            write_batch(total(stored.join(touched, keys, "left_semi").groupBy(*keys)), out_root, batch_id)
+            ledger.record(fresh, batch_id)
+        finally:
+            for df in (fresh, raw):
+                if df is not None:
+                    df.unpersist()
+
+    return _start(decode_messages(stream), handle, checkpoint, trigger)
+
+
+_COUNT = "sum(n) AS n_ratings"
+_MEAN = "sum(total) / sum(n) AS mean_rating"
+_SUMS = ["count(*) AS n", "sum(rating) AS total"]
+
+
+def _sums(*expressions: str) -> list[Column]:
+    return [F.expr(e) for e in expressions]
+
+
 def start_movie_stats(stream: DataFrame, out_root: str, checkpoint: str,
                       trigger: dict = SERVING_TRIGGER) -> StreamingQuery:
     """Running count, mean, min and max rating per movie; updated rows each batch."""
-    stats = valid_distinct(stream).groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"),
-        F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
-    return _start(stats, batch_writer(out_root), checkpoint, trigger, mode="update")
+    return _start_totals(
+        stream, out_root, checkpoint, trigger,
+        lambda valid: valid.groupBy("movie_id").agg(*_sums(*_SUMS, "min(rating) AS low", "max(rating) AS high")),
+        lambda movies: movies.agg(*_sums(_COUNT, _MEAN, "min(low) AS min_rating", "max(high) AS max_rating")),
+        ["movie_id"])
 
 
 def start_windowed_movie_counts(stream: DataFrame, out_root: str, checkpoint: str, length: str = "1 hour",
                                 slide: str | None = None, trigger: dict = SERVING_TRIGGER) -> StreamingQuery:
     """Per event-time window and movie: messages, distinct users and mean rating."""
     window = F.window("timestamp", length, slide) if slide else F.window("timestamp", length)
-    counts = (valid_distinct(stream).groupBy(window.alias("w"), "movie_id")
-              .agg(F.count("*").alias("n_ratings"), F.size(F.collect_set("user_id")).cast("bigint").alias("n_users"),
-                   F.avg("rating").alias("mean_rating"))
-              .select(F.col("w.start").alias("window_start"), "movie_id", "n_ratings", "n_users", "mean_rating"))
-    return _start(counts, batch_writer(out_root), checkpoint, trigger, mode="update")
+    return _start_totals(
+        stream, out_root, checkpoint, trigger,
+        lambda valid: valid.groupBy(window.alias("w"), "movie_id", "user_id").agg(*_sums(*_SUMS))
+        .select(F.col("w.start").alias("window_start"), "movie_id", "user_id", "n", "total"),
+        lambda windows: windows.agg(*_sums(_COUNT, "count(DISTINCT user_id) AS n_users", _MEAN)),
+        ["window_start", "movie_id"])
 
 
 def start_new_user_rate(stream: DataFrame, known_users: DataFrame, out_root: str, checkpoint: str,
                         length: str = "10 minutes", trigger: dict = SERVING_TRIGGER) -> StreamingQuery:
-    routed = route_users(valid_distinct(stream), known_users)
-    rate = (routed.groupBy(F.window("timestamp", length).alias("w"))
-            .agg(F.count("*").alias("n_messages"), F.count_if(~F.col("is_known")).alias("n_new"))
-            .select(F.col("w.start").alias("window_start"), "n_messages", "n_new",
-                    (F.col("n_new") / F.col("n_messages")).alias("new_share")))
-    return _start(rate, batch_writer(out_root), checkpoint, trigger, mode="update")
+    """Per event-time window: messages, and the share of them from users without training rows."""
+    return _start_totals(
+        stream, out_root, checkpoint, trigger,
+        lambda valid: route_batch(valid, known_users).groupBy(F.window("timestamp", length).alias("w"))
+        .agg(F.count("*").alias("n"), F.count_if(~F.col("is_known")).alias("new"))
+        .select(F.col("w.start").alias("window_start"), "n", "new"),
+        lambda windows: windows.agg(F.sum("n").alias("n_messages"), F.sum("new").alias("n_new"),
+                                    (F.sum("new") / F.sum("n")).alias("new_share")),
+        ["window_start"])
 
 
 # serving ----------------------------------------------------------------------------------
@@ -212,15 +222,14 @@ def popular_answers(requests: DataFrame, popular: DataFrame, k: int = 5) -> Data
 ANSWER_COLUMNS = ["partition", "offset", "user_id", "rank", "movie_id", "title", "score", "source"]
 
 
-def start_serving(stream: DataFrame, model_path: str, known_users_path: str, popular_path: str,
+def start_serving(stream: DataFrame, model_path: str, popular_path: str,
                   movies_path: str, answers_root: str, dead_letter_root: str, checkpoint: str,
                   trigger: dict = SERVING_TRIGGER, k: int = 5, split_root: str | None = None) -> StreamingQuery:
     """Answer every message: the model's list for known users, the popular list for new ones.
 
     The model is loaded from ``model_path`` in every micro-batch, so a model
-    saved over that path takes effect at the next batch.  Known users are
-    the stored distinct training users at ``known_users_path``
-    (``store_known_users``).
+    saved over that path takes effect at the next batch.  Known users are those
+    of the loaded model, so every message gets one of the two lists.
     ``split_root`` optionally also stores the personalised and popular parts.
     """
     decoded = decode_messages(stream)
@@ -240,7 +249,7 @@ def start_serving(stream: DataFrame, model_path: str, known_users_path: str, pop
                         .select("topic", "partition", "offset", "key", "value", "reason"), dead_letter_root, batch_id)
             model = ALSModel.load(model_path)
             requests = route_batch(batch.where(F.col("status") == "ok"),
-                                   spark.read.parquet(known_users_path)).persist()
+                                   model.userFactors.select(F.col("id").cast("long").alias("user_id"))).persist()
             movies = spark.read.parquet(movies_path).select("movie_id", "title")
             known = personalised_answers(requests.where(F.col("is_known")), model, k)
             new = popular_answers(requests.where(~F.col("is_known")), spark.read.parquet(popular_path), k)

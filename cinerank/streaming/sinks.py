@@ -16,14 +16,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
-def batch_writer(root: str):
-    """A ``foreachBatch`` function writing each batch under ``root``."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        if not df.isEmpty():
-            write_batch(df, root, batch_id)
-    return write
-
-
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batch outputs under ``root`` (empty with ``schema`` when none were written)."""
     try:
@@ -41,52 +33,33 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 class KeyLedger:
-    """Message keys already handled, one ``batch_id=N`` folder per micro-batch.
-
-    ``fresh`` keeps the rows of a batch whose ``(topic, partition, offset)``
-    no earlier batch handled, each key once, whatever the event time of the
-    message.  Earlier keys are read only from offsets at or above the batch's
-    lowest offset in each topic partition (a pushed-down range per partition),
-    and only from earlier batch ids, so a replayed batch is judged exactly as
-    the first time and rewrites the same output.
-
-    Copies arrive close to their original, so only the last
-    ``retention_batches`` batches are consulted (default: an hour of
-    five-second batches); older ledger folders are never read again and can
-    be compacted or expired by the operator.
+    """Message keys already handled, stored by range of offsets and micro-batch.
+
+    ``fresh`` keeps the rows of a batch whose ``(topic, partition, offset)`` no
+    earlier batch handled, each key once, however late a copy arrives.  Only the
+    offset ranges that the batch touches are read, by their own folders, and only
+    from earlier batch ids, so a replayed batch is judged exactly as the first time
+    and rewrites the same output.
     """
 
-    def __init__(self, root: str, keys: tuple[str, ...] = ("topic", "partition", "offset"),
-                 retention_batches: int = 720):
+    KEYS = ["topic", "partition", "offset"]
+
+    def __init__(self, root: str, range_size: int = 1_000_000):
         self.root = root
-        self.keys = list(keys)
-        self.retention = retention_batches
-
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.root)
-        except Exception as err:  # nothing recorded yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-
-    def _earlier(self, stored: DataFrame, batch_id: int, lows: list) -> DataFrame:
-        near = F.lit(False)
-        for r in lows:
-            near = near | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                           & (F.col("offset") >= r["low"]))
-        recent = (F.col("batch_id") < batch_id) & (F.col("batch_id") >= batch_id - self.retention)
-        return stored.where(recent).where(near).select(*self.keys)
+        self.range = F.floor(F.col("offset") / range_size)
+
+    def _ranges(self, batch: DataFrame) -> list[int]:
+        """The offset ranges of a batch: a few for each topic partition at most."""
+        return sorted(r[0] for r in batch.select(self.range).distinct().collect())
 
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Rows of ``batch`` (persist it first: it is read twice) not handled before."""
-        once = batch.dropDuplicates(self.keys)
-        stored = self._stored(batch.sparkSession)
-        if stored is None:
-            return once
-        # One row per topic partition in the batch: bounded by the partition count.
-        lows = batch.groupBy("topic", "partition").agg(F.min("offset").alias("low")).collect()
-        return once.join(self._earlier(stored, batch_id, lows), self.keys, "left_anti")
+        once = batch.dropDuplicates(self.KEYS)
+        for r in self._ranges(batch):
+            stored = read_batches(batch.sparkSession, f"{self.root}/range={r}", "topic string, partition int, offset bigint")
+            once = once.join(stored.where(F.col("batch_id") < batch_id).select(*self.KEYS), self.KEYS, "left_anti")
+        return once
 
     def record(self, handled: DataFrame, batch_id: int) -> None:
-        write_batch(handled.select(*self.keys), self.root, batch_id)
+        for r in self._ranges(handled):
+            write_batch(handled.where(self.range == r).select(*self.KEYS), f"{self.root}/range={r}", batch_id)

@@ -110,3 +110,15 @@ def test_every_line_has_one_status(spark, small_tables):
     assert set(report) == {"links", "movies", "ratings", "tags"}
     for r in report.values():
         assert r["n_lines"] == r["n_header"] + r["n_dropped"] + r["n_rejected"] + r["n_loaded"]
+
+
+def test_very_long_fields_are_parsed(spark):
+    from pyspark.sql import functions as F
+
+    from cinerank.functions.lines import csv_fields, is_well_quoted
+    long = "x" * 100_000
+    lines = [f'1,"{long}, ""a""",Drama', f'2,"{long},Drama', "," * 50_000]
+    rows = spark.createDataFrame([(x,) for x in lines], "value string") \
+        .select(is_well_quoted(F.col("value")).alias("ok"), csv_fields(F.col("value")).alias("fields")).collect()
+    assert [r["ok"] for r in rows] == [True, False, True]
+    assert rows[0]["fields"] == ["1", f'{long}, "a"', "Drama"] and len(rows[2]["fields"]) == 50_001

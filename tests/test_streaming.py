@@ -33,7 +33,6 @@ def setup_serving(spark, root, reg=1.0):
     rows += [(4, m, 4.0) for m in range(1, 4)]
     train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
     train.write.mode("overwrite").parquet(f"{root}/train")
-    jobs.store_known_users(train, f"{root}/users")
     movies = spark.createDataFrame([(m, f"Movie {m}") for m in range(1, 11)], "movie_id long, title string")
     movies.write.mode("overwrite").parquet(f"{root}/movies")
     popularity.popular_titles(train, movies, 5).write.mode("overwrite").parquet(f"{root}/popular")
@@ -44,7 +43,7 @@ def setup_serving(spark, root, reg=1.0):
 def start(spark, root):
     stream = read_rating_stream(spark, fmt="parquet", options={"maxFilesPerTrigger": "1"},
                                 path=f"{root}/topic/*")
-    q = jobs.start_serving(stream, f"{root}/model", f"{root}/users", f"{root}/popular", f"{root}/movies",
+    q = jobs.start_serving(stream, f"{root}/model", f"{root}/popular", f"{root}/movies",
                            f"{root}/answers", f"{root}/dead", f"{root}/ckpt", {"availableNow": True})
     jobs.run_to_end(q)
 
@@ -127,3 +126,29 @@ def test_ingest_keeps_late_originals_and_skips_late_copies(spark, scratch):
     stored = sorted(r["offset"] for r in read_batches(spark, f"{scratch}/table", "offset long").collect())
     assert stored == [0, 1, 2]
     assert [r["offset"] for r in read_batches(spark, f"{scratch}/dead", "offset long").collect()] == [3]
+
+
+def test_totals_count_topic_partitions_that_lag_behind(spark, scratch, small_tables):
+    from cinerank.operators.messages import valid_messages
+    from cinerank.streaming.sinks import latest_per_key
+    msgs = spark.read.parquet(f"{small_tables}/rating_messages.parquet")
+    for r in msgs.select("partition").distinct().collect():
+        msgs.where(F.col("partition") == r[0]).coalesce(1).write.parquet(f"{scratch}/topic/p{r[0]}")
+    stream = read_rating_stream(spark, fmt="parquet", options={"maxFilesPerTrigger": "1"}, path=f"{scratch}/topic/*")
+    jobs.run_to_end(jobs.start_windowed_movie_counts(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger={"availableNow": True}))
+    got = latest_per_key(read_batches(spark, f"{scratch}/out", "movie_id long"), ["window_start", "movie_id"])
+    want = (valid_messages(msgs).dropDuplicates(["topic", "partition", "offset"])
+            .groupBy(F.date_trunc("hour", "timestamp").alias("w"), "movie_id")
+            .agg(F.count("*").alias("n"), F.countDistinct("user_id").alias("u")))
+    assert {(r["window_start"], r["movie_id"], r["n_ratings"], r["n_users"]) for r in got.collect()} \
+        == {tuple(r) for r in want.collect()}
+
+
+def test_a_copy_a_thousand_batches_later_is_skipped(spark, scratch):
+    from cinerank.streaming.sinks import KeyLedger
+    ledger = KeyLedger(f"{scratch}/keys", range_size=10)
+    batch = spark.createDataFrame([("t", 0, 5), ("t", 0, 5), ("t", 1, 25)], "topic string, partition int, offset long")
+    assert ledger.fresh(batch, 0).count() == 2
+    ledger.record(batch, 0)
+    assert ledger.fresh(batch.union(spark.createDataFrame([("t", 0, 6)], batch.schema)), 1000).collect() == [("t", 0, 6)]
+    assert ledger.fresh(batch, 0).count() == 2
