@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 # Labelled rows that a model is fitted on at most (expected number), chosen by a hash of their text.
 TRAINING_ROWS = 5_000
 # Most frequent words and n-grams that the model keeps for all languages together.
-MODEL_WORDS = 200_000
-MODEL_GRAMS = 100_000
+MODEL_WORDS = 50_000
+MODEL_GRAMS = 50_000
 LONGEST = 4
 UNKNOWN = "und"
 # Scored words that a worker remembers.
@@ -33,11 +33,13 @@ LETTERS = re.compile(r"[^\W\d_]+")
 
 @dataclass
 class LanguageModel:
-    """``words`` and ``grams`` map to one log probability for each of ``languages``."""
+    """``words`` and ``grams`` name rows of scores, with one log probability for each of ``languages``."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    word_scores: np.ndarray
+    grams: dict[str, int]
+    gram_scores: np.ndarray
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -76,23 +78,21 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     top = {kind: counted.where(F.col("gram") == kind).orderBy(F.desc("n"), "item").limit(most).collect()
            for kind, most in ((False, MODEL_WORDS), (True, MODEL_GRAMS))}
     languages = sorted({lang for r in top[True] for lang in r["by_lang"]})
-    return LanguageModel(languages, _log_shares(top[False], languages), _log_shares(top[True], languages))
+    return LanguageModel(languages, *_log_shares(top[False], languages), *_log_shares(top[True], languages))
 
 
-def _log_shares(rows: list, languages: list[str]) -> dict[str, np.ndarray]:
-    if not rows:
-        return {}
-    counts = np.array([[r["by_lang"].get(lang, 0) for lang in languages] for r in rows], float) + 0.1
-    return dict(zip((r["item"] for r in rows), np.log(counts / counts.sum(0)).astype(np.float32)))
+def _log_shares(rows: list, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
+    counts = np.array([[r["by_lang"].get(lang, 0) for lang in languages] for r in rows], float)
+    counts = counts.reshape(len(rows), len(languages)) + 0.1
+    return {r["item"]: i for i, r in enumerate(rows)}, np.log(counts / counts.sum(0)).astype(np.float32)
 
 
 class WordScores:
     """Scores words once and remembers them as rows of one matrix."""
 
     def __init__(self, model: LanguageModel):
-        self.words = model.words
-        self.grams = {gram: i for i, gram in enumerate(model.grams)}
-        self.by_gram = np.array([*model.grams.values(), np.zeros(len(model.languages))], np.float32)
+        self.words, self.by_word, self.grams = model.words, model.word_scores, model.grams
+        self.by_gram = np.concatenate([model.gram_scores, np.zeros((1, len(model.languages)), np.float32)])
         self.known: dict[str, int] = {}
         self.scores = np.zeros((0, len(model.languages)), np.float32)
 
@@ -112,7 +112,7 @@ class WordScores:
             seen = [w for w in new if w in self.words]
             unseen = [w for w in new if w not in self.words]
             backed = [self._longest_grams(w) for w in unseen]
-            added = [self.scores, *([np.array([self.words[w] for w in seen])] if seen else [])]
+            added = [self.scores, self.by_word[np.array([self.words[w] for w in seen], int)]]
             if unseen:
                 sizes = np.array([len(x) for x in backed])
                 flat = self.by_gram[np.fromiter(chain.from_iterable(backed), np.int64, sizes.sum())]
