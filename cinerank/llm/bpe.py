@@ -24,7 +24,7 @@ LEAF = 4096
 # Consecutive equal tokens that show that two encodings have met.
 AGREE = 4
 # Distinct pieces whose tokens a worker remembers.
-MEMORY = 800_000
+MEMORY = 300_000
 # New pieces encoded as one line.
 JOINED = 500
 # Texts handled at once.
