@@ -19,56 +19,142 @@ from cinerank.llm.joins import small
 
 CHARS = 5
 SIMILARITY = 0.75
-# Six bands of two values: a pair at the threshold is a candidate with probability 0.99.
-BANDS, BAND_ROWS = 6, 2
-# Characters hashed at once.
-BLOCK = 1 << 20
+# A pair at the threshold shares a band with probability 0.992, one at 0.1 with 0.0002.
+BANDS, BAND_ROWS = 18, 5
+# Bytes of the sketch that is compared before the lines are, and the share of them that must be equal.
+SKETCH, LIKELY = 32, 0.5
+# Characters hashed at once, few enough for a processor's cache.
+BLOCK = 1 << 15
 
 _rng = np.random.default_rng(11)
-_WEIGHTS = _rng.integers(1, 2**63, CHARS, dtype=np.uint64) | np.uint64(1)
-_FACTORS = _rng.integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
+_WEIGHTS = _rng.integers(1, 2**32, CHARS, dtype=np.uint32) | np.uint32(1)
+_FACTORS = _rng.integers(1, 2**32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
 _PADDING = "\n" * (CHARS - 1)
 
 
 def char_grams(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the 5-grams that start at each character of each line, and where each line starts."""
-    chars = np.frombuffer((_PADDING.join(lines) + _PADDING).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    hashes = np.zeros(len(chars) - CHARS + 1, np.uint64)
+    chars = np.frombuffer((_PADDING.join(lines) + _PADDING).encode("utf-32-le", "surrogatepass"), np.uint32)
+    hashes = np.zeros(len(chars) - CHARS + 1, np.uint32)
     for i in range(CHARS):
         hashes += chars[i:len(hashes) + i] * _WEIGHTS[i]
-    hashes ^= hashes >> np.uint64(29)
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint32(15)
+    hashes *= np.uint32(0x85EBCA6B)
+    hashes ^= hashes >> np.uint32(13)
     sizes = np.array([len(x) for x in lines])
     starts = np.cumsum(sizes + CHARS - 1) - sizes - CHARS + 1
-    # What starts in the padding repeats the line's last 5-gram, which changes no minimum.
+    # What starts in the padding repeats the line's last 5-gram, which changes no set.
     for i in range(CHARS - 1):
         padded = starts + sizes + i
         hashes[padded[padded < len(hashes)]] = hashes[(starts + sizes - 1)[padded < len(hashes)]]
     return hashes, starts
 
 
-def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _blocks(lines: pd.Series) -> Iterator[slice]:
+    """Runs of lines with about ``BLOCK`` characters."""
+    ends = np.cumsum(lines.str.len().to_numpy()) // BLOCK
+    cuts = [0, *(1 + np.flatnonzero(np.diff(ends))).tolist(), len(lines)]
+    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
+def signatures(lines: pd.Series, size: int) -> np.ndarray:
+    """The first ``size`` MinHash values of each line."""
+    found = np.zeros((size, len(lines)), np.uint32)
+    for block in _blocks(lines):
+        hashes, starts = char_grams(lines.iloc[block].tolist())
+        for i in range(size):
+            found[i, block] = np.minimum.reduceat(hashes * _FACTORS[i], starts)
+    return found
+
+
+def _band_names(lines: pd.Series) -> np.ndarray:
+    """A 64-bit name for each band of each line, line by line."""
+    values = signatures(lines, BANDS * BAND_ROWS).reshape(BANDS, BAND_ROWS, len(lines)).astype(np.uint64)
+    names = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines), 1)
+    for i in range(BAND_ROWS):
+        names = (names ^ (names >> np.uint64(29)) ^ values[:, i]) * np.uint64(0x9E3779B97F4A7C15)
+    return (names ^ (names >> np.uint64(32))).T.ravel()
+
+
+def _candidates(bands: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs ``a, b`` that connect the lines of each band, and the places of each band's smallest and largest line.
+
+    Every line of a band is paired with the smallest and with the one before it.
+    """
+    order = np.lexsort((nodes, bands))
+    bands, nodes = bands[order], nodes[order]
+    opens = np.concatenate([[True], bands[1:] != bands[:-1]])[:len(bands)]
+    closes = np.concatenate([opens[1:], [True]])[:len(bands)]
+    smallest = nodes[np.flatnonzero(opens)][np.cumsum(opens) - 1]
+    later = np.flatnonzero(~opens)
+    pairs = np.concatenate([np.stack([smallest[later], nodes[later]]), np.stack([nodes[later - 1], nodes[later]])], 1)
+    pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
+    return pairs[0], pairs[1], order[opens | closes]
+
+
+def _dealt(part: np.ndarray, parts: int, **columns: np.ndarray) -> pd.DataFrame:
+    """Packed values for each part that the upper bits of ``part`` choose."""
+    part = (part >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64))
+    return pd.DataFrame({"part": np.arange(parts, dtype=np.int32)} | {
+        name: [x.tobytes() for x in np.split(values[order], cuts)] for name, values in columns.items()})
+
+
+def _candidate_pairs(lines: DataFrame, parts: int) -> DataFrame:
+    """``a, b``: pairs of lines that share a band, enough to connect all lines of each band.
+
+    Each batch pairs its own lines first and passes on two lines of a band at most, so a
+    band that very many lines share stays small.
+    """
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch.drop_duplicates("node")
+            bands = _band_names(batch["line"])
+            nodes = np.repeat(batch["node"].to_numpy().astype(np.int64).view(np.uint64), BANDS)
+            a, b, ends = _candidates(bands, nodes)
+            yield _dealt(bands[ends], parts, band=bands[ends], node=nodes[ends]).merge(_dealt(b, parts, a=a, b=b), on="part")
+
+    def pair(group: pd.DataFrame) -> pd.DataFrame:
+        band, node, a, b = (np.frombuffer(b"".join(group[c]), np.uint64) for c in ("band", "node", "a", "b"))
+        more_a, more_b, _ = _candidates(band, node)
+        return pd.DataFrame({"a": np.concatenate([a, more_a]).view(np.int64), "b": np.concatenate([b, more_b]).view(np.int64)})
+
+    return lines.select("node", "line").mapInPandas(deal, "part int, band binary, node binary, a binary, b binary") \
+        .groupBy("part").applyInPandas(pair, "a long, b long").distinct()
+
+
+def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        batch = batch.drop_duplicates("node")
+        yield batch.assign(sketch=[x.tobytes() for x in signatures(batch["line"], SKETCH).T.astype(np.uint8)])
+
+
+def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs whose sketches do not rule out that they are similar."""
     for batch in batches:
-        ends = np.cumsum(batch["line"].str.len().to_numpy()) // BLOCK
-        for _, part in batch.groupby(ends):
-            hashes, starts = char_grams(part["line"].tolist())
-            lowest = [np.minimum.reduceat((hashes * f) ^ (hashes >> np.uint64(31)), starts) for f in _FACTORS]
-            keys = [(lowest[BAND_ROWS * b] * _WEIGHTS[0] + lowest[BAND_ROWS * b + 1] + np.uint64(b)).view(np.int64)
-                    for b in range(BANDS)]
-            yield pd.DataFrame({"node": part["node"].array, "bands": list(np.stack(keys, 1))})
+        one, other = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, SKETCH) for c in ("sketch_a", "sketch_b"))
+        yield batch.loc[(one == other).mean(1) >= LIKELY, ["a", "b"]]
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def grams(line: str) -> np.ndarray:
-        return np.unique(char_grams([line])[0])
+    """Pairs whose sets of 5-grams have the exact Jaccard similarity."""
+
+    def grams(lines: pd.Series) -> np.ndarray:
+        """Distinct 5-grams below the number of their line."""
+        hashes, starts = char_grams(lines.tolist())
+        line = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(starts, append=len(hashes)))
+        found = np.sort(line << np.uint64(32) | hashes)
+        return found[np.concatenate([[True], found[1:] != found[:-1]])]
 
     for batch in batches:
-        alike = []
-        for one, other in zip(batch["line_a"], batch["line_b"]):
-            x, y = grams(one), grams(other)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            alike.append(both >= SIMILARITY * (len(x) + len(y) - both))
-        yield batch.loc[alike, ["a", "b"]]
+        for block in _blocks(batch["line_a"] + batch["line_b"]):
+            part = batch.iloc[block]
+            both = np.sort(np.concatenate([grams(part["line_a"]), grams(part["line_b"])]))
+            shared = both[1:][both[1:] == both[:-1]]
+            total, common = (np.bincount((x >> np.uint64(32)).astype(np.int64), minlength=len(part)) for x in (both, shared))
+            yield part.loc[common >= SIMILARITY * (total - common), ["a", "b"]]
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -81,17 +167,18 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")) \
         .where(F.trim("line") != "").withColumn("node", F.xxhash64("line"))
-    bands = lines.select("node", "line").mapInPandas(_bands, "node long, bands array<long>").checkpoint() \
-        .select("node", F.explode("bands").alias("band"))
-    # Every line of a band is compared with the band's smallest and largest name.
-    hubs = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    pairs = bands.join(hubs, "band").select("node", F.explode(F.array("low", "high")).alias("hub")).where("node <> hub") \
-        .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct().checkpoint()
+    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pairs = _candidate_pairs(lines, parts).checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
-    named = lines.join(small(ends), "node", "left_semi").groupBy("node").agg(F.min("line").alias("line")).checkpoint()
-    links = pairs.join(named.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a") \
-        .join(named.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b") \
-        .mapInPandas(_similar, "a long, b long")
+    named = lines.join(small(ends), "node", "left_semi").select("node", "line") \
+        .mapInPandas(_sketch, "node long, line string, sketch binary").dropDuplicates(["node"]).checkpoint()
+
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        one, other = (named.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")) for end in "ab")
+        return pairs.join(one, "a").join(other, "b")
+
+    likely = with_both(pairs, "sketch").mapInPandas(_likely, "a long, b long")
+    links = with_both(likely, "line").mapInPandas(_similar, "a long, b long")
     groups = connected_components(links)
 
     # Only lines that occur again or have a similar one can be dropped.

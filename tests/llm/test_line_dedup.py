@@ -17,6 +17,31 @@ def test_near_equal_lines_keep_the_first(spark):
         assert row["n_lines"] == 4 and row["n_dropped"] == (1 if i == 0 else 2)
 
 
+def test_chains_of_edits_against_brute_force(spark):
+    """Lines made up by editing others again and again: no group is joined wrongly, and at least 99% of copies are found."""
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("abcdefghij ", k=120)).strip() for _ in range(60)]
+    for _ in range(340):
+        line = list(rng.choice(lines))
+        for _ in range(rng.randrange(1, 6)):
+            line[rng.randrange(len(line))] = rng.choice("klmnopqrst")
+        lines.append("".join(line))
+
+    sets = [{(x + "\n" * 4)[i:i + 5] for i in range(len(x))} for x in lines]
+    group = list(range(len(lines)))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            if group[i] != group[j] and len(one & other) >= 0.75 * len(one | other):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r["doc_id"] for r in dedup_lines(docs).where("n_dropped = 0").collect()}
+    assert 60 < len(set(group)) < 300
+    first = set(group)
+    assert first <= kept
+    assert len(kept - first) <= 0.01 * (len(lines) - len(first))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "a\na\n \n \nb", 1), (4, "x" * 60_000, 1), (5, "x" * 60_000, 1), (None, "b", 1)],
                                  "doc_id long, text string, place int")
