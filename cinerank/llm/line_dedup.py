@@ -128,7 +128,7 @@ def _candidate_pairs(lines: DataFrame, parts: int) -> DataFrame:
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         batch = batch.drop_duplicates("node")
-        yield batch.assign(sketch=[x.tobytes() for x in signatures(batch["line"], SKETCH).T.astype(np.uint8)])
+        yield batch[["node"]].assign(sketch=[x.tobytes() for x in signatures(batch["line"], SKETCH).T.astype(np.uint8)])
 
 
 def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,16 +169,20 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .where(F.trim("line") != "").withColumn("node", F.xxhash64("line"))
     parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     pairs = _candidate_pairs(lines, parts).checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
-    named = lines.join(small(ends), "node", "left_semi").select("node", "line") \
-        .mapInPandas(_sketch, "node long, line string, sketch binary").dropDuplicates(["node"]).checkpoint()
 
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+    def ends(pairs: DataFrame) -> DataFrame:
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+        return lines.join(small(nodes), "node", "left_semi").select("node", "line")
+
+    def with_both(pairs: DataFrame, named: DataFrame, column: str) -> DataFrame:
         one, other = (named.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")) for end in "ab")
         return pairs.join(one, "a").join(other, "b")
 
-    likely = with_both(pairs, "sketch").mapInPandas(_likely, "a long, b long")
-    links = with_both(likely, "line").mapInPandas(_similar, "a long, b long")
+    # Most candidates differ; their short sketches show it, so only few lines travel as text.
+    sketches = ends(pairs).mapInPandas(_sketch, "node long, sketch binary").dropDuplicates(["node"]).checkpoint()
+    likely = with_both(pairs, sketches, "sketch").mapInPandas(_likely, "a long, b long").checkpoint()
+    likely_lines = ends(likely).dropDuplicates(["node"]).checkpoint()
+    links = with_both(likely, likely_lines, "line").mapInPandas(_similar, "a long, b long")
     groups = connected_components(links)
 
     # Only lines that occur again or have a similar one can be dropped.
