@@ -46,12 +46,6 @@ def ends_with_comma(value: Column) -> Column:
     return value.endswith(",")
 
 
-def is_header(value: Column, names: list[str]) -> Column:
-    """True when the trimmed, comma-split fields equal ``names``, case ignored."""
-    fields = F.transform(split_fields(value), lambda f: F.lower(trim_controls(f)))
-    return fields == F.array(*[F.lit(n.lower()) for n in names])
-
-
 # One RFC-4180 field: a quoted field (inner quotes doubled) with optional
 # padding outside the quotes, or an unquoted field without quotes or commas.
 # Possessive quantifiers never backtrack, so very long fields need no deep stack.

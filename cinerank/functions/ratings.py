@@ -21,11 +21,6 @@ def on_scale(rating: Column) -> Column:
     return F.coalesce(rating.isin(*RATING_SCALE), F.lit(False))
 
 
-def epoch_to_timestamp(ts: Column) -> Column:
-    """Epoch seconds as a UTC timestamp (works beyond 32 bits)."""
-    return F.timestamp_seconds(ts)
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of epoch seconds, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(ts / F.lit(SECONDS_PER_DAY)).cast("int"))

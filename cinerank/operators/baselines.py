@@ -15,10 +15,6 @@ MOVIE_DAMPING = 10
 USER_DAMPING = 15
 
 
-def training_mean(train: DataFrame) -> DataFrame:
-    return train.agg(F.avg("rating").alias("mu"))
-
-
 def global_mean_error(train: DataFrame, test: DataFrame) -> DataFrame:
     """``n_test, mean_train, mse, rmse`` of predicting the training mean."""
     mu = train.agg(F.avg("rating")).first()[0]

@@ -142,20 +142,6 @@ def rename_for_model(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({"user_id": "user", "movie_id": "item"})
 
 
-def project_interactions(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Narrow rows to the rating triple (or the given columns)."""
-    return df.select(*(columns or ["user_id", "movie_id", "rating"]))
-
-
-def join_actuals(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Predicted pairs joined to actual ratings on user and movie.
-
-    An inner equi-join: a pair that occurs several times on both sides
-    multiplies, as every occurrence is a rating to be scored.
-    """
-    return predictions.join(actuals, ["user_id", "movie_id"])
-
-
 def fit_pipeline(train: DataFrame, test: DataFrame, rank: int = 1, max_iter: int = 20, reg_param: float = 1.0,
                  seed: int = SEED):
     """A one-stage ``Pipeline`` (ALS on ``user``/``item``) and its test metrics.

@@ -137,21 +137,15 @@ def merge_rating_drop(old: DataFrame, new: DataFrame) -> DataFrame:
 def user_time_split(ratings: DataFrame) -> DataFrame:
     """Each user's latest row (by ts, movie_id, rating) is 'test' when they have two or more.
 
-    A hash aggregate finds each user's latest second and row count; only the
-    rows at that second are ranked (a handful per user), so no task sorts a
-    whole user, however many rows the user has.
+    Rows meet their user's latest second by user and second, so the rows of a very
+    active user are spread over many tasks and only those of one second are ranked.
     """
     cols = ["user_id", "movie_id", "rating", "ts"]
     rows = ratings.where(usable()).select(*cols)
-    last = rows.groupBy("user_id").agg(F.max("ts").alias("_last"), F.count("*").alias("_n"))
-    joined = rows.join(last, "user_id")
-    at_last = F.col("ts") == F.col("_last")
-    w = Window.partitionBy("user_id").orderBy(F.desc("movie_id"), F.desc("rating"))
-    latest = (joined.where(at_last)
-              .withColumn("_k", F.row_number().over(w))
-              .select(F.when((F.col("_k") == 1) & (F.col("_n") >= 2), "test").otherwise("train").alias("set"), *cols))
-    rest = joined.where(~at_last).select(F.lit("train").alias("set"), *cols)
-    return rest.unionByName(latest)
+    last = rows.groupBy("user_id").agg(F.max("ts").alias("ts"), F.count("*").alias("_n"))
+    place = F.row_number().over(Window.partitionBy("user_id", "ts").orderBy(F.desc("movie_id"), F.desc("rating")))
+    return rows.join(last, ["user_id", "ts"], "left").withColumn("_place", place) \
+        .select(F.when((F.col("_place") == 1) & (F.col("_n") >= 2), "test").otherwise("train").alias("set"), *cols)
 
 
 def tag_usage(tags: DataFrame) -> DataFrame:

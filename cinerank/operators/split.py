@@ -180,12 +180,6 @@ def assign_sets(ratings: DataFrame, plan: SplitPlan) -> DataFrame:
     return set_rows(ratings, plan, "train").unionByName(set_rows(ratings, plan, "test"))
 
 
-def split_by_time(ratings: DataFrame, fraction: float = FRACTION) -> DataFrame:
-    """``set, user_id, movie_id, rating`` for every placed row (ts dropped)."""
-    plan = plan_split(ratings, fraction)
-    return assign_sets(ratings, plan).select("set", "user_id", "movie_id", "rating")
-
-
 def train_test(ratings: DataFrame, fraction: float = FRACTION) -> tuple[DataFrame, DataFrame]:
     """The training and test triples ``user_id, movie_id, rating``."""
     plan = plan_split(ratings, fraction)

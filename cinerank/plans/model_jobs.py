@@ -235,12 +235,15 @@ def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_export_job(spark: SparkSession, train_path: str, model_path: str, url: str, table: str,
                    properties: dict[str, str], k: int = TOP_K) -> DataFrame:
-    """Rank movies for every training user and replace the external table in one write."""
+    """Rank movies for every training user and replace the external table in one write.
+
+    Returns the rows written. ``numPartitions`` in ``properties`` limits the connections.
+    """
     model = load_model(model_path)
     users = spark.read.parquet(train_path).select("user_id")
-    recs = recommend.recommend_for_users(model, users, k)
+    recs = recommend.recommend_for_users(model, users, k).checkpoint()
     export_jdbc(recs, url, table, properties)
-    return spark.read.jdbc(url, table, properties=properties)
+    return recs
 
 
 def export_all_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,8 +253,8 @@ def export_all_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
     run_fit_job(spark, f"{out}/train", f"{out}/test", f"{out}/model").collect()
     url = f"jdbc:derby:{local_path(out)}/db;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    rows = run_export_job(spark, f"{out}/train", f"{out}/model", url, "RECOMMENDATIONS", props)
-    return rows.select(*[F.col(c.upper()).alias(c) for c in ("user_id", "rank", "movie_id", "score")])
+    return run_export_job(spark, f"{out}/train", f"{out}/model", url, "RECOMMENDATIONS", props) \
+        .select("user_id", "rank", "movie_id", "score")
 
 
 def run_upsert_job(spark: SparkSession, train_path: str, model_path: str, store_path: str, out_path: str,

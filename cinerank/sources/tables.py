@@ -15,14 +15,6 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def scan_text(spark: SparkSession, path: str, min_partitions: int = 8) -> DataFrame:
-    """Newline-delimited files as ``value`` lines, split into enough partitions."""
-    lines = spark.read.text(path)
-    if lines.rdd.getNumPartitions() < min_partitions:
-        lines = lines.repartition(min_partitions)
-    return lines
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet folder at ``path`` with ``df``."""
     writer = df.write.mode("overwrite")
@@ -31,25 +23,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace the catalog table ``name`` (stored as Parquet at ``path``) in one write."""
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Point the catalog table ``name`` at the Parquet folder ``path`` (replacing it)."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    """Point the catalog table ``name`` at the Parquet folder ``path``.
+
+    A table that has the same columns switches in one step, so readers always find it;
+    other columns need a new definition.
+    """
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == spark.read.parquet(path).dtypes:
+        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table."""
-    return spark.table(name)
-
-
-def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
-    """Name ``df`` as a temporary view and run ``sql`` beside the stored tables."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(sql)

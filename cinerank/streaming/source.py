@@ -22,8 +22,3 @@ def read_rating_stream(spark: SparkSession, fmt: str = "kafka", topics: str | No
         return raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic", "partition",
                           "offset", "timestamp")
     return spark.readStream.schema(MESSAGES).format(fmt).options(**opts).load(path)
-
-
-def read_delivered(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered messages stored as a Parquet table, for batch audits."""
-    return spark.read.parquet(path)

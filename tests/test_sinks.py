@@ -68,9 +68,13 @@ def test_merge_job_swaps_the_named_table(spark, small_tables, scratch):
     from cinerank.plans.report_jobs import run_merge_drop_job
     first = run_merge_drop_job(spark, f"{small_tables}/ratings.parquet", f"{small_tables}/rating_lines.parquet",
                                f"{scratch}/v1", f"{scratch}/rejects1", "merged_ratings")
+    rows = sorted(map(tuple, first.collect()))
+    spark.sql("ALTER TABLE merged_ratings SET TBLPROPERTIES ('note' = 'first')")
     again = run_merge_drop_job(spark, f"{small_tables}/ratings.parquet", f"{small_tables}/rating_lines.parquet",
                                f"{scratch}/v2", f"{scratch}/rejects2", "merged_ratings")
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    assert rows == sorted(map(tuple, again.collect()))
+    # The table was switched, not dropped and made anew.
+    assert ("note", "first") in [tuple(r) for r in spark.sql("SHOW TBLPROPERTIES merged_ratings").collect()]
     assert all(f"{scratch}/v2/" in f for f in spark.table("merged_ratings").inputFiles())
     keys = again.groupBy("user_id", "movie_id").count().where("count > 1").count()
     assert keys == 0
