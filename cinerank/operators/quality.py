@@ -166,3 +166,23 @@ def top_tags_per_movie(tags: DataFrame, k: int = 3) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_uses"))
     return top_k_per_group(per, ["movie_id"], [F.desc("n_users"), F.desc("n_uses"), F.asc("tag")], k) \
         .select("movie_id", "rank", "tag", "n_users", "n_uses")
+
+
+def list_outcomes(lists: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per rank of the stored ``lists``, how often a listed movie was rated afterwards, and how highly.
+
+    A row of ``answers`` (``user_id, movie_id, rating, time``) answers every list row of its
+    user and movie with an earlier ``time``. Only answers later than the oldest list are shuffled.
+    """
+    oldest = lists.agg(F.min("time")).first()[0]
+    lists = lists.groupBy("rank", "user_id", "movie_id", F.col("time").alias("stored")).agg(F.count(F.lit(1)).alias("n_listed"))
+    key = ["rank", "user_id", "movie_id", "stored"]
+    found = (lists.join(answers.where(F.col("time") > F.lit(oldest)), ["user_id", "movie_id"])
+             .where(F.col("time") > F.col("stored"))
+             .groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
+    per_rank = lists.join(found, key, "left").groupBy("rank").agg(
+        F.sum("n_listed").alias("n_listed"), F.coalesce(F.sum(F.when(F.col("n") > 0, F.col("n_listed"))), F.lit(0)).alias("n_rated"),
+        F.coalesce(F.sum(F.col("n") * F.col("n_listed")), F.lit(0)).alias("n_answers"),
+        F.sum(F.col("s") * F.col("n_listed")).alias("s"))
+    return per_rank.select("rank", "n_listed", "n_rated", (F.col("n_rated") / F.col("n_listed")).alias("rated_share"),
+                           "n_answers", F.try_divide("s", "n_answers").alias("mean_rating"))

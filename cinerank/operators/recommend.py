@@ -193,3 +193,20 @@ def recommend_unseen(model: ALSModel, seen: DataFrame, k: int = TOP_K, light_lim
 def attach_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``title`` by movie id (null when the movie left the catalogue)."""
     return recs.join(movies.select("movie_id", "title"), "movie_id", "left")
+
+
+def from_similar_movies(latest: DataFrame, similar: DataFrame, k: int = 5) -> DataFrame:
+    """Per user, the ``k`` best neighbours (``movie_id, similar_id, cosine``) of the movies in ``latest``.
+
+    A neighbour scores the user's ratings weighted by cosine. Rated movies travel along as
+    rows without a score, so one shuffle both sums the scores and leaves those movies out.
+    """
+    offered = latest.join(similar.select("movie_id", "similar_id", "cosine"), "movie_id") \
+        .select("user_id", F.col("similar_id").alias("movie_id"), (F.col("rating") * F.col("cosine")).alias("part"))
+    rated = latest.select("user_id", "movie_id", F.lit(None).cast("double").alias("part"))
+    scored = offered.unionByName(rated).groupBy("user_id", "movie_id").agg(
+        F.sum("part").alias("score"), F.count("part").alias("n_sources"), F.count(F.lit(1)).alias("_rows")) \
+        .where(F.col("_rows") == F.col("n_sources"))
+    # Sums differ in their last digits with the order of their parts; ties must not.
+    return top_k_per_group(scored, ["user_id"], [F.desc(F.round("score", 9)), F.asc("movie_id")], k) \
+        .select("user_id", "rank", "movie_id", "score", "n_sources")

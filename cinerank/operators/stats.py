@@ -97,8 +97,8 @@ def movies_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                 F.count("n").alias("n_rated"),
                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings")))
 
-def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per user and genre: ratings, share of the user's ratings, mean rating.
+def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user and genre: ``n_ratings``, their sum ``s``, and ``n_user``, the user's ratings of any catalogue movie.
 
     Ratings are first reduced to one row per (user, movie) so repeats of the
     kiosk account collapse before the genre fan-out.
@@ -107,7 +107,12 @@ def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     n_user = sums.groupBy("user_id").agg(F.sum("n").alias("n_user"))
     per = (sums.join(movie_genres(movies).select("movie_id", "genre"), "movie_id")
            .groupBy("user_id", "genre").agg(F.sum("n").alias("n_ratings"), F.sum("s").alias("s")))
-    return (per.join(n_user, "user_id")
+    return per.join(n_user, "user_id")
+
+
+def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user and genre: ratings, share of the user's ratings, mean rating."""
+    return (genre_ratings(ratings, movies)
             .select("user_id", "genre", F.col("n_ratings").cast("bigint").alias("n_ratings"),
                     (F.col("n_ratings") / F.col("n_user")).alias("share"),
                     (F.col("s") / F.col("n_ratings")).alias("mean_rating")))

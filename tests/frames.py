@@ -28,6 +28,8 @@ def _norm(v):
         v = int(v)
     elif isinstance(v, np.floating):
         v = float(v)
+    elif isinstance(v, np.ndarray):
+        v = v.tolist()
     if v is None or v is pd.NA or v is pd.NaT:
         return ("0null",)
     if isinstance(v, float):
@@ -50,7 +52,7 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and pd.isna(v) and not isinstance(v, float))
+        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v) and not isinstance(v, float))
                                 else v) for v in rec))
     return sorted(out, key=lambda r: tuple((x[0], x[1] if len(x) > 1 else 0) for x in r))
 
