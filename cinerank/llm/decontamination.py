@@ -132,6 +132,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **columns: str)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **columns: str) -> DataFrame:
-    """The rows of ``docs`` that share no window with the benchmark, with all their columns."""
-    found = find_contamination(docs, benchmark, **columns).select(F.col("doc_id").alias("_gone"))
-    return docs.join(found, docs[columns.get("id_col", "doc_id")].eqNullSafe(F.col("_gone")), "left_anti")
+    """The rows of ``docs`` that share no window with the benchmark, with all their columns.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    named = docs.withColumn("_row", F.xxhash64(docs[columns.get("text_col", "text")]))
+    found = find_contamination(named, benchmark, **columns | {"id_col": "_row"}).select(F.col("doc_id").alias("_gone"))
+    return named.join(found, F.col("_row") == F.col("_gone"), "left_anti").drop("_row")

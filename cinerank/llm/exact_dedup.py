@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.llm.joins import keep_marked
+
 PREFIX_CHARS = 16
 
 
@@ -61,9 +63,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     keep: str = "largest") -> DataFrame:
-    """The rows of ``docs`` whose text no kept row repeats, with all their columns.
-
-    Ids must be unique for this form, since the decision is joined back by id.
-    """
-    gone = mark_duplicates(docs, id_col, text_col, keep).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
+    """One row of ``docs`` for each text, with all its columns; ids may be null or repeated."""
+    marked = mark_duplicates(docs, id_col, text_col, keep).where("group_size > 1") \
+        .select(F.col("doc_id").alias("_id"), F.xxhash64("text_sha256").alias("_text"), "kept")
+    return keep_marked(docs, marked, id_col, F.xxhash64(F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
+from cinerank.llm.joins import keep_marked, small
 
 WORDS = 5
 # Two sets are similar when SHARED * overlap >= TOTAL * (size + size): a Jaccard similarity of 3/4.
@@ -281,6 +282,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each group of similar documents, that with the smallest id, with all its columns; ids are unique."""
-    gone = near_duplicates(docs, id_col, text_col).where("component_id < doc_id").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
+    """One row of each group of similar documents, that with the smallest id, with all its columns.
+
+    Ids may be repeated or null; a null id stays only when the whole group has none.
+    """
+    text_key = F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
+    rows = docs.select(docs[id_col].alias("_id"), text_key.alias("_text"), docs[text_col].alias("text")) \
+        .withColumn("_row", F.xxhash64(F.col("_id").isNull(), "_id", "_text"))
+    groups = near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    placed = rows.drop("text").join(groups, "_row").checkpoint()
+    place = F.struct(F.col("_id").isNull(), "_id", "_text")
+    first = placed.groupBy("component_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    marked = placed.join(small(first), "component_id").select("_id", "_text", place.eqNullSafe(F.col("first")).alias("kept"))
+    return keep_marked(docs, marked, id_col, text_key)

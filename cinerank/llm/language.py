@@ -14,8 +14,10 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # Labelled rows that a model is fitted on at most (expected number), chosen by a hash of their text.
 TRAINING_ROWS = 5_000
@@ -123,33 +125,38 @@ class WordScores:
         return [[known[w] for w in words] for words in texts]
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``docs``.
-
-    ``lang_pred`` is ``und`` with score 0 where the text is null or has no letter, or
-    the model knows no language. Ties go to the language that sorts first; ``score`` is
-    the probability of the language. Repeated rows each get a row.
-    """
+def add_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Every row of ``docs`` with two more columns: ``_lang`` and ``_score``, as ``predict_languages`` has them."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         scores = WordScores(model)
         for batch in batches:
-            for start in range(0, len(batch), ROWS):
-                part = batch.iloc[start:start + ROWS]
-                texts = [LETTERS.findall(text.lower()) if text else [] for text in part["text"]]
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                texts = [LETTERS.findall(text.lower()) if text else [] for text in part.column(text_col).to_pylist()]
                 texts = [words if any(c.isalpha() for w in words for c in w) else [] for words in texts]
-                found = [(UNKNOWN, 0.0)] * len(part)
+                found = [(UNKNOWN, 0.0)] * len(texts)
                 for i, rows in enumerate(scores.rows(texts) if model.languages else []):
                     if rows:
                         total = scores.scores[rows].sum(0, dtype=np.float64)
                         chance = np.exp(total - total.max())
                         best = int(total.argmax())
                         found[i] = (model.languages[best], float(chance[best] / chance.sum()))
-                yield pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": [x[0] for x in found],
-                                    "score": [x[1] for x in found]})
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
+                    names=[*part.schema.names, "_lang", "_score"])
+
+    return docs.mapInArrow(predict, StructType([*docs.schema.fields, StructField("_lang", StringType()), StructField("_score", DoubleType())]))
 
+
+def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, lang_pred, score`` for every row of ``docs``.
+
+    ``lang_pred`` is ``und`` with score 0 where the text is null or has no letter, or
+    the model knows no language. Ties go to the language that sorts first; ``score`` is
+    the probability of the language. Repeated rows each get a row.
+    """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(predict, f"doc_id {kind}, lang_pred string, score double")
+    return add_languages(texts, model).select("doc_id", F.col("_lang").alias("lang_pred"), F.col("_score").alias("score"))

@@ -17,10 +17,8 @@ from cinerank.session import scratch_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without any letter; the others get the language that the model tells."""
-    found = language.predict_languages(docs, language.fit_languages(docs)) \
-        .where(F.col("lang_pred") != language.UNKNOWN).select(F.col("doc_id").alias("_id"), "lang_pred")
-    return docs.join(found, docs["doc_id"] == F.col("_id")) \
-        .select(*[F.col("lang_pred").alias("lang") if c == "lang" else docs[c] for c in docs.columns])
+    known = language.add_languages(docs, language.fit_languages(docs)).where(F.col("_lang") != language.UNKNOWN)
+    return known.select(*[F.col("_lang").alias("lang") if c == "lang" else c for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
