@@ -3,11 +3,13 @@
 The elements of a page that hold text form a tree in which repeated siblings are one
 node. The trees of a host's pages are aligned with its most frequent one by simple tree
 matching. Nodes whose text is the same on all pages are the template; the part of the
-tree that holds the text that varies is the content, and everything in it is kept.
+tree that holds all text that varies is the content. An ``article`` or ``main`` with such
+text narrows it down, since menus and advertisements may vary as well.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -21,12 +23,16 @@ from cinerank.llm.joins import small
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q ruby s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that never hold article text, and words in class, id or role that say the same.
+# Elements that never hold article text, and words in class, id or role that hint at the same.
 ASIDE = set("head nav footer aside form script style noscript template iframe button select textarea svg object dialog".split())
 ASIDE_NAMES = set("ad ads advert advertisement banner comment comments cookie cookies disqus footer masthead menu modal nav "
                   "navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored "
                   "subscribe widget".split())
 MAIN = ("article", "main")
+# Stands in the name of a node between its tag and such hints.
+HINT = "?"
+# Pages from which text that all of them repeat counts as template inside the content, too.
+TEMPLATE_PAGES = 5
 # Elements that hold sections rather than text.
 CONTAINERS = {"html", "body", "article", "main", "section", "div", "table", "tbody", "tr", "td", "center", ""}
 # Elements that end an open paragraph or item of the same kind.
@@ -65,17 +71,17 @@ class PageTree(HTMLParser):
             self.open.pop()
         if tag in EMPTY:
             return
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v
-                 for w in v.lower().replace("-", " ").replace("_", " ").split()}
+        hints = {w.strip("0123456789") for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()
+                 if not ASIDE_NAMES.isdisjoint(w.replace("_", "-").split("-"))}
         _, parent, skipped = self.open[-1]
         inside = any(t in MAIN for t, _, _ in self.open)
-        skipped = skipped or tag in ASIDE or tag == "header" and not inside \
-            or tag not in ("html", "body", *MAIN) and bool(names & ASIDE_NAMES)
+        skipped = skipped or tag in ASIDE or tag == "header" and not inside
+        name = tag + HINT + " ".join(sorted(hints)) if hints and tag not in ("html", "body", *MAIN) else tag
         node = parent
         if not skipped and len(self.open) < DEPTH:
-            node = self.known.setdefault((parent, tag), len(self.nodes))
+            node = self.known.setdefault((parent, name), len(self.nodes))
             if node == len(self.nodes):
-                self.nodes.append((parent, tag))
+                self.nodes.append((parent, name))
         self.open.append((tag, node, skipped))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -93,6 +99,16 @@ class PageTree(HTMLParser):
             self.text.append(data)
 
 
+def node_texts(blocks: list[tuple[int, str]]) -> list[dict]:
+    """For each node with text a digest of all its text on the page, and its length."""
+    texts: dict[int, list[str]] = {}
+    for node, text in blocks:
+        texts.setdefault(node, []).append(text)
+    return [{"node": node, "chars": sum(map(len, found)), "digest": int.from_bytes(
+        hashlib.blake2b("\n".join(found).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)}
+        for node, found in texts.items()]
+
+
 def _children(tree: list) -> list[list[int]]:
     found = [[] for _ in tree]
     for i, (parent, _) in enumerate(tree):
@@ -119,22 +135,53 @@ def match_trees(one: list, other: list) -> dict[int, int]:
     return dict(match(0, 0))
 
 
-def content_nodes(tree: list, varying: dict[int, int]) -> list[int]:
-    """Nodes of the part of ``tree`` that holds the content; ``varying`` has the characters of varying text by node."""
-    below = _children(tree)
-    weight = [varying.get(i, 0) for i in range(len(tree))]
+def _sums(tree: list, chars: dict[int, int], without: set[int] = frozenset()) -> list[int]:
+    """Characters in each node and all below it."""
+    total = [0 if i in without else chars.get(i, 0) for i in range(len(tree))]
     for i in range(len(tree) - 1, 0, -1):
-        weight[tree[i][0]] += weight[i]
-    top = max((i for i in range(len(tree)) if tree[i][1] in MAIN and weight[i]), key=lambda i: weight[i], default=None)
-    if top is None:
-        top = 0
-        while (inner := [c for c in below[top] if tree[c][1] in CONTAINERS and weight[c] >= 0.9 * weight[top] > 0]):
-            top = inner[0]
+        total[tree[i][0]] += total[i]
+    return total
+
+
+def _below(tree: list, top: int) -> set[int]:
     inside = {top}
     for i in range(top + 1, len(tree)):
         if tree[i][0] in inside:
             inside.add(i)
-    return sorted(inside)
+    return inside
+
+
+def _asides(tree: list, varying: dict[int, int], constant: dict[int, int]) -> set[int]:
+    """Nodes in elements whose names hint at an aside, but not in those that hold the article or most of the text."""
+    text = _sums(tree, varying | constant)
+    weight = _sums(tree, varying) if varying else text
+    mains = [i for i in range(len(tree)) if tree[i][1] in MAIN and text[i]]
+    found: set[int] = set()
+    for i, (_, name) in enumerate(tree):
+        if HINT in name and i not in found:
+            inside = _below(tree, i)
+            other = max((text[m] for m in mains if m not in inside and i not in _below(tree, m)), default=0)
+            if text[i] <= other or 2 * weight[i] <= weight[0] and inside.isdisjoint(mains):
+                found |= inside
+    return found
+
+
+def content_nodes(tree: list, varying: dict[int, int], constant: dict[int, int] | None = None,
+                  template: set[int] = frozenset()) -> list[int]:
+    """Nodes of the part of ``tree`` that holds the content.
+
+    ``varying`` and ``constant`` have the characters of such text by node. Constant nodes
+    in ``template`` are left out where other text varies.
+    """
+    below = _children(tree)
+    asides = _asides(tree, varying, constant or {})
+    weight = _sums(tree, varying, asides)
+    top = max((i for i in range(len(tree)) if tree[i][1] in MAIN and weight[i]), key=lambda i: weight[i], default=None)
+    if top is None:
+        top = 0
+        while (inner := [c for c in below[top] if tree[c][1].split(HINT)[0] in CONTAINERS and weight[c] >= 0.9 * weight[top] > 0]):
+            top = inner[0]
+    return sorted(_below(tree, top) - asides)
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,7 +191,8 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             pages = [PageTree(html or "") for html in part["html"]]
             yield part[["page_id", "url"]].assign(
                 tree=[json.dumps(p.nodes) for p in pages],
-                blocks=[[{"node": n, "text": t} for n, t in p.blocks] for p in pages])
+                blocks=[[{"node": n, "text": t} for n, t in p.blocks] for p in pages],
+                slots=[node_texts(p.blocks) for p in pages])
 
 
 def _induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,8 +205,9 @@ def _induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        kept = [content_nodes(json.loads(tree), {v["node"]: v["chars"] for v in varying})
-                for tree, varying in zip(batch["tree"], batch["varying"])]
+        kept = [content_nodes(json.loads(tree), {s["node"]: s["chars"] for s in slots if not s["constant"]},
+                              {s["node"]: s["chars"] for s in slots if s["constant"]}, {s["node"] for s in slots if s["template"]})
+                for tree, slots in zip(batch["tree"], batch["slots"])]
         yield batch[["host", "tree"]].assign(content=kept)
 
 
@@ -171,20 +220,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     kind = pages.schema["page_id"].dataType.simpleString()
     parsed = pages.select("page_id", "url", "html") \
-        .mapInPandas(_parse, f"page_id {kind}, url string, tree string, blocks array<struct<node:int,text:string>>") \
+        .mapInPandas(_parse, f"page_id {kind}, url string, tree string, blocks array<struct<node:int,text:string>>, "
+                             "slots array<struct<node:int,chars:long,digest:long>>") \
         .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))).checkpoint()
 
-    slots = parsed.select("host", "tree", F.explode("blocks").alias("b")).groupBy("host", "tree", F.col("b.node").alias("node")) \
-        .agg(F.min("b.text").alias("low"), F.max("b.text").alias("high"), F.sum(F.length("b.text")).alias("chars"))
+    slots = parsed.select("host", "tree", F.explode("slots").alias("s")).groupBy("host", "tree", F.col("s.node").alias("node")) \
+        .agg(F.min("s.digest").alias("low"), F.max("s.digest").alias("high"), F.sum("s.chars").alias("chars"),
+             F.count(F.lit(1)).alias("pages"))
     trees = parsed.groupBy("host", "tree").count().checkpoint()
-    reference = trees.groupBy("host").agg(F.max_by("tree", F.struct("count", "tree")).alias("reference"))
-    aligned = trees.join(reference, "host").select("host", "tree", "reference") \
+    hosts = trees.groupBy("host").agg(F.max_by("tree", F.struct("count", "tree")).alias("reference"), F.sum("count").alias("all_pages"))
+    aligned = trees.join(hosts, "host").select("host", "tree", "reference") \
         .mapInPandas(_induce, "host string, tree string, node int, aligned int")
     placed = slots.join(aligned, ["host", "tree", "node"], "left").checkpoint()
-    constant = placed.where(F.col("aligned").isNotNull()).groupBy("host", "aligned") \
-        .agg((F.min("low") == F.max("high")).alias("constant"))
-    varying = F.collect_list(F.when(~F.coalesce("constant", F.lit(False)), F.struct("node", "chars")))
-    wrappers = placed.join(constant, ["host", "aligned"], "left").groupBy("host", "tree").agg(varying.alias("varying")) \
+    same = placed.where(F.col("aligned").isNotNull()).groupBy("host", "aligned") \
+        .agg((F.min("low") == F.max("high")).alias("constant"), F.sum("pages").alias("held")) \
+        .where("constant").join(hosts.select("host", "all_pages"), "host") \
+        .select("host", "aligned", "constant", ((F.col("held") >= TEMPLATE_PAGES) & (2 * F.col("held") > F.col("all_pages"))).alias("template"))
+    states = [F.coalesce(c, F.lit(False)).alias(c) for c in ("constant", "template")]
+    wrappers = placed.join(same, ["host", "aligned"], "left") \
+        .groupBy("host", "tree").agg(F.collect_list(F.struct("node", "chars", *states)).alias("slots")) \
         .mapInPandas(_select, "host string, tree string, content array<int>").checkpoint()
 
     kept = F.filter("blocks", lambda b: F.array_contains("content", b["node"]))

@@ -29,6 +29,17 @@ def test_template_is_learned_where_nothing_names_the_article(spark):
     assert found[2].endswith("Story 2 xx\nMore") and found[3].endswith("Story 3 xxx\nMore")
 
 
+def test_names_of_asides_around_the_article_lose_nothing(spark):
+    bodies = ["<div class=has-sidebar><article><p>Story {0}</p></article><div class=sidebar><p>More {0}</p></div></div>",
+              "<div class='content no-sidebar'><p>Story {0} is long enough</p></div>",
+              "<main><div class=elementor-widget><p>Story {0} is long enough</p></div><div id=comments><p>No {0}</p></div></main>"]
+    wanted = ["Story {0}", "Story {0} is long enough", "Story {0} is long enough"]
+    rows = [(10 * k + i, f"http://h{k}.example/", page(i, body.format(i))) for k, body in enumerate(bodies) for i in range(3)]
+    rows.append((99, "http://single.example/", page(9, bodies[1].format(9))))
+    assert texts(spark, rows) == {10 * k + i: text.format(i) for k, text in enumerate(wanted) for i in range(3)} \
+        | {99: wanted[1].format(9)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "x", ""), (3, "http://one.example", "plain &lt;text&gt;"), (4, "http://one.example", "<div>" * 3000 + "deep"),
             (5, "http://two.example", "<article><p>same</p></article>"), (6, "http://two.example", "<article><p>same</p></article>"),
