@@ -179,7 +179,8 @@ def content_nodes(tree: list, varying: dict[int, int], constant: dict[int, int]
     top = max((i for i in range(len(tree)) if tree[i][1] in MAIN and weight[i]), key=lambda i: weight[i], default=None)
     if top is None:
         top = 0
-        while (inner := [c for c in below[top] if tree[c][1].split(HINT)[0] in CONTAINERS and weight[c] >= 0.9 * weight[top] > 0]):
+        # Only constant text may be left outside.
+        while (inner := [c for c in below[top] if tree[c][1].split(HINT)[0] in CONTAINERS and weight[c] == weight[top] > 0]):
             top = inner[0]
     return sorted(_below(tree, top) - asides)
 

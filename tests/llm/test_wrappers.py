@@ -27,13 +27,20 @@ def test_template_is_learned_where_nothing_names_the_article(spark):
                                              f"<p>More</p></section></div>")) for i in range(1, 5)]
     found = texts(spark, rows)
     assert found[2].endswith("Story 2 xx\nMore") and found[3].endswith("Story 3 xxx\nMore")
+    assert found == {i: f"Story {i} {'x' * i}\nMore" for i in range(1, 5)}
+
+
+def test_headline_and_lead_beside_a_long_story_stay(spark):
+    rows = [(i, "http://d.example/", page(i, f"<div><h1>Headline {i}</h1><p>Lead {i}</p><div><p>{f'Long story {i} ' * 50}</p></div></div>"))
+            for i in range(4)]
+    assert texts(spark, rows) == {i: f"Headline {i}\nLead {i}\n{(f'Long story {i} ' * 50).strip()}" for i in range(4)}
 
 
 def test_names_of_asides_around_the_article_lose_nothing(spark):
     bodies = ["<div class=has-sidebar><article><p>Story {0}</p></article><div class=sidebar><p>More {0}</p></div></div>",
-              "<div class='content no-sidebar'><p>Story {0} is long enough</p></div>",
+              "<div class='content no-sidebar'><h1>Head {0}</h1><p>Story {0} is long enough</p></div>",
               "<main><div class=elementor-widget><p>Story {0} is long enough</p></div><div id=comments><p>No {0}</p></div></main>"]
-    wanted = ["Story {0}", "Story {0} is long enough", "Story {0} is long enough"]
+    wanted = ["Story {0}", "Head {0}\nStory {0} is long enough", "Story {0} is long enough"]
     rows = [(10 * k + i, f"http://h{k}.example/", page(i, body.format(i))) for k, body in enumerate(bodies) for i in range(3)]
     rows.append((99, "http://single.example/", page(9, bodies[1].format(9))))
     assert texts(spark, rows) == {10 * k + i: text.format(i) for k, text in enumerate(wanted) for i in range(3)} \
