@@ -182,7 +182,7 @@ def content_nodes(tree: list, varying: dict[int, int], constant: dict[int, int]
         # Only constant text may be left outside.
         while (inner := [c for c in below[top] if tree[c][1].split(HINT)[0] in CONTAINERS and weight[c] == weight[top] > 0]):
             top = inner[0]
-    return sorted(_below(tree, top) - asides)
+    return sorted(_below(tree, top) - asides - (template if weight[top] else set()))
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -218,6 +218,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``text`` has a line for each block of the article, in page order, and is empty where
     there is none, as for null html. Pages without a host in their URL form one host.
     A host whose pages all say the same has no template, so all of their text is content.
+    Text inside the article that most of a host's pages have, always the same, is left out
+    if there are at least ``TEMPLATE_PAGES`` of them.
     """
     kind = pages.schema["page_id"].dataType.simpleString()
     parsed = pages.select("page_id", "url", "html") \

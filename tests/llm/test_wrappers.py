@@ -47,6 +47,12 @@ def test_names_of_asides_around_the_article_lose_nothing(spark):
         | {99: wanted[1].format(9)}
 
 
+def test_template_inside_the_article_is_left_out(spark):
+    rows = [(i, "http://t.example/", page(i, f"<main><ol><li>Home<li>News</ol><article><h1>Title {i}</h1><p>Story {i}</p>"
+                                             f"<section><p>All rights reserved</p></section></article></main>")) for i in range(6)]
+    assert texts(spark, rows) == {i: f"Title {i}\nStory {i}" for i in range(6)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "x", ""), (3, "http://one.example", "plain &lt;text&gt;"), (4, "http://one.example", "<div>" * 3000 + "deep"),
             (5, "http://two.example", "<article><p>same</p></article>"), (6, "http://two.example", "<article><p>same</p></article>"),
