@@ -15,15 +15,14 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-# Labelled rows that a model is fitted on at most (expected number), chosen by a hash of their text.
-TRAINING_ROWS = 5_000
-# Most frequent words and n-grams that the model keeps for all languages together.
-MODEL_WORDS = 50_000
-MODEL_GRAMS = 50_000
+# Labelled rows of each language that a model is fitted on at most (expected number), chosen by a hash of their text.
+TRAINING_ROWS = 2_500
+# Most frequent words, and as many n-grams, that the model keeps of each language.
+MODEL_ITEMS = 12_500
 LONGEST = 4
 UNKNOWN = "und"
 # Scored words that a worker remembers.
@@ -68,25 +67,29 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit a model on rows with a text and a language; others are ignored.
 
-    Beyond ``TRAINING_ROWS`` labelled rows, a share of them chosen by hash is used.
+    Of a language with more than ``TRAINING_ROWS`` rows, a share of them chosen by hash is used.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
-    share = min(1.0, TRAINING_ROWS / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    shares = rows.groupBy("lang").agg((TRAINING_ROWS / F.count(F.lit(1))).alias("share"))
+    rows = rows.join(F.broadcast(shares), "lang") \
+        .where(F.pmod(F.xxhash64("text"), F.lit(10**12)) < F.col("share") * 10**12).select("text", "lang")
+    place = F.row_number().over(Window.partitionBy("gram", "lang").orderBy(F.desc("n"), "item"))
     counted = rows.mapInPandas(_counts, "lang string, gram boolean, item string, n long") \
         .groupBy("gram", "item", "lang").agg(F.sum("n").alias("n")) \
+        .withColumn("place", place) \
         .groupBy("gram", "item").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"),
-                                     F.sum("n").alias("n")).checkpoint()
-    top = {kind: counted.where(F.col("gram") == kind).orderBy(F.desc("n"), "item").limit(most).collect()
-           for kind, most in ((False, MODEL_WORDS), (True, MODEL_GRAMS))}
+                                     F.min("place").alias("place")).where(F.col("place") <= MODEL_ITEMS).checkpoint()
+    top = {kind: counted.where(F.col("gram") == kind).orderBy("item").collect() for kind in (False, True)}
     languages = sorted({lang for r in top[True] for lang in r["by_lang"]})
     return LanguageModel(languages, *_log_shares(top[False], languages), *_log_shares(top[True], languages))
 
 
 def _log_shares(rows: list, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
     counts = np.array([[r["by_lang"].get(lang, 0) for lang in languages] for r in rows], float)
-    counts = counts.reshape(len(rows), len(languages)) + 0.1
-    return {r["item"]: i for i, r in enumerate(rows)}, np.log(counts / counts.sum(0)).astype(np.float32)
+    counts = counts.reshape(len(rows), len(languages))
+    total = np.maximum(counts.sum(0), 1)
+    # What a language lacks costs the same in all, so one with few rows does not attract foreign words.
+    return {r["item"]: i for i, r in enumerate(rows)}, np.log(counts / total + 0.1 / total.max(initial=1)).astype(np.float32)
 
 
 class WordScores:

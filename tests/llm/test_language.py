@@ -24,6 +24,16 @@ def test_held_out_texts_and_unseen_words(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_a_rare_language_is_learned_from_one_row(spark):
+    rng = random.Random(2)
+    train = [(text(lang, rng, 6), lang) for lang in ("aa", "bb") for _ in range(20_000)] + [(text("cc", rng, 60), "cc")]
+    model = fit_languages(spark.createDataFrame(train, "text string, lang string"))
+    assert model.languages == ["aa", "bb", "cc"]
+    new = [(i, text(lang, rng, 12), lang) for i, lang in enumerate([*SYLLABLES] * 40)]
+    found = predict_languages(spark.createDataFrame(new, "doc_id int, text string, lang string"), model).collect()
+    assert sum(r["lang_pred"] == new[r["doc_id"]][2] for r in found) >= 0.95 * len(new)
+
+
 def test_odd_rows_and_no_training_data(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 ²_!"), (4, "the"), (None, "Ж")], "doc_id int, text string")
     model = fit_languages(spark.createDataFrame([("the", "aa")], "text string, lang string"))
