@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -105,6 +106,15 @@ class Encoder:
         return [np.frombuffer(b"".join([known[p] for p in own]), np.int32) for own in pieces]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(stored: str) -> Encoder:
+    """One encoder for each Python worker, whatever the number of its tasks; ``stored`` is a tokenizer file's content."""
+    tokenizer = Tokenizer.from_str(stored)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return Encoder(tokenizer)
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, token_ids, decoded`` for every row of ``docs``.
 
@@ -117,16 +127,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         stored = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(stored)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = Encoder(tokenizer)
+        encoder = worker_encoder(stored)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(start, ROWS)
                 ids = encoder.encode(rows.column(1).to_pylist())
                 places = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-                decoded = tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+                decoded = encoder.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.ListArray.from_arrays(places, np.concatenate(ids)),
                      pa.array(decoded, pa.string())],

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import bpe, decontamination, exact_dedup, jaccard_join, language, licenses, line_dedup, warc, wrappers
+from cinerank.llm import (bpe, clusters, decontamination, exact_dedup, jaccard_join, language, licenses, line_dedup,
+                          resampling, warc, wrappers)
 from cinerank.session import scratch_path
 
 
@@ -82,3 +83,17 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, its text without lines that nearly repeat an earlier line of any document."""
     return line_dedup.dedup_lines(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Per embedding vector, its cluster of 40, its squared distance to the centre and how tight the clusters are."""
+    found = clusters.cluster_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(centroid, 256).alias("centroid_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, its likeness to the benchmark's texts and its rank among the tenth drawn by it."""
+    return resampling.resample(spark.read.parquet(f"{tables}/documents.parquet"),
+                               spark.read.parquet(f"{tables}/benchmark.parquet"))

@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from cinerank.llm.bpe import encode_texts, encode_unsplit
+from cinerank.llm.bpe import encode_texts, encode_unsplit, worker_encoder
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -33,3 +33,24 @@ def test_whole_rows(spark, tokenizer):
         assert row["token_ids"] == ids
         assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
     assert encode_texts(spark.createDataFrame([], "doc_id int, text string"), FILE).count() == 0
+
+
+def test_tasks_share_one_tokenizer(spark):
+    stored = open(FILE, encoding="utf-8").read()
+    before = worker_encoder(stored)
+    assert worker_encoder(stored[:]) is before
+
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('word ', id) AS text").repartition(60)
+
+    def peak(batches):
+        import resource
+        for _ in batches:
+            pass
+        import pandas as pd
+        yield pd.DataFrame({"kb": [resource.getrusage(resource.RUSAGE_SELF).ru_maxrss]})
+
+    # Every worker encodes in many tasks; a tokenizer for each of them would take hundreds of megabytes.
+    for _ in range(3):
+        assert encode_texts(docs, FILE).count() == 400
+    used = encode_texts(docs, FILE).mapInPandas(peak, "kb long").agg({"kb": "max"}).first()[0]
+    assert used < 600_000
