@@ -1,7 +1,8 @@
-"""Matrix factorisation with ``pyspark.ml`` ALS, scoring and error metrics.
+"""Matrix factorisation, scoring and error metrics.
 
-Fits are explicit-feedback ALS (regularisation scaled by each user's and
-movie's row count), always seeded.  Scores are dot products of the learned
+Fits are explicit-feedback alternating least squares (regularisation scaled by
+each user's and movie's row count), always seeded: rank 1 by grouped sums, which
+split a very active user over tasks, higher ranks with ``pyspark.ml`` ALS.  Scores are dot products of the learned
 vectors computed in double precision from the model's factor tables, so
 predictions, lists and metrics all use the same arithmetic.
 
@@ -10,12 +11,12 @@ Ids are 64-bit columns whose values fit in 32 bits, as ALS requires.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.operators.rank_one import FactorModel, sweeps
+
 SEED = 42
 # The tuning grid: regularisation (outer loop) by iteration count (inner).
 REG_PARAMS = [0.001, 0.005, 0.01, 0.015, 0.02, 0.1]
@@ -40,19 +41,21 @@ def als(rank: int = 1, max_iter: int = 10, reg_param: float = 0.01, seed: int =
 
 
 def fit(train: DataFrame, rank: int = 1, max_iter: int = 10, reg_param: float = 0.01,
-        seed: int = SEED, num_blocks: int | None = None) -> ALSModel:
+        seed: int = SEED, num_blocks: int | None = None) -> FactorModel | ALSModel:
+    if rank == 1:
+        return next(sweeps(train, [reg_param], [max_iter], seed)).model(0)
     if num_blocks is None:
         num_blocks = max(2, train.sparkSession.sparkContext.defaultParallelism)
     return als(rank, max_iter, reg_param, seed, num_blocks).fit(train)
 
 
-def user_vectors(model: ALSModel) -> DataFrame:
+def user_vectors(model: FactorModel | ALSModel) -> DataFrame:
     """``user_id bigint, uf array<double>``."""
     return model.userFactors.select(F.col("id").cast("bigint").alias("user_id"),
                                     F.col("features").cast("array<double>").alias("uf"))
 
 
-def movie_vectors(model: ALSModel) -> DataFrame:
+def movie_vectors(model: FactorModel | ALSModel) -> DataFrame:
     """``movie_id bigint, mf array<double>``."""
     return model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"),
                                     F.col("features").cast("array<double>").alias("mf"))
@@ -63,7 +66,7 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def score_pairs(model: FactorModel | ALSModel, pairs: DataFrame) -> DataFrame:
     """``pairs`` plus ``prediction`` (double); null when user or movie is unknown."""
     return (pairs.join(user_vectors(model), "user_id", "left")
             .join(movie_vectors(model), "movie_id", "left")
@@ -71,7 +74,7 @@ def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
             .drop("uf", "mf"))
 
 
-def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def predict(model: FactorModel | ALSModel, pairs: DataFrame) -> DataFrame:
     """Scored pairs only: rows the model cannot score are left out."""
     return score_pairs(model, pairs).where(F.col("prediction").isNotNull())
 
@@ -86,47 +89,38 @@ def prediction_error(scored: DataFrame) -> DataFrame:
             .withColumn("rmse", F.sqrt("mse")))
 
 
-@dataclass
-class Trial:
-    trial: int
-    reg_param: float
-    max_iter: int
-    n_scored: int
-    n_cold: int
-    rmse: float | None
+TRIALS = "trial int, reg_param double, max_iter int, n_scored bigint, n_cold bigint, rmse double"
 
 
-def tune(train: DataFrame, test: DataFrame, reg_params: list[float] = REG_PARAMS,
-         max_iters: list[int] = MAX_ITERS, rank: int = 1, seed: int = SEED,
-         num_blocks: int | None = None) -> tuple[list[Trial], ALSModel | None]:
-    """Fit every grid point, score each on ``test``, return trials and the best model.
+def tune(train: DataFrame, tests: list[DataFrame], reg_params: list[float] = REG_PARAMS,
+         max_iters: list[int] = MAX_ITERS, seed: int = SEED) -> tuple[list[DataFrame], dict[int, FactorModel]]:
+    """Fit rank-1 models over a grid and score each on every table of ``tests``.
 
-    The best trial has the lowest non-null RMSE; the earliest wins a tie.
-    Training and test rows are persisted for the loop and released after.
+    One fit of ``max(max_iters)`` sweeps gives all trials: the regularisation values are its
+    columns, and its numbers are taken whenever a wanted count of sweeps is reached. Returns
+    a trials table for each test table, and the models by trial number (regularisation
+    values in the outer loop, from 1).
     """
-    train = train.persist()
-    test = test.persist()
-    try:
-        if num_blocks is None:
-            num_blocks = max(2, train.sparkSession.sparkContext.defaultParallelism)
-        est = als(rank=rank, seed=seed, num_blocks=num_blocks)
-        grid = [{est.regParam: r, est.maxIter: m} for r in reg_params for m in max_iters]
-        trials: list[Trial] = []
-        best: tuple[float, int, ALSModel] | None = None
-        for i, model in est.fitMultiple(train, grid):
-            params = grid[i]
-            m = prediction_error(score_pairs(model, test)).first()
-            trial = Trial(i + 1, params[est.regParam], params[est.maxIter], m["n_scored"], m["n_cold"], m["rmse"])
-            trials.append(trial)
-            if trial.rmse is not None and trial.rmse == trial.rmse:
-                if best is None or (trial.rmse, trial.trial) < best[:2]:
-                    best = (trial.rmse, trial.trial, model)
-        trials.sort(key=lambda t: t.trial)
-        best_model = best[2] if best is not None else None
-        return trials, best_model
-    finally:
-        train.unpersist()
-        test.unpersist()
+    rows: list[list[tuple]] = [[] for _ in tests]
+    models = {}
+    for sweep in sweeps(train, reg_params, max_iters, seed):
+        for test, found in zip(tests, rows):
+            errors = _grid_errors(sweep.users, sweep.movies, test, len(reg_params))
+            for i, reg in enumerate(reg_params):
+                trial = i * len(max_iters) + max_iters.index(sweep.number) + 1
+                found.append((trial, float(reg), sweep.number, errors["n_scored"], errors["n_cold"], errors[f"rmse{i}"]))
+                models[trial] = sweep.model(i)
+    return [train.sparkSession.createDataFrame(sorted(found), TRIALS) for found in rows], models
+
+
+def _grid_errors(users: DataFrame, movies: DataFrame, test: DataFrame, n_fits: int):
+    """Test errors of all fits in one pass, as ``n_scored, n_cold, rmse0, rmse1, ...``."""
+    u, m = users.alias("u"), movies.alias("m")
+    known = F.col("u.f0").isNotNull() & F.col("m.f0").isNotNull()
+    errors = [F.sqrt(F.avg(F.pow(F.col("rating") - F.col(f"u.f{i}") * F.col(f"m.f{i}"), 2))).alias(f"rmse{i}")
+              for i in range(n_fits)]
+    return test.join(u, "user_id", "left").join(m, "movie_id", "left") \
+        .agg(F.count_if(known).alias("n_scored"), F.count_if(~known).alias("n_cold"), *errors).first()
 
 
 def best_trial(trials: DataFrame) -> DataFrame:

@@ -1,25 +1,25 @@
 """Training, evaluation and recommendation jobs.
 
 Report functions take ``(spark, tables_dir)``; jobs take explicit input and
-output locations.  Models are saved with ``ALSModel.write()`` and served
-from where they were saved, so a retrained model replaces the served one by
-saving over its path.
+output locations: the path of a Parquet folder, or the name of a catalog
+table.  A model saved where one is served replaces it in one step.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import baselines, factorization as fz, popularity, quality, recommend, similarity, split
+from cinerank.operators.rank_one import FactorModel
 from cinerank.plans.split_jobs import SPLIT_CTE, run_split_job, train_and_test
 from cinerank.session import local_path, scratch_path
 from cinerank.sources import ingest
 from cinerank.sources.sinks import export_jdbc, upsert_by_key
-from cinerank.sources.tables import load, register_table, write_parquet
+from cinerank.sources.models import load_model, save_model
+from cinerank.sources.tables import load, read_table, register_table, store_table, write_parquet
 from cinerank.plans.ingest_jobs import read_lines
 
 # The single served model: rank 1, 20 iterations, lambda 1.0.
@@ -34,25 +34,16 @@ def one_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
     return spark.createDataFrame([values], schema)
 
 
-def save_model(model: ALSModel, path: str) -> str:
-    model.write().overwrite().save(path)
-    return path
-
-
-def load_model(path: str) -> ALSModel:
-    return ALSModel.load(path)
-
-
-def fit_served_model(spark: SparkSession, tables_dir: str) -> tuple[ALSModel, DataFrame, DataFrame]:
+def fit_served_model(spark: SparkSession, tables_dir: str) -> tuple[FactorModel, DataFrame, DataFrame]:
     train, test = train_and_test(spark, tables_dir)
     return fz.fit(train, **SERVED), train, test
 
 
-def saved_served_model(spark: SparkSession, tables_dir: str) -> tuple[ALSModel, DataFrame, DataFrame]:
+def saved_served_model(spark: SparkSession, tables_dir: str) -> tuple[FactorModel, DataFrame, DataFrame]:
     """Fit the served model, save it to the shared folder and load it back."""
     model, train, test = fit_served_model(spark, tables_dir)
     path = save_model(model, scratch_path(spark, "model"))
-    return load_model(path), train, test
+    return load_model(spark, path), train, test
 
 
 # fitting and evaluation ----------------------------------------------------------
@@ -68,8 +59,8 @@ def train_als(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_fit_job(spark: SparkSession, train_path: str, test_path: str, model_path: str) -> DataFrame:
     """Fit the served model on stored tables, save it, and report its test error."""
-    train = spark.read.parquet(train_path)
-    test = spark.read.parquet(test_path)
+    train = read_table(spark, train_path)
+    test = read_table(spark, test_path)
     model = fz.fit(train, **SERVED)
     save_model(model, model_path)
     err = fz.prediction_error(fz.score_pairs(model, test)).first()
@@ -93,7 +84,7 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the test rows with a fitted model and with its saved copy."""
     model, _, test = fit_served_model(spark, tables_dir)
     path = save_model(model, scratch_path(spark, "model"))
-    reloaded = load_model(path)
+    reloaded = load_model(spark, path)
     first = fz.predict(model, test).withColumnRenamed("prediction", "p1")
     both = fz.predict(reloaded, first).withColumnRenamed("prediction", "p2")
     m = both.agg(F.count("*").alias("n"), F.max(F.abs(F.col("p1") - F.col("p2"))).alias("d")).first()
@@ -105,14 +96,12 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_tuning_job(spark: SparkSession, train_path: str, test_path: str, trials_path: str, model_path: str,
                    reg_params: list[float] = fz.REG_PARAMS, max_iters: list[int] = fz.MAX_ITERS) -> DataFrame:
     """Fit the grid, store the trials table and save the best model at ``model_path``."""
-    trials, best = fz.tune(spark.read.parquet(train_path), spark.read.parquet(test_path), reg_params, max_iters)
-    rows = [(t.trial, float(t.reg_param), int(t.max_iter), int(t.n_scored), int(t.n_cold),
-             None if t.rmse is None else float(t.rmse)) for t in trials]
-    schema = "trial int, reg_param double, max_iter int, n_scored bigint, n_cold bigint, rmse double"
-    write_parquet(spark.createDataFrame(rows, schema).coalesce(1), trials_path)
+    trials, models = fz.tune(read_table(spark, train_path), [read_table(spark, test_path)], reg_params, max_iters)
+    stored = store_table(trials[0].coalesce(1), trials_path)
+    best = fz.best_trial(stored).first()
     if best is not None:
-        save_model(best, model_path)
-    return spark.read.parquet(trials_path)
+        save_model(models[best["trial"]], model_path)
+    return stored
 
 
 def tune_als_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,10 +153,10 @@ def recommend_for_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_single_user_job(spark: SparkSession, train_path: str, movies_path: str, model_path: str,
                         n: int = 139, k: int = TOP_K) -> DataFrame:
     """The k best movies, with titles, for the n-th smallest training user."""
-    model = load_model(model_path)
-    user = popularity.nth_user(spark.read.parquet(train_path), n)
+    model = load_model(spark, model_path)
+    user = popularity.nth_user(read_table(spark, train_path), n)
     recs = recommend.recommend_for_users(model, user, k)
-    return (recommend.attach_titles(recs, spark.read.parquet(movies_path))
+    return (recommend.attach_titles(recs, read_table(spark, movies_path))
             .select("user_id", "rank", "movie_id", "title", "score"))
 
 
@@ -239,8 +228,8 @@ def run_export_job(spark: SparkSession, train_path: str, model_path: str, url: s
 
     Returns the rows written. ``numPartitions`` in ``properties`` limits the connections.
     """
-    model = load_model(model_path)
-    users = spark.read.parquet(train_path).select("user_id")
+    model = load_model(spark, model_path)
+    users = read_table(spark, train_path).select("user_id")
     recs = recommend.recommend_for_users(model, users, k).checkpoint()
     export_jdbc(recs, url, table, properties)
     return recs
@@ -265,11 +254,11 @@ def run_upsert_job(spark: SparkSession, train_path: str, model_path: str, store_
     The version is written to ``out_path`` while readers keep the old one;
     with ``table_name`` the catalog table then points at the new version.
     """
-    model = load_model(model_path)
-    users = spark.read.parquet(train_path).select("user_id")
+    model = load_model(spark, model_path)
+    users = read_table(spark, train_path).select("user_id")
     new = (recommend.recommend_for_users(model, users, k)
            .withColumn("updated_at", F.lit(run_time).cast("timestamp")))
-    merged = upsert_by_key(spark.read.parquet(store_path), new, list(keys))
+    merged = upsert_by_key(read_table(spark, store_path), new, list(keys))
     write_parquet(merged, out_path)
     if table_name:
         return register_table(spark, table_name, out_path)
@@ -296,11 +285,11 @@ def run_refresh_job(spark: SparkSession, ratings_path: str, drop_lines_path: str
     """
     drop = ingest.ingest_ratings(read_lines(spark, drop_lines_path))
     write_parquet(drop.rejects, f"{out_dir}/rejects")
-    merged = quality.merge_rating_drop(spark.read.parquet(ratings_path), drop.rows)
+    merged = quality.merge_rating_drop(read_table(spark, ratings_path), drop.rows)
     write_parquet(merged.select("user_id", "movie_id", "rating", "ts"), f"{out_dir}/ratings")
     run_split_job(spark, f"{out_dir}/ratings", f"{out_dir}/train", f"{out_dir}/test")
     run_fit_job(spark, f"{out_dir}/train", f"{out_dir}/test", f"{out_dir}/model").collect()
-    model = load_model(f"{out_dir}/model")
+    model = load_model(spark, f"{out_dir}/model")
     write_parquet(recommend.recommend_for_users(model, None, k), f"{out_dir}/recommendations")
     return spark.read.parquet(f"{out_dir}/recommendations")
 
@@ -493,21 +482,10 @@ def tune_als_grid_validation(spark: SparkSession, tables_dir: str, validation_sh
     out = scratch_path(spark, "validate-grid")
     for name, df in (("fit", fit_rows), ("val", val_rows), ("test", test)):
         write_parquet(df, f"{out}/{name}")
-    fit_rows, val_rows, test = (spark.read.parquet(f"{out}/{n}").persist() for n in ("fit", "val", "test"))
-    try:
-        est = fz.als(rank=1, num_blocks=max(2, spark.sparkContext.defaultParallelism))
-        grid = [{est.regParam: r, est.maxIter: m} for r in fz.REG_PARAMS for m in fz.MAX_ITERS]
-        trials = []
-        for i, model in est.fitMultiple(fit_rows, grid):
-            val = fz.prediction_error(fz.score_pairs(model, val_rows)).first()["rmse"]
-            tst = fz.prediction_error(fz.score_pairs(model, test)).first()["rmse"]
-            trials.append((i + 1, float(grid[i][est.regParam]), int(grid[i][est.maxIter]), val, tst))
-    finally:
-        for df in (fit_rows, val_rows, test):
-            df.unpersist()
-    trials.sort()
-    ok = [t for t in trials if t[3] is not None and t[3] == t[3]]
-    best = min(ok, key=lambda t: (t[3], t[0]))[0] if ok else None
-    rows = [(*t, t[0] == best) for t in trials]
-    return spark.createDataFrame(
-        rows, "trial int, reg_param double, max_iter int, val_rmse double, test_rmse double, chosen boolean")
+    fit_rows, val_rows, test = (spark.read.parquet(f"{out}/{n}") for n in ("fit", "val", "test"))
+    (validated, tested), _ = fz.tune(fit_rows, [val_rows, test])
+    best = fz.best_trial(validated).first()
+    chosen = F.lit(False) if best is None else F.col("trial") == best["trial"]
+    return validated.withColumnRenamed("rmse", "val_rmse") \
+        .join(tested.select("trial", F.col("rmse").alias("test_rmse")), "trial") \
+        .select("trial", "reg_param", "max_iter", "val_rmse", "test_rmse", chosen.alias("chosen"))

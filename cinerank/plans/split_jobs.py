@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import popularity, split
 from cinerank.session import scratch_path
-from cinerank.sources.tables import load, write_parquet
+from cinerank.sources.tables import load, read_table, store_table
 
 
 def train_and_test(spark: SparkSession, tables_dir: str,
@@ -24,14 +24,14 @@ def run_split_job(spark: SparkSession, ratings_path: str, train_path: str, test_
                   fraction: float = split.FRACTION) -> split.SplitPlan:
     """Store the oldest share of ratings as ``train`` and the newest as ``test``.
 
-    Both folders are replaced.  The plan is computed once and both sets are
+    Tables are paths or catalog names, and both outputs are replaced.  The plan is computed once and both sets are
     written from the same boundaries, so they never share a position.
     """
-    ratings = spark.read.parquet(ratings_path)
+    ratings = read_table(spark, ratings_path)
     plan = split.plan_split(ratings, fraction)
     cols = ["user_id", "movie_id", "rating"]
-    write_parquet(split.set_rows(ratings, plan, "train").select(*cols), train_path)
-    write_parquet(split.set_rows(ratings, plan, "test").select(*cols), test_path)
+    store_table(split.set_rows(ratings, plan, "train").select(*cols), train_path)
+    store_table(split.set_rows(ratings, plan, "test").select(*cols), test_path)
     return plan
 
 
@@ -79,10 +79,8 @@ def cold_users_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_popular_job(spark: SparkSession, train_path: str, movies_path: str, popular_path: str,
                     k: int = popularity.TOP_K) -> DataFrame:
     """Store the k most-rated training movies with titles, replacing the old list."""
-    train = spark.read.parquet(train_path)
-    movies = spark.read.parquet(movies_path)
-    write_parquet(popularity.popular_titles(train, movies, k), popular_path)
-    return spark.read.parquet(popular_path)
+    train, movies = read_table(spark, train_path), read_table(spark, movies_path)
+    return store_table(popularity.popular_titles(train, movies, k), popular_path)
 
 
 def popular_titles_job(spark: SparkSession, tables_dir: str, k: int = popularity.TOP_K) -> DataFrame:

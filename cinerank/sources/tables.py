@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,3 +39,24 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
+
+
+def read_table(spark: SparkSession, source: str) -> DataFrame:
+    """A stored table by its catalog name, or by the path of its Parquet folder (which has a slash)."""
+    return spark.read.parquet(source) if "/" in source else spark.table(source)
+
+
+def store_table(df: DataFrame, target: str) -> DataFrame:
+    """Replace the table ``target``, a catalog name or a path as in ``read_table``, and read it back.
+
+    A named table gets a new folder in the warehouse and then switches to it, so its readers
+    always find it and ``df`` may be computed from the version that it replaces. Earlier
+    folders stay until they are removed from outside.
+    """
+    spark = df.sparkSession
+    if "/" in target:
+        write_parquet(df, target)
+        return spark.read.parquet(target)
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{target}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return register_table(spark, target, path)

@@ -14,13 +14,15 @@ there and stops.
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinerank.operators import recommend
 from cinerank.operators.messages import decode_messages
+from cinerank.operators.rank_one import FactorModel
+from cinerank.sources.models import load_model, only_users
+from cinerank.sources.tables import read_table
 from cinerank.streaming.sinks import KeyLedger, write_batch
 
 SERVING_TRIGGER = {"processingTime": "5 seconds"}
@@ -203,7 +205,7 @@ def start_new_user_rate(stream: DataFrame, known_users: DataFrame, out_root: str
 
 # serving ----------------------------------------------------------------------------------
 
-def personalised_answers(requests: DataFrame, model: ALSModel, k: int = 5) -> DataFrame:
+def personalised_answers(requests: DataFrame, model: FactorModel, k: int = 5) -> DataFrame:
     """One full top-k list per request of a user the model knows."""
     lists = recommend.recommend_for_users(model, requests.select("user_id"), k)
     return requests.select("partition", "offset", "user_id").join(lists, "user_id") \
@@ -227,8 +229,9 @@ def start_serving(stream: DataFrame, model_path: str, popular_path: str,
                   trigger: dict = SERVING_TRIGGER, k: int = 5, split_root: str | None = None) -> StreamingQuery:
     """Answer every message: the model's list for known users, the popular list for new ones.
 
-    The model is loaded from ``model_path`` in every micro-batch, so a model
-    saved over that path takes effect at the next batch.  Known users are those
+    The model served from ``model_path`` is looked up in every micro-batch, so a model
+    saved there takes effect at the next batch while a running one keeps its own, and
+    only the vectors near the batch's users are read.  Known users are those
     of the loaded model, so every message gets one of the two lists.
     ``split_root`` optionally also stores the personalised and popular parts.
     """
@@ -247,12 +250,13 @@ def start_serving(stream: DataFrame, model_path: str, popular_path: str,
             batch = ledger.fresh(raw, batch_id).persist()
             write_batch(batch.where(F.col("status") == "invalid")
                         .select("topic", "partition", "offset", "key", "value", "reason"), dead_letter_root, batch_id)
-            model = ALSModel.load(model_path)
-            requests = route_batch(batch.where(F.col("status") == "ok"),
+            valid = batch.where(F.col("status") == "ok")
+            model = only_users(load_model(spark, model_path), valid)
+            requests = route_batch(valid,
                                    model.userFactors.select(F.col("id").cast("long").alias("user_id"))).persist()
-            movies = spark.read.parquet(movies_path).select("movie_id", "title")
+            movies = read_table(spark, movies_path).select("movie_id", "title")
             known = personalised_answers(requests.where(F.col("is_known")), model, k)
-            new = popular_answers(requests.where(~F.col("is_known")), spark.read.parquet(popular_path), k)
+            new = popular_answers(requests.where(~F.col("is_known")), read_table(spark, popular_path), k)
             answers = (known.join(movies, "movie_id", "left").withColumn("source", F.lit("model"))
                        .unionByName(new.withColumn("score", F.lit(None).cast("double"))
                                     .withColumn("source", F.lit("popular")))

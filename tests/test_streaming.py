@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import factorization as fz
 from cinerank.operators import popularity
 from cinerank.schemas import MESSAGES
+from cinerank.sources.models import save_model
 from cinerank.streaming import jobs
 from cinerank.streaming.sinks import read_batches
 from cinerank.streaming.source import read_rating_stream
@@ -36,7 +37,7 @@ def setup_serving(spark, root, reg=1.0):
     movies = spark.createDataFrame([(m, f"Movie {m}") for m in range(1, 11)], "movie_id long, title string")
     movies.write.mode("overwrite").parquet(f"{root}/movies")
     popularity.popular_titles(train, movies, 5).write.mode("overwrite").parquet(f"{root}/popular")
-    fz.fit(train, rank=1, max_iter=10, reg_param=reg).write().overwrite().save(f"{root}/model")
+    save_model(fz.fit(train, rank=1, max_iter=10, reg_param=reg), f"{root}/model")
     return train
 
 
@@ -81,7 +82,7 @@ def test_replaced_model_takes_effect(spark, scratch):
     write_messages(spark, f"{scratch}/topic", "b1", [message(0, "1|5|4.0", 1)])
     start(spark, scratch)
     replacement = fz.fit(train, rank=1, max_iter=10, reg_param=0.01)
-    replacement.write().overwrite().save(f"{scratch}/model")
+    save_model(replacement, f"{scratch}/model")
     write_messages(spark, f"{scratch}/topic", "b2", [message(1, "1|6|3.0", 5)])
     start(spark, scratch)
     answers = read_batches(spark, f"{scratch}/answers", ANSWERS)
