@@ -18,6 +18,17 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument(f"--{name}-out", required=True)
     c.add_argument("--rejects", required=True)
 
+    i = sub.add_parser("ingest", help="load and store one raw export")
+    i.add_argument("--source", required=True, choices=("links", "movies", "ratings", "tags"))
+    for name in ("lines", "out", "rejects"):
+        i.add_argument(f"--{name}", required=True)
+
+    b = sub.add_parser("bootstrap", help="from the four raw exports to tables, model and lists, so that serving can start")
+    for name in ("links", "movies", "ratings", "tags"):
+        b.add_argument(f"--{name}-lines", required=True)
+    b.add_argument("--tables", required=True, help="put before every table name: 'shop.' or '/data/shop/'")
+    b.add_argument("--model", required=True)
+
     s = sub.add_parser("split", help="store the oldest 60%% of ratings as train, the newest 40%% as test")
     s.add_argument("--ratings", required=True)
     s.add_argument("--train", required=True)
@@ -65,6 +76,10 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--topic", required=True)
     pub.add_argument("--bootstrap", required=True)
 
+    fo = sub.add_parser("fold-in", help="store lists for users whom the saved model does not know")
+    for name in ("messages", "model", "lists"):
+        fo.add_argument(f"--{name}", required=True)
+
     sv = sub.add_parser("serve", help="answer rating messages until stopped")
     sv.add_argument("--topic", required=True)
     sv.add_argument("--bootstrap", required=True)
@@ -82,6 +97,12 @@ def main(argv: list[str] | None = None) -> None:
         names = ("links", "movies", "ratings", "tags")
         ingest_jobs.run_catalog_job(spark, {n: getattr(args, f"{n}_lines") for n in names},
                                     {n: getattr(args, f"{n}_out") for n in names}, args.rejects).show()
+    elif args.job == "ingest":
+        ingest_jobs.run_ingest_job(spark, args.source, args.lines, args.out, args.rejects).groupBy().count().show()
+    elif args.job == "bootstrap":
+        from cinerank.plans.bootstrap_jobs import run_bootstrap_job
+        run_bootstrap_job(spark, {n: getattr(args, f"{n}_lines") for n in ("links", "movies", "ratings", "tags")},
+                          args.tables, args.model).show()
     elif args.job == "split":
         print(split_jobs.run_split_job(spark, args.ratings, args.train, args.test, args.fraction))
     elif args.job == "popular":
@@ -102,6 +123,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "publish":
         stream_jobs.run_publish_job(spark, args.test, args.topic,
                                     options={"kafka.bootstrap.servers": args.bootstrap})
+    elif args.job == "fold-in":
+        model_jobs.run_fold_in_job(spark, args.messages, args.model, args.lists).groupBy().count().show()
     elif args.job == "serve":
         from cinerank.streaming import jobs
         from cinerank.streaming.source import read_rating_stream

@@ -29,12 +29,14 @@ def popular_titles(train: DataFrame, movies: DataFrame, k: int = TOP_K) -> DataF
     """``rank, movie_id, title, n_ratings`` of the k most-rated movies.
 
     The limit comes first and titles are attached afterwards, so a top movie
-    missing from the catalogue leaves a gap instead of being refilled.  The
+    missing from the catalogue leaves a gap instead of being refilled, and one
+    that the catalogue holds several times stands once, with its first title.  The
     k-row side is broadcast; its size is bounded by ``k``.
     """
     top = top_movies(rating_counts(train), k)
     return (movies.select("movie_id", "title")
             .join(F.broadcast(top), "movie_id")
+            .groupBy("rank", "movie_id", "n_ratings").agg(F.min("title").alias("title"))
             .select("rank", "movie_id", "title", "n_ratings"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.sources import ingest
-from cinerank.sources.tables import load, register_table, write_parquet
+from cinerank.sources.tables import load, register_table, store_table, write_parquet
 from cinerank.session import scratch_path
 
 SOURCES = ("links", "movies", "ratings", "tags")
@@ -77,24 +77,44 @@ def load_catalog_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_catalog_job(spark, line_paths, out_paths, f"{out}/rejects")
 
 
+def run_ingest_job(spark: SparkSession, source: str, lines_path: str, target: str, rejects_target: str) -> DataFrame:
+    """Load one export (``links``, ``movies``, ``ratings`` or ``tags``) and store its rows, replacing earlier ones.
+
+    ``target`` and ``rejects_target`` are paths or catalog names; refused lines are stored
+    with their reason. Returns the stored rows.
+    """
+    classify, columns = ingest.CLASSIFIERS[source]
+    classified = classify(read_lines(spark, lines_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store_table(classified.where(F.col("status") == "rejected").select("value", "reason"), rejects_target)
+        return store_table(classified.where(F.col("status") == "ok").select(*columns), target)
+    finally:
+        classified.unpersist()
+
+
+def _ingest(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
+    out = scratch_path(spark, source)
+    return run_ingest_job(spark, source, f"{tables_dir}/{LINE_TABLES[source]}.parquet", f"{out}/rows", f"{out}/rejects")
+
+
 def _lines(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
     return load(spark, tables_dir, LINE_TABLES[source]).select("value")
 
 
 def ingest_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_links(_lines(spark, tables_dir, "links")).rows
+    return _ingest(spark, tables_dir, "links")
 
 
 def ingest_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_movies(_lines(spark, tables_dir, "movies")).rows
+    return _ingest(spark, tables_dir, "movies")
 
 
 def ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_ratings(_lines(spark, tables_dir, "ratings")).rows
+    return _ingest(spark, tables_dir, "ratings")
 
 
 def ingest_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_tags(_lines(spark, tables_dir, "tags")).rows
+    return _ingest(spark, tables_dir, "tags")
 
 
 def parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

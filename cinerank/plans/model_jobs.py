@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import baselines, factorization as fz, popularity, quality, recommend, similarity, split
+from cinerank.operators import baselines, factorization as fz, fold_in, messages, popularity, quality, recommend, similarity, split
 from cinerank.operators.rank_one import FactorModel
 from cinerank.plans.split_jobs import SPLIT_CTE, run_split_job, train_and_test
 from cinerank.session import local_path, scratch_path
@@ -192,6 +192,25 @@ def similar_movies_by_factors(spark: SparkSession, tables_dir: str) -> DataFrame
     return similarity.similar_by_vectors(vectors, TOP_K)
 
 
+def run_fold_in_job(spark: SparkSession, messages_path: str, model_path: str, lists_path: str, k: int = TOP_K) -> DataFrame:
+    """Store lists for the users of delivered rating messages whom the saved model does not know.
+
+    Redelivered messages count once; the model is only read.
+    """
+    model = load_model(spark, model_path)
+    valid = messages.valid_messages(read_table(spark, messages_path)).dropDuplicates(messages.MESSAGE_KEY)
+    new = valid.join(fz.user_vectors(model).select("user_id"), "user_id", "left_anti")
+    return store_table(fold_in.recommend_for_new_users(model, new.select("user_id", "movie_id", "rating"), k), lists_path)
+
+
+def fold_in_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lists for new users from their first messages, by the vectors of a rank-10 model."""
+    train, _ = train_and_test(spark, tables_dir)
+    out = scratch_path(spark, "fold-in")
+    save_model(fz.fit(train, rank=10, max_iter=10, reg_param=0.1), f"{out}/model")
+    return run_fold_in_job(spark, f"{tables_dir}/rating_messages.parquet", f"{out}/model", f"{out}/lists")
+
+
 def ranking_metrics_at_k(spark: SparkSession, tables_dir: str, k: int = TOP_K, relevant_from: float = 4.0) -> DataFrame:
     """Precision, recall and hit rate of the top-k lists against high test ratings."""
     model, train, test = fit_served_model(spark, tables_dir)

@@ -254,7 +254,7 @@ def start_serving(stream: DataFrame, model_path: str, popular_path: str,
             model = only_users(load_model(spark, model_path), valid)
             requests = route_batch(valid,
                                    model.userFactors.select(F.col("id").cast("long").alias("user_id"))).persist()
-            movies = read_table(spark, movies_path).select("movie_id", "title")
+            movies = read_table(spark, movies_path).groupBy("movie_id").agg(F.min("title").alias("title"))
             known = personalised_answers(requests.where(F.col("is_known")), model, k)
             new = popular_answers(requests.where(~F.col("is_known")), read_table(spark, popular_path), k)
             answers = (known.join(movies, "movie_id", "left").withColumn("source", F.lit("model"))
