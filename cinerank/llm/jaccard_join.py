@@ -34,6 +34,8 @@ FREQUENT = 100_000
 REPEATED = 8
 # Documents hashed at once, and bytes of a text hashed at once.
 ROWS, BYTES = 2000, 1 << 20
+# N-grams that one group holds in memory while they are counted or put in order.
+GROUP = 500_000
 # Sets of a family that one task compares with as many others.
 FAMILY = 1500
 
@@ -252,8 +254,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows each get a row. A null id is never the smallest unless all ids of its component
     are null. Ids are 64-bit integers.
     """
-    spark = docs.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = texts.mapInPandas(_describe, "doc_id long, size long, node long, gram long").checkpoint()
     rows = described.where(F.col("gram").isNull()).select("doc_id", "size", F.when(F.col("size") > 0, F.col("node")).alias("node"))
@@ -261,6 +261,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram").collect()
     frequent = np.array([r[0] for r in often], np.int64).view(np.uint64)
 
+    # More documents make more groups, not larger ones.
+    parts = 1 + (rows.agg(F.sum("size")).first()[0] or 0) // GROUP
     sets = _shared_sets(texts.select("text"), frequent, parts).checkpoint()
     leading = sets.mapInPandas(_leading, "gram long, node long")
     hubs = leading.groupBy("gram").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
