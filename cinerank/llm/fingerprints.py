@@ -121,7 +121,9 @@ def _worker_sampler() -> Sampler:
 def fingerprint(texts: pd.Series) -> pd.Series:
     """``SLOTS`` numbers for each text. Null counts as the empty text; equal texts get equal numbers."""
     sampler = _worker_sampler()
-    return pd.Series([sampler.sign(t or "") for t in texts], dtype=object)
+    whole = texts.fillna("")
+    signed = {t: sampler.sign(t) for t in whole.unique()}
+    return pd.Series([signed[t] for t in whole], dtype=object)
 
 
 def likeness(one: Column, other: Column) -> Column:
