@@ -1,7 +1,8 @@
 """Prepares a corpus for language-model training, stage by stage.
 
 Every stage takes ``(spark, docs, tables)`` and returns a DataFrame, which is written and
-read again before the next one starts, so a run can go on after the last finished stage.
+read again before the next one starts. Rows may be repeated and ids or texts may be null: of
+equal texts one row stays, a text that is null or has no letters goes in the first stage.
 """
 
 from __future__ import annotations
@@ -15,8 +16,18 @@ from cinerank.llm import bpe, decontamination, exact_dedup, jaccard_join, langua
 from cinerank.session import scratch_path
 
 
+# Whole texts that travel to a Python worker at once.
+BATCH_ROWS = 2000
+
+
+def with_short_batches(spark: SparkSession) -> None:
+    """Texts can be long: let Spark hand fewer of them to Python at once, so that workers stay small."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without any letter; the others get the language that the model tells."""
+    with_short_batches(spark)
     known = language.add_languages(docs, language.fit_languages(docs)).where(F.col("_lang") != language.UNKNOWN)
     return known.select(*[F.col("_lang").alias("lang") if c == "lang" else c for c in docs.columns])
 
@@ -28,6 +39,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group that is connected by similar word 5-grams."""
+    with_short_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -38,6 +50,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The tokens of each document that is left."""
+    with_short_batches(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe.encode_texts(docs, tokenizer).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"))
 
