@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
 from cinerank.llm.joins import keep_marked, small
+from cinerank.llm.packing import split_packed, unpacked
 
 WORDS = 5
 # Two sets are similar when SHARED * overlap >= TOTAL * (size + size): a Jaccard similarity of 3/4.
@@ -38,6 +39,8 @@ ROWS, BYTES = 2000, 1 << 20
 GROUP = 500_000
 # Sets of a family that one task compares with as many others.
 FAMILY = 1500
+# Bytes of the table that says which n-grams the sets hold that walk the trie together.
+TABLE = 1 << 24
 
 _MULTIPLIER = 0x9E3779B97F4A7C17
 _BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -119,18 +122,6 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": None, "size": counts[often], "node": None, "gram": grams[often].view(np.int64)})
 
 
-def _split(part: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
-    """One row for each value of ``part``, with the packed values that belong to it."""
-    order = np.argsort(part, kind="stable")
-    keys, starts = np.unique(part[order], return_index=True)
-    return pd.DataFrame({"part": keys.astype(np.int32)} | {
-        k: [x.tobytes() for x in np.split(v[order], starts[1:])] if len(keys) else [] for k, v in columns.items()})
-
-
-def _unpacked(values: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(values), kind)
-
-
 def _shared_sets(texts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
     """``node, size, grams`` of each set that may have a similar one: its shared n-grams in global order, packed."""
 
@@ -143,11 +134,11 @@ def _shared_sets(texts: DataFrame, frequent: np.ndarray, parts: int) -> DataFram
             owner = np.repeat(np.arange(len(nodes), dtype=np.uint16), sizes)
             # Frequent n-grams need no count, so they go wherever their node goes.
             place = np.where(np.isin(grams, frequent), _mixed(nodes)[owner], grams) >> np.uint64(32)
-            found = _split(place * np.uint64(parts) >> np.uint64(32), grams=grams, owner=owner)
+            found = split_packed(place * np.uint64(parts) >> np.uint64(32), grams=grams, owner=owner)
             yield found.assign(nodes=nodes.tobytes(), sizes=sizes.tobytes())
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        grams = _unpacked(group["grams"], np.uint64)
+        grams = unpacked(group["grams"], np.uint64)
         nodes = np.concatenate([np.frombuffer(n, np.uint64)[np.frombuffer(o, np.uint16)]
                                 for n, o in zip(group["nodes"], group["owner"])])
         sizes = np.concatenate([np.frombuffer(n, np.uint32)[np.frombuffer(o, np.uint16)]
@@ -162,11 +153,11 @@ def _shared_sets(texts: DataFrame, frequent: np.ndarray, parts: int) -> DataFram
         # The upper bits hold how frequent an n-gram is, so numbers sort in the global order.
         ranked = (level << np.uint64(58)) | (grams >> np.uint64(6))
         place = (_mixed(nodes[shared]) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-        return _split(place, grams=ranked[shared], nodes=nodes[shared], sizes=sizes[shared])
+        return split_packed(place, grams=ranked[shared], nodes=nodes[shared], sizes=sizes[shared])
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
-        grams, nodes = _unpacked(group["grams"], np.uint64), _unpacked(group["nodes"], np.uint64)
-        sizes = _unpacked(group["sizes"], np.uint32)
+        grams, nodes = unpacked(group["grams"], np.uint64), unpacked(group["nodes"], np.uint64)
+        sizes = unpacked(group["sizes"], np.uint32)
         order = np.lexsort((grams, nodes))
         grams, nodes, sizes = grams[order], nodes[order], sizes[order]
         names, starts, counts = np.unique(nodes, return_index=True, return_counts=True)
@@ -199,7 +190,7 @@ def similar_sets(sets: list[np.ndarray], sizes: np.ndarray) -> list[tuple[int, i
     held = np.array([len(p) for p in paths])
     sizes = sizes[order].astype(np.int64)
     found = []
-    width = max(1, (1 << 26) // max(1, len(grams)))
+    width = max(1, TABLE // max(1, len(grams)))
     for begin in range(0, len(order), width):
         walkers = np.arange(begin, min(begin + width, len(order)))
         holds = np.zeros((len(grams), len(walkers)), np.uint8)
@@ -231,9 +222,8 @@ def similar_sets(sets: list[np.ndarray], sizes: np.ndarray) -> list[tuple[int, i
     return found
 
 
-def _link(group: pd.DataFrame) -> pd.DataFrame:
-    """Links of one family that connect all its similar sets: one for each set at most."""
-    nodes = group["node"].to_numpy()
+def connecting_links(nodes: np.ndarray, sets: list[np.ndarray], sizes: np.ndarray) -> pd.DataFrame:
+    """``a, b``: links that connect all similar sets, one for each set at most; see ``similar_sets``."""
     top = list(range(len(nodes)))
 
     def root(i: int) -> int:
@@ -241,11 +231,28 @@ def _link(group: pd.DataFrame) -> pd.DataFrame:
             top[i] = i = top[top[i]]
         return i
 
-    for i, j in similar_sets([np.frombuffer(g, np.uint64) for g in group["grams"]], group["size"].to_numpy()):
+    for i, j in similar_sets(sets, sizes):
         top[root(j)] = root(i)
     return pd.DataFrame([(nodes[i], nodes[root(i)]) for i in range(len(nodes)) if root(i) != i], columns=["a", "b"])
 
 
+def _link(group: pd.DataFrame) -> pd.DataFrame:
+    return connecting_links(group["node"].to_numpy(), [np.frombuffer(g, np.uint64) for g in group["grams"]],
+                            group["size"].to_numpy())
+
+
+def in_blocks(members: DataFrame, family: str, size: int = FAMILY) -> DataFrame:
+    """``members`` (``node`` and the name of its family) once for each pair of blocks to compare, ``low`` and ``high``.
+
+    A family of up to ``size`` nodes is one block. Any two nodes of a larger one meet in some pair of blocks.
+    """
+    blocks = members.groupBy(family).agg(F.ceil(F.count(F.lit(1)) / size).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    return members.join(blocks, family).withColumn("own", own) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("blocks", "own", "other")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -269,12 +276,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     families = connected_components(
         leading.join(hubs, "gram").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
-    blocks = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / FAMILY).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    members = sets.join(families, "node").join(blocks, "component").withColumn("own", own) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    links = members.groupBy("component", F.least("own", "other"), F.greatest("own", "other")).applyInPandas(
-        _link, "a long, b long")
+    links = in_blocks(sets.join(families, "node"), "component").groupBy("component", "low", "high") \
+        .applyInPandas(_link, "a long, b long")
     linked = connected_components(links).withColumnRenamed("component", "linked")
 
     placed = rows.join(linked, "node", "left").withColumn("linked", F.coalesce("linked", "node"))

@@ -1,7 +1,8 @@
 """Removes lines that nearly repeat another line anywhere in the corpus.
 
-Each line is a set of character 5-grams with a MinHash signature. Lines that agree in a
-band of it are candidates; those whose exact Jaccard similarity reaches the threshold are
+Each line is a set of character 5-grams with a MinHash signature. All lines that agree in
+a band of it are compared: a few lines pair by pair, many by a join that shares the work
+along common 5-grams. Lines whose exact Jaccard similarity reaches the threshold are
 joined, and of each connected group the first line stays.
 """
 
@@ -15,12 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
+from cinerank.llm.jaccard_join import connecting_links, in_blocks
 from cinerank.llm.joins import small
+from cinerank.llm.packing import split_packed, unpacked
 
 CHARS = 5
 SIMILARITY = 0.75
 # A pair at the threshold shares a band with probability 0.992, one at 0.1 with 0.0002.
 BANDS, BAND_ROWS = 18, 5
+# Lines of a band up to which each pair of them is compared on its own.
+FEW = 6
+# Names of bands that one group holds in memory.
+GROUP = 500_000
 # Bytes of the sketch that is compared before the lines are, and the share of them that must be equal.
 SKETCH, LIKELY = 32, 0.5
 # Characters hashed at once, few enough for a processor's cache.
@@ -76,53 +83,50 @@ def _band_names(lines: pd.Series) -> np.ndarray:
     return (names ^ (names >> np.uint64(32))).T.ravel()
 
 
-def _candidates(bands: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs ``a, b`` that connect the lines of each band, and the places of each band's smallest and largest line.
+def _band_pairs(bands: np.ndarray, nodes: np.ndarray) -> pd.DataFrame:
+    """What to compare: pairs ``a, b`` of the lines in small bands, and the lines ``a`` of each large band.
 
-    Every line of a band is paired with the smallest and with the one before it.
+    A large band is named by its lines in ``family``, so that bands with the same lines are one.
     """
     order = np.lexsort((nodes, bands))
     bands, nodes = bands[order], nodes[order]
-    opens = np.concatenate([[True], bands[1:] != bands[:-1]])[:len(bands)]
-    closes = np.concatenate([opens[1:], [True]])[:len(bands)]
-    smallest = nodes[np.flatnonzero(opens)][np.cumsum(opens) - 1]
-    later = np.flatnonzero(~opens)
-    pairs = np.concatenate([np.stack([smallest[later], nodes[later]]), np.stack([nodes[later - 1], nodes[later]])], 1)
-    pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
-    return pairs[0], pairs[1], order[opens | closes]
-
-
-def _dealt(part: np.ndarray, parts: int, **columns: np.ndarray) -> pd.DataFrame:
-    """Packed values for each part that the upper bits of ``part`` choose."""
-    part = (part >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64))
-    return pd.DataFrame({"part": np.arange(parts, dtype=np.int32)} | {
-        name: [x.tobytes() for x in np.split(values[order], cuts)] for name, values in columns.items()})
-
-
-def _candidate_pairs(lines: DataFrame, parts: int) -> DataFrame:
-    """``a, b``: pairs of lines that share a band, enough to connect all lines of each band.
-
-    Each batch pairs its own lines first and passes on two lines of a band at most, so a
-    band that very many lines share stays small.
-    """
+    new = np.concatenate([[True], (bands[1:] != bands[:-1]) | (nodes[1:] != nodes[:-1])])[:len(bands)]
+    bands, nodes = bands[new], nodes[new]
+    starts = np.flatnonzero(np.concatenate([[True], bands[1:] != bands[:-1]])[:len(bands)])
+    sizes = np.diff(starts, append=len(bands))
+    place = np.arange(len(bands)) - np.repeat(starts, sizes)
+    held = np.repeat(sizes, sizes)
+    pairs = [np.zeros((2, 0), np.uint64)]
+    for step in range(1, FEW):
+        later = np.flatnonzero((place >= step) & (held <= FEW))
+        pairs.append(np.stack([nodes[later - step], nodes[later]]))
+    a, b = np.unique(np.concatenate(pairs, 1), axis=1).view(np.int64)
+    many = held > FEW
+    mixed = (nodes ^ (nodes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(29)
+    names = np.add.reduceat(mixed * mixed, starts) if len(starts) else mixed
+    return pd.concat([pd.DataFrame({"a": a, "b": b, "family": None}), pd.DataFrame({
+        "a": nodes[many].view(np.int64), "b": None, "family": np.repeat(names, sizes)[many].view(np.int64)})]) \
+        .astype({"b": "Int64", "family": "Int64"})
+
+
+def _candidates(lines: DataFrame) -> DataFrame:
+    """``a, b, family``: all lines that share a band, as ``_band_pairs`` has them."""
+    # More lines make more groups, not larger ones.
+    parts = 1 + lines.count() * BANDS // GROUP
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.drop_duplicates("node")
             bands = _band_names(batch["line"])
-            nodes = np.repeat(batch["node"].to_numpy().astype(np.int64).view(np.uint64), BANDS)
-            a, b, ends = _candidates(bands, nodes)
-            yield _dealt(bands[ends], parts, band=bands[ends], node=nodes[ends]).merge(_dealt(b, parts, a=a, b=b), on="part")
+            yield split_packed((bands >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), band=bands,
+                               node=np.repeat(batch["node"].to_numpy().astype(np.int64), BANDS))
 
     def pair(group: pd.DataFrame) -> pd.DataFrame:
-        band, node, a, b = (np.frombuffer(b"".join(group[c]), np.uint64) for c in ("band", "node", "a", "b"))
-        more_a, more_b, _ = _candidates(band, node)
-        return pd.DataFrame({"a": np.concatenate([a, more_a]).view(np.int64), "b": np.concatenate([b, more_b]).view(np.int64)})
+        return _band_pairs(unpacked(group["band"], np.uint64), unpacked(group["node"], np.uint64))
 
-    return lines.select("node", "line").mapInPandas(deal, "part int, band binary, node binary, a binary, b binary") \
-        .groupBy("part").applyInPandas(pair, "a long, b long").distinct()
+    return lines.select("node", "line").mapInPandas(deal, "part int, band binary, node binary") \
+        .groupBy("part").applyInPandas(pair, "a long, b long, family long").distinct()
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,25 +142,43 @@ def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[(one == other).mean(1) >= LIKELY, ["a", "b"]]
 
 
-def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs whose sets of 5-grams have the exact Jaccard similarity."""
+def _line_grams(lines: pd.Series) -> np.ndarray:
+    """Distinct 5-grams of each line, below the number of the line."""
+    hashes, starts = char_grams(lines.tolist())
+    line = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(starts, append=len(hashes)))
+    found = np.sort(line << np.uint64(32) | hashes)
+    return found[np.concatenate([[True], found[1:] != found[:-1]])]
 
-    def grams(lines: pd.Series) -> np.ndarray:
-        """Distinct 5-grams below the number of their line."""
-        hashes, starts = char_grams(lines.tolist())
-        line = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(starts, append=len(hashes)))
-        found = np.sort(line << np.uint64(32) | hashes)
-        return found[np.concatenate([[True], found[1:] != found[:-1]])]
 
+def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs whose sets of 5-grams have the exact Jaccard similarity."""
     for batch in batches:
         for block in _blocks(batch["line_a"] + batch["line_b"]):
             part = batch.iloc[block]
-            both = np.sort(np.concatenate([grams(part["line_a"]), grams(part["line_b"])]))
+            both = np.sort(np.concatenate([_line_grams(part["line_a"]), _line_grams(part["line_b"])]))
             shared = both[1:][both[1:] == both[:-1]]
             total, common = (np.bincount((x >> np.uint64(32)).astype(np.int64), minlength=len(part)) for x in (both, shared))
             yield part.loc[common >= SIMILARITY * (total - common), ["a", "b"]]
 
 
+def _similar_in_family(group: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect all similar lines of a large band."""
+    found = _line_grams(group["line"])
+    line = (found >> np.uint64(32)).astype(np.int64)
+    _, which, counts = np.unique(found & np.uint64(0xFFFFFFFF), return_inverse=True, return_counts=True)
+    # Rare 5-grams come first in the order; those of a single line cannot be shared.
+    rank = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint64)[which]
+    sizes = np.bincount(line, minlength=len(group))
+    shared = counts[which] > 1
+    held = np.bincount(line[shared], minlength=len(group))
+    order = np.lexsort((rank[shared], line[shared]))
+    sets = np.split(rank[shared][order], np.cumsum(held)[:-1])
+    linkable = np.flatnonzero((held > 0) & (held >= SIMILARITY * sizes))
+    if not len(linkable):
+        return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+    return connecting_links(group["node"].to_numpy()[linkable], [sets[i] for i in linkable], sizes[linkable])
+
+
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_lines, n_dropped, text`` for every row of ``docs``, without lines that repeat an earlier one.
 
@@ -167,8 +189,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")) \
         .where(F.trim("line") != "").withColumn("node", F.xxhash64("line"))
-    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    pairs = _candidate_pairs(lines, parts).checkpoint()
+    candidates = _candidates(lines).checkpoint()
+    pairs = candidates.where(F.col("family").isNull()).select("a", "b")
 
     def ends(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
@@ -183,7 +205,13 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     likely = with_both(pairs, sketches, "sketch").mapInPandas(_likely, "a long, b long").checkpoint()
     likely_lines = ends(likely).dropDuplicates(["node"]).checkpoint()
     links = with_both(likely, likely_lines, "line").mapInPandas(_similar, "a long, b long")
-    groups = connected_components(links)
+
+    members = candidates.where(F.col("family").isNotNull()).select(F.col("a").alias("node"), "family")
+    member_lines = lines.join(small(members.select("node").distinct()), "node", "left_semi") \
+        .select("node", "line").dropDuplicates(["node"])
+    more = in_blocks(members, "family").join(member_lines, "node").groupBy("family", "low", "high") \
+        .applyInPandas(_similar_in_family, "a long, b long")
+    groups = connected_components(links.unionByName(more))
 
     # Only lines that occur again or have a similar one can be dropped.
     placed = lines.select("doc_id", "place", "node").join(groups, "node", "left") \

@@ -49,3 +49,25 @@ def test_odd_rows(spark):
     assert found[1] is None and found[2] == "" and found[3] == "a\n \n " and found[4] == "x" * 60_000 and found[5] == ""
     assert found[None] == "b"
     assert dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_pairs_inside_one_template_are_found(spark):
+    """Made-up lines of one template: nearly all similar pairs are found among thousands of other lines of their bands."""
+    rng = random.Random(9)
+
+    def word(size):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+
+    template, lines = word(100), []
+    for _ in range(1500):
+        own = word(10)
+        lines += [template + own + word(12), template + own + word(12)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+
+    def similar(one, other):
+        one, other = ({(x + "\n" * 4)[i:i + 5] for i in range(len(x))} for x in (one, other))
+        return len(one & other) >= 0.75 * len(one | other)
+
+    assert similar(lines[0], lines[1])
+    dropped = {r["doc_id"] for r in dedup_lines(docs).where("n_dropped > 0").collect()}
+    assert len([i for i in range(1, len(lines), 2) if i in dropped]) >= 0.98 * len(lines) / 2
