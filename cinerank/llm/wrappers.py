@@ -1,16 +1,20 @@
 """Main text of web pages by wrapper induction.
 
-The elements of a page that hold text form a tree in which repeated siblings are one
-node. The trees of a host's pages are aligned with its most frequent one by simple tree
-matching. Nodes whose text is the same on all pages are the template; the part of the
-tree that holds all text that varies is the content. An ``article`` or ``main`` with such
-text narrows it down, since menus and advertisements may vary as well.
+The elements of a page that hold text form a tree; only a run of paragraphs, list items
+or the like is one node. The trees of a host's pages are aligned with its most frequent one
+by simple tree matching. Nodes whose text is the same on most pages are constant. The part
+of the tree that holds all text that varies is the content, without sections in which
+nothing varies; a constant heading or paragraph beside text that varies belongs to it. An
+``article`` or ``main`` with such text narrows it down, since menus and advertisements may
+vary as well.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import sys
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,15 +35,11 @@ ASIDE_NAMES = set("ad ads advert advertisement banner comment comments cookie co
 MAIN = ("article", "main")
 # Stands in the name of a node between its tag and such hints.
 HINT = "?"
-# Pages from which text that all of them repeat counts as template inside the content, too.
-TEMPLATE_PAGES = 5
 # Elements that hold sections rather than text.
 CONTAINERS = {"html", "body", "article", "main", "section", "div", "table", "tbody", "tr", "td", "center", ""}
 # Elements that end an open paragraph or item of the same kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
-# Deeper elements count as part of the one at this depth.
-DEPTH = 60
 
 
 class PageTree(HTMLParser):
@@ -48,18 +48,36 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.nodes, self.known = [(-1, "")], {}
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        # Tag, node, whether its text is skipped, and whether it stands in an article, of each open element.
+        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.count = Counter([""])
         self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
         self.feed(html)
         self.close()
         self.end_block()
+        self.drop_empty()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.blocks.append((self.open[-1][1], text))
         self.text = []
 
+    def drop_empty(self) -> None:
+        """Leave out nodes without any text in them."""
+        held = {0, *(node for node, _ in self.blocks)}
+        for i in range(len(self.nodes) - 1, 0, -1):
+            if i in held:
+                held.add(self.nodes[i][0])
+        place = {node: i for i, node in enumerate(sorted(held))}
+        self.nodes = [(place.get(self.nodes[i][0], -1), self.nodes[i][1]) for i in place]
+        self.blocks = [(place[node], text) for node, text in self.blocks]
+
+    def end_element(self) -> str:
+        tag = self.open.pop()[0]
+        self.count[tag] -= 1
+        return tag
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in INLINE:
             if tag == "br":
@@ -68,30 +86,30 @@ class PageTree(HTMLParser):
         self.end_block()
         ends = {"p"} | ENDS.get(tag, set())
         while self.open[-1][0] in ends:
-            self.open.pop()
+            self.end_element()
         if tag in EMPTY:
             return
         hints = {w.strip("0123456789") for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()
                  if not ASIDE_NAMES.isdisjoint(w.replace("_", "-").split("-"))}
-        _, parent, skipped = self.open[-1]
-        inside = any(t in MAIN for t, _, _ in self.open)
+        _, parent, skipped, inside = self.open[-1]
         skipped = skipped or tag in ASIDE or tag == "header" and not inside
         name = tag + HINT + " ".join(sorted(hints)) if hints and tag not in ("html", "body", *MAIN) else tag
         node = parent
-        if not skipped and len(self.open) < DEPTH:
-            node = self.known.setdefault((parent, name), len(self.nodes))
+        if not skipped:
+            node = len(self.nodes) if tag in CONTAINERS else self.known.setdefault((parent, name), len(self.nodes))
             if node == len(self.nodes):
                 self.nodes.append((parent, name))
-        self.open.append((tag, node, skipped))
+        self.open.append((tag, node, skipped, inside or tag in MAIN))
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in INLINE or all(t != tag for t, _, _ in self.open):
+        if tag in INLINE or not self.count[tag]:
             return
         self.end_block()
-        while self.open.pop()[0] != tag:
+        while self.end_element() != tag:
             pass
 
     def handle_data(self, data: str) -> None:
@@ -117,20 +135,45 @@ def _children(tree: list) -> list[list[int]]:
     return found
 
 
+def _shapes(tree: list, below: list[list[int]], known: dict[tuple, int]) -> list[int]:
+    """A number for each node, the same for nodes with equal names and equal trees below them."""
+    found = [0] * len(tree)
+    for i in range(len(tree) - 1, -1, -1):
+        found[i] = known.setdefault((tree[i][1], *(found[c] for c in below[i])), len(known))
+    return found
+
+
 def match_trees(one: list, other: list) -> dict[int, int]:
     """Simple tree matching: the largest ordered alignment of equally named nodes, as ``{node of one: node of other}``."""
-    below_one, below_other = _children(one), _children(other)
+    if one == other:
+        return {i: i for i in range(len(one))}
+    below_one, below_other, known = _children(one), _children(other), {}
+    shape_one, shape_other = _shapes(one, below_one, known), _shapes(other, below_other, known)
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 1000 + 2 * len(one)))
 
     def match(a: int, b: int) -> list[tuple[int, int]]:
         rows, columns = below_one[a], below_other[b]
-        best: list[list[list]] = [[[] for _ in range(len(columns) + 1)] for _ in range(len(rows) + 1)]
-        for i, x in enumerate(rows):
+        found = [(a, b)]
+        # Equal trees at either end always belong to a largest alignment.
+        first, last = 0, 0
+        shortest = min(len(rows), len(columns))
+        while first < shortest and shape_one[rows[first]] == shape_other[columns[first]]:
+            found += match(rows[first], columns[first])
+            first += 1
+        while last < shortest - first and shape_one[rows[-1 - last]] == shape_other[columns[-1 - last]]:
+            found += match(rows[-1 - last], columns[-1 - last])
+            last += 1
+        rows, columns = rows[first:len(rows) - last], columns[first:len(columns) - last]
+        above: list[list] = [[] for _ in range(len(columns) + 1)]
+        for x in rows:
+            best: list[list] = [[]]
             for j, y in enumerate(columns):
-                options = [best[i][j + 1], best[i + 1][j]]
+                options = [above[j + 1], best[j]]
                 if one[x][1] == other[y][1]:
-                    options.append(best[i][j] + match(x, y))
-                best[i + 1][j + 1] = max(options, key=len)
-        return [(a, b), *best[-1][-1]]
+                    options.append(above[j] + match(x, y))
+                best.append(max(options, key=len))
+            above = best
+        return found + above[-1]
 
     return dict(match(0, 0))
 
@@ -166,23 +209,29 @@ def _asides(tree: list, varying: dict[int, int], constant: dict[int, int]) -> se
     return found
 
 
-def content_nodes(tree: list, varying: dict[int, int], constant: dict[int, int] | None = None,
-                  template: set[int] = frozenset()) -> list[int]:
+def content_nodes(tree: list, varying: dict[int, int], constant: dict[int, int] | None = None) -> list[int]:
     """Nodes of the part of ``tree`` that holds the content.
 
-    ``varying`` and ``constant`` have the characters of such text by node. Constant nodes
-    in ``template`` are left out where other text varies.
+    ``varying`` and ``constant`` have the characters of such text by node. Where nothing
+    varies, no template can be told, and all text counts as varying.
     """
+    if not varying:
+        varying, constant = constant or {}, {}
     below = _children(tree)
     asides = _asides(tree, varying, constant or {})
     weight = _sums(tree, varying, asides)
-    top = max((i for i in range(len(tree)) if tree[i][1] in MAIN and weight[i]), key=lambda i: weight[i], default=None)
+    # Of several with the same text the innermost counts: only constant text is left outside.
+    top = max((i for i in range(len(tree)) if tree[i][1] in MAIN and weight[i]), key=lambda i: (weight[i], i), default=None)
     if top is None:
         top = 0
-        # Only constant text may be left outside.
         while (inner := [c for c in below[top] if tree[c][1].split(HINT)[0] in CONTAINERS and weight[c] == weight[top] > 0]):
             top = inner[0]
-    return sorted(_below(tree, top) - asides - (template if weight[top] else set()))
+    content = _below(tree, top) - asides
+    if weight[top]:
+        for i in sorted(content - {top}):
+            if not weight[i] and (tree[i][0] not in content or tree[i][1].split(HINT)[0] in CONTAINERS):
+                content.remove(i)
+    return sorted(content)
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,7 +256,7 @@ def _induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         kept = [content_nodes(json.loads(tree), {s["node"]: s["chars"] for s in slots if not s["constant"]},
-                              {s["node"]: s["chars"] for s in slots if s["constant"]}, {s["node"] for s in slots if s["template"]})
+                              {s["node"]: s["chars"] for s in slots if s["constant"]})
                 for tree, slots in zip(batch["tree"], batch["slots"])]
         yield batch[["host", "tree"]].assign(content=kept)
 
@@ -217,9 +266,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``text`` has a line for each block of the article, in page order, and is empty where
     there is none, as for null html. Pages without a host in their URL form one host.
-    A host whose pages all say the same has no template, so all of their text is content.
-    Text inside the article that most of a host's pages have, always the same, is left out
-    if there are at least ``TEMPLATE_PAGES`` of them.
+    A host with one page, or whose pages all say the same, has no template. Sections that
+    say the same on more than half of a host's pages are left out, also inside the article.
     """
     kind = pages.schema["page_id"].dataType.simpleString()
     parsed = pages.select("page_id", "url", "html") \
@@ -238,10 +286,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     same = placed.where(F.col("aligned").isNotNull()).groupBy("host", "aligned") \
         .agg((F.min("low") == F.max("high")).alias("constant"), F.sum("pages").alias("held")) \
         .where("constant").join(hosts.select("host", "all_pages"), "host") \
-        .select("host", "aligned", "constant", ((F.col("held") >= TEMPLATE_PAGES) & (2 * F.col("held") > F.col("all_pages"))).alias("template"))
-    states = [F.coalesce(c, F.lit(False)).alias(c) for c in ("constant", "template")]
+        .where("held > 1 AND 2 * held > all_pages").select("host", "aligned", "constant")
     wrappers = placed.join(same, ["host", "aligned"], "left") \
-        .groupBy("host", "tree").agg(F.collect_list(F.struct("node", "chars", *states)).alias("slots")) \
+        .groupBy("host", "tree").agg(F.collect_list(F.struct("node", "chars", F.coalesce("constant", F.lit(False)).alias("constant"))).alias("slots")) \
         .mapInPandas(_select, "host string, tree string, content array<int>").checkpoint()
 
     kept = F.filter("blocks", lambda b: F.array_contains("content", b["node"]))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 from cinerank.llm.wrappers import content_nodes, extract_main_text, match_trees
 
 
@@ -53,6 +55,18 @@ def test_template_inside_the_article_is_left_out(spark):
     assert texts(spark, rows) == {i: f"Title {i}\nStory {i}" for i in range(6)}
 
 
+@pytest.mark.parametrize("count", [2, 4, 5, 50])
+def test_rules_are_the_same_for_any_number_of_pages(spark, count):
+    deep, end = "<div>" * 62, "</div>" * 62
+    bodies = [("<div>Menu Home About</div><div>Story {0}</div><div>Copyright ACME</div>", "Story {0}"),
+              (f"<div><ul><li>Menu {{0}}</ul></div>{deep}<article><p>Long story {{0}}</p></article>{end}", "Long story {0}"),
+              ("<article><h1>Same title</h1><p>Story {0}</p></article>", "Same title\nStory {0}"),
+              ("<div><div>Story {0}</div><div>Follow us</div><div>End {0}</div></div>", "Story {0}\nEnd {0}")]
+    rows = [(100 * k + i, f"http://h{k}.example/", f"<html><body>{body.format(i)}</body></html>")
+            for k, (body, _) in enumerate(bodies) for i in range(count)]
+    assert texts(spark, rows) == {100 * k + i: text.format(i) for k, (_, text) in enumerate(bodies) for i in range(count)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "x", ""), (3, "http://one.example", "plain &lt;text&gt;"), (4, "http://one.example", "<div>" * 3000 + "deep"),
             (5, "http://two.example", "<article><p>same</p></article>"), (6, "http://two.example", "<article><p>same</p></article>"),
