@@ -134,8 +134,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **columns: str)
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **columns: str) -> DataFrame:
     """The rows of ``docs`` that share no window with the benchmark, with all their columns.
 
-    Each row is judged by its own text, also where ids are null or repeated.
+    Each row is judged by its own text, also where ids are null or repeated. Rows without
+    text stay. The columns of ``docs`` may have any names.
     """
-    named = docs.withColumn("_row", F.xxhash64(docs[columns.get("text_col", "text")]))
-    found = find_contamination(named, benchmark, **columns | {"id_col": "_row"}).select(F.col("doc_id").alias("_gone"))
-    return named.join(found, F.col("_row") == F.col("_gone"), "left_anti").drop("_row")
+    text = docs[columns.get("text_col", "text")]
+    named = docs.select(F.struct("*").alias("row"), text.alias("text"), F.xxhash64(text).alias("key"))
+    found = find_contamination(named, benchmark, **columns | {"id_col": "key", "text_col": "text"})
+    return named.join(found, F.col("key") == F.col("doc_id"), "left_anti").select("row.*")
