@@ -3,6 +3,7 @@
 Every stage takes ``(spark, docs, tables)`` and returns a DataFrame, which is written and
 read again before the next one starts. Rows may be repeated and ids or texts may be null: of
 equal texts one row stays, a text that is null or has no letters goes in the first stage.
+Further columns may have any names, and stay up to the last stage.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ def with_short_batches(spark: SparkSession) -> None:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without any letter; the others get the language that the model tells."""
     with_short_batches(spark)
-    known = language.add_languages(docs, language.fit_languages(docs)).where(F.col("_lang") != language.UNKNOWN)
-    return known.select(*[F.col("_lang").alias("lang") if c == "lang" else c for c in docs.columns])
+    # Numbered columns cannot clash with those of the prediction.
+    numbered = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
+    text = f"column_{docs.columns.index('text')}"
+    known = language.add_languages(numbered, language.fit_languages(docs), text).where(F.col("_lang") != language.UNKNOWN)
+    return known.select(*[F.col("_lang" if c == "lang" else f"column_{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
