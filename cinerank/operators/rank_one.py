@@ -53,25 +53,43 @@ class Sweep:
             for table, key in ((self.users, "user_id"), (self.movies, "movie_id"))])
 
 
-def _half_sweep(pairs: DataFrame, known: DataFrame, known_key: str, key: str, reg_params: list[float]) -> DataFrame:
+def _half_sweep(pairs: DataFrame, known: DataFrame, known_key: str, key: str, reg_params: list[float],
+                before: list[int] | None) -> DataFrame:
     """The numbers of ``key`` that fit best while those of ``known_key`` stay."""
-    n = F.sum("n")
     solved = []
     for i, reg in enumerate(reg_params):
-        f = F.col(f"f{i}")
-        solved.append((F.sum(F.col("total") * f) / (F.sum(F.col("n") * f * f) + reg * n)).alias(f"f{i}"))
+        f, n, total = F.col(f"f{i}"), F.col("n"), F.col("total")
+        if before:
+            n, total = (F.when(F.col("year") < before[i], c) for c in (n, total))
+        solved.append((F.sum(total * f) / (F.sum(n * f * f) + reg * F.sum(n))).alias(f"f{i}"))
     return pairs.join(known, known_key).groupBy(key).agg(*solved)
 
 
+def rating_sums(ratings: DataFrame, *more: str) -> DataFrame:
+    """Count and sum of the ratings per user and movie, and per value of the columns ``more``."""
+    rating = F.col("rating").cast("double")
+    return ratings.groupBy("user_id", "movie_id", *more).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares"))
+
+
 def sweeps(train: DataFrame, reg_params: list[float], results_after: Iterable[int], seed: int) -> Iterator[Sweep]:
+    """Fit one model for each of ``reg_params`` to single ratings; see ``sweeps_over_sums``."""
+    return sweeps_over_sums(rating_sums(train), reg_params, results_after, seed)
+
+
+def sweeps_over_sums(sums: DataFrame, reg_params: list[float], results_after: Iterable[int], seed: int,
+                     before: list[int] | None = None) -> Iterator[Sweep]:
     """Fit one model for each of ``reg_params`` together and return them after the given numbers of sweeps.
 
     Once a sweep changes nothing that the stored vectors could show, the fit has settled and
     its numbers stand for all later sweeps. Movies start between 0.5 and 1.5 by their id and the seed. Tables are stored after every
     sweep, so plans stay short and a lost executor costs one sweep at most; whether the
     movies' table is broadcast follows from its stored size. ``reg_params`` must be positive.
+
+    ``sums`` are those of ``rating_sums``. With ``before``, they are also by ``year``, and each
+    fit learns only from the years before its own: users and movies without any have null.
     """
-    spark = train.sparkSession
+    spark = sums.sparkSession
     wanted = set(results_after)
     out = scratch_path(spark, "rank-one")
 
@@ -81,22 +99,20 @@ def sweeps(train: DataFrame, reg_params: list[float], results_after: Iterable[in
 
     # Partitioned by user once: users are then summed and joined in place in every sweep.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = train.groupBy("user_id", "movie_id") \
-        .agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum(F.col("rating").cast("double")).alias("total")) \
-        .repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = sums.drop("squares").repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         start = F.pmod(F.xxhash64("movie_id", F.lit(seed)), F.lit(1000)) / 1000 + 0.5
         movies = stored(pairs.select("movie_id").distinct()
                         .select("movie_id", *[start.alias(f"f{i}") for i in range(len(reg_params))]), "movies-0")
         size = [0.0] * len(reg_params)
         for number in range(1, max(wanted) + 1):
-            users = _half_sweep(pairs, movies, "movie_id", "user_id", reg_params)
-            movies = _half_sweep(pairs, users, "user_id", "movie_id", reg_params)
+            users = _half_sweep(pairs, movies, "movie_id", "user_id", reg_params, before)
+            movies = _half_sweep(pairs, users, "user_id", "movie_id", reg_params, before)
             squares = Observation()
             movies = stored(movies.observe(squares, *[F.sum(F.pow(f"f{i}", F.lit(2))).alias(f"s{i}")
                                                       for i in range(len(reg_params))]), f"movies-{number}")
-            before, size = size, [squares.get[f"s{i}"] or 0.0 for i in range(len(reg_params))]
-            settled = all(abs(new - old) <= SETTLED * new for old, new in zip(before, size))
+            old_size, size = size, [squares.get[f"s{i}"] or 0.0 for i in range(len(reg_params))]
+            settled = all(abs(new - old) <= SETTLED * new for old, new in zip(old_size, size))
             if number in wanted or settled:
                 users = stored(users, f"users-{number}")
             for due in sorted(w for w in wanted if w == number or (settled and w > number)):

@@ -47,6 +47,23 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
     return per_value.select("rating", "n_rows", (F.col("n_rows") / total).alias("share"),
                             on_scale(F.col("rating")).alias("on_scale"))
 
+def user_retention(ratings: DataFrame) -> DataFrame:
+    """How many of the users who started in a month still rate in each later month.
+
+    Months are UTC calendar months; a month without active users has no row. Rows
+    without a user, a rating or a time are left out.
+    """
+    month = 12 * utc_year(F.col("ts")) + utc_month(F.col("ts")) - 1
+    # A user has at most one entry for each month, however many ratings.
+    users = _usable(ratings).where("user_id IS NOT NULL").select("user_id", month.alias("month")) \
+        .groupBy("user_id").agg(F.min("month").alias("start"), F.collect_set("month").alias("months"))
+    active = users.select("start", F.explode("months").alias("month")).groupBy("start", "month").agg(F.count("*").alias("n_active"))
+    started = active.where("month = start").select("start", F.col("n_active").alias("n_users"))
+    return active.join(started, "start").select(
+        F.floor(F.col("start") / 12).cast("int").alias("start_year"), (F.pmod("start", F.lit(12)) + 1).cast("int").alias("start_month"),
+        (F.col("month") - F.col("start")).alias("months_later"), "n_users", "n_active",
+        (F.col("n_active") / F.col("n_users")).alias("share"))
+
 def ratings_per_month(ratings: DataFrame) -> DataFrame:
     rows = _usable(ratings).select("user_id", "rating", utc_year(F.col("ts")).alias("year"),
                                    utc_month(F.col("ts")).alias("month"), "ts")

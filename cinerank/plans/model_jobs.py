@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import baselines, factorization as fz, fold_in, messages, popularity, quality, recommend, similarity, split
+from cinerank.operators import backtest, baselines, factorization as fz, fold_in, messages, popularity, quality, recommend, similarity, split
 from cinerank.operators.rank_one import FactorModel
 from cinerank.plans.split_jobs import SPLIT_CTE, run_split_job, train_and_test
 from cinerank.session import local_path, scratch_path
@@ -110,6 +110,18 @@ def tune_als_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_tuning_job(spark, f"{out}/train", f"{out}/test", f"{out}/trials", f"{out}/best_model")
 
 
+def run_backtest_job(spark: SparkSession, ratings: str, sums: str, report: str) -> DataFrame:
+    """Store the yearly sums of a ratings table, then the report on the served model refitted for every year."""
+    stored = store_table(backtest.yearly_sums(read_table(spark, ratings)), sums)
+    years = backtest.backtest_years(stored, SERVED["reg_param"], SERVED["max_iter"], fz.SEED)
+    return store_table(years.coalesce(1), report)
+
+
+def rolling_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = scratch_path(spark, "backtest")
+    return run_backtest_job(spark, f"{tables_dir}/ratings.parquet", f"{out}/sums", f"{out}/report")
+
+
 def global_mean_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, test = train_and_test(spark, tables_dir)
     return baselines.global_mean_error(train, test)

@@ -45,6 +45,10 @@ def ratings_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.ratings_per_month(_ratings(spark, tables_dir))
 
 
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.user_retention(_ratings(spark, tables_dir))
+
+
 def genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.genre_counts(_ratings(spark, tables_dir), _movies(spark, tables_dir))
 
@@ -262,6 +266,16 @@ SELECT year, month, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
        coalesce(any_value(n_new_users), 0) AS n_new_users, avg(rating) AS mean_rating
 FROM u LEFT JOIN new USING (year, month) GROUP BY year, month"""
 
+USER_RETENTION_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id, 12 * {_YEAR.format(ts="ts")} + {_MONTH.format(ts="ts")} - 1 AS month
+           FROM {_USABLE} WHERE user_id IS NOT NULL),
+s AS (SELECT user_id, min(month) AS start FROM u GROUP BY user_id),
+n AS (SELECT start, count(*) AS n_users FROM s GROUP BY start)
+SELECT CAST(floor(start / 12) AS INTEGER) AS start_year, CAST(start - 12 * floor(start / 12) + 1 AS INTEGER) AS start_month,
+       CAST(month - start AS INTEGER) AS months_later, any_value(n_users) AS n_users, count(*) AS n_active,
+       count(*) / any_value(n_users) AS share
+FROM u JOIN s USING (user_id) JOIN n USING (start) GROUP BY start, month"""
+
 GENRE_COUNTS_SQL = f"""
 WITH g AS {_GENRES},
 r AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM {_USABLE} GROUP BY movie_id)
