@@ -1,11 +1,13 @@
 """Exact near-duplicate detection: documents whose sets of word n-grams are similar.
 
 1. Every document becomes a set of hashed n-grams; equal sets are one node.
-2. N-grams are dealt over partitions to count the nodes that hold each. An n-gram of a
-   single node cannot be shared, so a node with too many of those has no partner.
-3. The others keep their shared n-grams in one global order, rare ones first. Similar
+2. Similar sets share several of their smallest hashes. Only those are dealt over
+   partitions first; a node that shares too few with any others has no partner.
+3. The n-grams of the nodes that are left are dealt over partitions to count the nodes that
+   hold each. An n-gram of a single node cannot be shared, so more nodes drop out.
+4. The others keep their shared n-grams in one global order, rare ones first. Similar
    sets share an n-gram among the first few, which gathers them into families.
-4. The sets of a family form a trie. Every set walks it once: the overlap along a common
+5. The sets of a family form a trie. Every set walks it once: the overlap along a common
    beginning is counted once for all sets below, and a branch ends where the n-grams that
    remain cannot reach the required overlap.
 
@@ -116,10 +118,68 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in _parts(batches):
         sets, names = _named(batch["text"])
         yield pd.DataFrame({"doc_id": batch["doc_id"].array, "size": [len(s) for s in sets],
-                            "node": names.view(np.int64), "gram": None})
+                            "node": names.view(np.int64), "gram": None, "text_key": batch["text_key"].array})
         grams, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
         often = counts >= REPEATED
-        yield pd.DataFrame({"doc_id": None, "size": counts[often], "node": None, "gram": grams[often].view(np.int64)})
+        yield pd.DataFrame({"doc_id": None, "size": counts[often], "node": None, "gram": grams[often].view(np.int64),
+                            "text_key": None})
+
+
+def _small_part(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of its smallest hashes a set of this size shows, and how many of them a similar set shows too.
+
+    Of two similar sets, at most ``size - ceil(3/4 size)`` n-grams of each are not shared. So the
+    ``s`` smallest shared ones are among the first ``size - ceil(3/4 size) + s`` of both, and the
+    smaller set, of at least 3/4 of the size, still shows an eighth of its own size more.
+    """
+    least = (3 * size + 3) // 4
+    return size - least + (size + 7) // 8, (least + 7) // 8
+
+
+def _partnered_nodes(texts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
+    """``node`` of each set whose smallest hashes do not rule out a similar one."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _parts(batches):
+            sets, names = _named(batch["text"])
+            nodes, firsts = np.unique(names, return_index=True)
+            shown, needed = _small_part(np.array([len(sets[i]) for i in firsts], np.int64))
+            grams = np.concatenate([*(sets[i][:n] for i, n in zip(firsts, shown)), np.zeros(0, np.uint64)])
+            owner = np.repeat(np.arange(len(nodes)), shown)
+            # Frequent n-grams count as shared, without a look at who else holds them.
+            often = np.isin(grams, frequent)
+            needed = needed - np.bincount(owner[often], minlength=len(nodes))
+            mixed = _mixed(grams[~often])
+            found = split_packed((mixed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32),
+                                 keys=mixed.astype(np.uint32), nodes=nodes[owner[~often]])
+            yield found.assign(needed=None)
+            filled = shown > 0
+            place = (_mixed(nodes[filled]) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            yield split_packed(place, nodes=nodes[filled], needed=needed[filled].astype(np.int32)).assign(keys=None)
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        whole = group["keys"].isna()
+        keys, nodes = unpacked(group["keys"][~whole], np.uint32), unpacked(group["nodes"][~whole], np.uint64)
+        order = np.lexsort((nodes, keys))
+        keys, nodes = keys[order], nodes[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+        keys, nodes = keys[new], nodes[new]
+        same = keys[1:] == keys[:-1]
+        shared = np.zeros(len(keys), bool)
+        shared[1:] |= same
+        shared[:-1] |= same
+        sharing, counts = np.unique(nodes[shared], return_counts=True)
+        every = unpacked(group["nodes"][whole], np.uint64)
+        return pd.DataFrame({
+            "node": np.concatenate([sharing, every]).view(np.int64),
+            "shared": np.concatenate([counts, np.zeros(len(every), np.int64)]),
+            "needed": np.concatenate([np.full(len(sharing), np.iinfo(np.int32).min, np.int32),
+                                      unpacked(group["needed"][whole], np.int32)])})
+
+    return texts.mapInPandas(deal, "part int, keys binary, nodes binary, needed binary").groupBy("part") \
+        .applyInPandas(count, "node long, shared long, needed int").groupBy("node") \
+        .agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("node")
 
 
 def _shared_sets(texts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
@@ -131,18 +191,14 @@ def _shared_sets(texts: DataFrame, frequent: np.ndarray, parts: int) -> DataFram
             nodes, firsts = np.unique(names, return_index=True)
             sizes = np.array([len(sets[i]) for i in firsts], np.uint32)
             grams = np.concatenate([*(sets[i] for i in firsts), np.zeros(0, np.uint64)])
-            owner = np.repeat(np.arange(len(nodes), dtype=np.uint16), sizes)
+            owner = np.repeat(np.arange(len(nodes)), sizes)
             # Frequent n-grams need no count, so they go wherever their node goes.
             place = np.where(np.isin(grams, frequent), _mixed(nodes)[owner], grams) >> np.uint64(32)
-            found = split_packed(place * np.uint64(parts) >> np.uint64(32), grams=grams, owner=owner)
-            yield found.assign(nodes=nodes.tobytes(), sizes=sizes.tobytes())
+            yield split_packed(place * np.uint64(parts) >> np.uint64(32), grams=grams, nodes=nodes[owner], sizes=sizes[owner])
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        grams = unpacked(group["grams"], np.uint64)
-        nodes = np.concatenate([np.frombuffer(n, np.uint64)[np.frombuffer(o, np.uint16)]
-                                for n, o in zip(group["nodes"], group["owner"])])
-        sizes = np.concatenate([np.frombuffer(n, np.uint32)[np.frombuffer(o, np.uint16)]
-                                for n, o in zip(group["sizes"], group["owner"])])
+        grams, nodes = unpacked(group["grams"], np.uint64), unpacked(group["nodes"], np.uint64)
+        sizes = unpacked(group["sizes"], np.uint32)
         order = np.lexsort((nodes, grams))
         grams, nodes, sizes = grams[order], nodes[order], sizes[order]
         new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (nodes[1:] != nodes[:-1])])
@@ -166,9 +222,8 @@ def _shared_sets(texts: DataFrame, frequent: np.ndarray, parts: int) -> DataFram
             "node": names[linkable].view(np.int64), "size": sizes[starts][linkable].astype(np.int64),
             "grams": [grams[a:a + n].tobytes() for a, n in zip(starts[linkable], counts[linkable])]})
 
-    packed = "part int, grams binary, owner binary, nodes binary, sizes binary"
-    return texts.mapInPandas(deal, packed).groupBy("part") \
-        .applyInPandas(count, "part int, grams binary, nodes binary, sizes binary").groupBy("part") \
+    packed = "part int, grams binary, nodes binary, sizes binary"
+    return texts.mapInPandas(deal, packed).groupBy("part").applyInPandas(count, packed).groupBy("part") \
         .applyInPandas(gather, "node long, size long, grams binary")
 
 
@@ -261,16 +316,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows each get a row. A null id is never the smallest unless all ids of its component
     are null. Ids are 64-bit integers.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = texts.mapInPandas(_describe, "doc_id long, size long, node long, gram long").checkpoint()
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("text_key"))
+    described = texts.mapInPandas(_describe, "doc_id long, size long, node long, gram long, text_key long").checkpoint()
     rows = described.where(F.col("gram").isNull()).select("doc_id", "size", F.when(F.col("size") > 0, F.col("node")).alias("node"))
     often = described.where(F.col("gram").isNotNull()).groupBy("gram").agg(F.sum("size").alias("n")) \
         .orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram").collect()
     frequent = np.array([r[0] for r in often], np.int64).view(np.uint64)
 
     # More documents make more groups, not larger ones.
-    parts = 1 + (rows.agg(F.sum("size")).first()[0] or 0) // GROUP
-    sets = _shared_sets(texts.select("text"), frequent, parts).checkpoint()
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    partnered = _partnered_nodes(texts.select("text"), frequent, 1 + 3 * total // (8 * GROUP))
+    left = described.where("size > 0 and gram is null").join(partnered, "node") \
+        .groupBy("text_key").agg(F.max("size").alias("size"), F.count(F.lit(1)).alias("n")).checkpoint()
+    parts = 1 + (left.agg(F.sum(F.col("size") * F.col("n"))).first()[0] or 0) // GROUP
+    sets = _shared_sets(texts.join(small(left.select("text_key")), "text_key", "left_semi").select("text"), frequent, parts) \
+        .checkpoint()
     leading = sets.mapInPandas(_leading, "gram long, node long")
     hubs = leading.groupBy("gram").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     families = connected_components(

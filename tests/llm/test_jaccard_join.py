@@ -78,3 +78,25 @@ def test_repeated_rows_empty_table_and_other_columns(spark):
     assert sorted(r["component_id"] for r in near_duplicates(docs).collect()) == [3, 3, 3, 9]
     assert near_duplicates(docs.limit(0)).count() == 0
     assert drop_near_duplicates(docs.where("doc_id = 9")).collect() == docs.where("doc_id = 9").collect()
+
+
+def test_similar_sets_show_enough_common_hashes():
+    rng = np.random.default_rng(8)
+    for _ in range(2000):
+        both, a, b = rng.integers(1, 60), rng.integers(0, 12), rng.integers(0, 12)
+        if 4 * both < 3 * (both + a + b):
+            continue
+        grams = rng.permutation(10_000)[:both + a + b]
+        sets = [np.sort(grams[:both + a]), np.sort(np.concatenate([grams[:both], grams[both + a:]]))]
+        shown, needed = zip(*(jaccard_join._small_part(np.array(len(s))) for s in sets))
+        common = np.intersect1d(*(s[:n] for s, n in zip(sets, shown)))
+        assert len(common) >= max(needed)
+
+
+def test_only_texts_with_possible_partners_are_compared(spark):
+    texts = [" ".join(f"t{i}w{j}" for j in range(100)) for i in range(40)]
+    near = texts[0] + " one more word"
+    docs = spark.createDataFrame([(t,) for t in [*texts, near, texts[5], None]], "text string")
+    found = jaccard_join._partnered_nodes(docs, np.zeros(0, np.uint64), 3)
+    _, names = jaccard_join._named([texts[0], near])
+    assert {r["node"] for r in found.collect()} == set(names.view(np.int64).tolist())
