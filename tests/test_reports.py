@@ -91,3 +91,30 @@ def test_sample_per_year(spark):
     assert all(picked[k] <= source[k] for k in picked)
     again = sampling.sample_ratings_by_year(df, per_year=1000, seed=5).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, again))
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_similar_movies_equal_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "PACKED_ROWS", 50)
+    monkeypatch.setattr(cooccurrence, "PAIRS_AT_ONCE", 20)
+    rated = {(u, m): (u * m) % 5 + 1.0 for u in range(25) for m in range(23) if (u * 5 + m * m) % 7 < 3 or u == 3}
+    rated |= {(u, 40): 0.0 for u in range(5)}  # A movie without direction is like no other.
+    df = spark.createDataFrame([(u, m, r) for (u, m), r in rated.items()], "user_id long, movie_id long, rating double")
+    similar = cooccurrence.similar_movies_cooccurrence(df, k=4, block=5)
+    assert "user_id#" not in "".join(line for line in _plan(similar).splitlines() if "Join" in line)
+
+    raters = {}
+    for (u, m), r in rated.items():
+        raters.setdefault(m, {})[u] = r
+    norms = {m: sum(r * r for r in by.values()) ** 0.5 for m, by in raters.items()}
+    want = []
+    for a in raters:
+        found = []
+        for b in raters:
+            both = raters[a].keys() & raters[b].keys()
+            if a != b and len(both) >= 2 and norms[a] and norms[b]:
+                found.append((-sum(raters[a][u] * raters[b][u] for u in both) / (norms[a] * norms[b]), b, len(both)))
+        want += [(a, i + 1, b, -c, n) for i, (c, b, n) in enumerate(sorted(found)[:4])]
+    assert sorted(map(tuple, similar.collect())) == sorted(want)
