@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.genres import genre_array
-from cinerank.operators.ranking import top_k_per_group
 from cinerank.operators.stats import per_movie_sums
 
+# Users whose affinity to all genre sets is computed at once.
+USERS_AT_ONCE = 1000
+
 
 def catalogue_changes(movies: DataFrame, export: DataFrame) -> DataFrame:
     """What a newer export changes for each movie found in ``movies`` or ``export``.
@@ -52,16 +58,42 @@ def new_movies_by_taste(tastes: DataFrame, export: DataFrame, ratings: DataFrame
     ``tastes`` has ``user_id, genre, n_ratings, n_user``. Movies with the same genres suit a
     user equally well, so users meet each set of genres once, with its ``k`` smallest movie
     ids. Of sets ordered by affinity and smallest id, only the first ``k`` can hold a winner.
+
+    All sets travel to the users, few as they are, and each user's list is found where the
+    user is, so no row for every user and set is ever stored or sorted.
     """
     rated = ratings.where(F.col("rating").isNotNull() & F.col("ts").isNotNull()).select("movie_id")
     sets = export.select("movie_id", F.explode(genre_array(F.col("genres"))).alias("genre")) \
         .join(rated, "movie_id", "left_anti") \
         .groupBy("movie_id").agg(F.array_sort(F.collect_set("genre")).alias("set")) \
         .groupBy("set").agg(F.slice(F.array_sort(F.collect_list("movie_id")), 1, k).alias("movies"))
-    wanted = sets.select("movies", F.size("set").alias("size"), F.explode("set").alias("genre"))
-    suited = tastes.join(wanted, "genre").groupBy("user_id", "movies") \
-        .agg((F.sum("n_ratings") / (F.first("size") * F.first("n_user"))).alias("affinity"))
-    best = top_k_per_group(suited, ["user_id"], [F.desc("affinity"), F.col("movies")[0]], k)
-    return top_k_per_group(best.select("user_id", "affinity", F.explode("movies").alias("movie_id")),
-                           ["user_id"], [F.desc("affinity"), F.asc("movie_id")], k) \
-        .select("user_id", "rank", "movie_id", "affinity")
+    # One row for each combination of genres that new movies have.
+    offer = sorted(sets.collect(), key=lambda s: s["movies"][0])
+    genres = sorted({g for s in offer for g in s["set"]})
+    member = np.array([[g in s["set"] for s in offer] for g in genres], np.float64).reshape(len(genres), len(offer))
+    none = np.iinfo(np.int64).max
+    ids = np.array([s["movies"] + [none] * (k - len(s["movies"])) for s in offer], np.int64).reshape(len(offer), k)
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), USERS_AT_ONCE):
+                users = batch.iloc[start:start + USERS_AT_ONCE]
+                counts = np.stack(users["counts"].to_list()).astype(np.float64)
+                affinity = counts @ member / (member.sum(0) * users["n_user"].to_numpy(np.float64)[:, None])
+                best = np.argsort(-affinity, axis=1, kind="stable")[:, :k]
+                movies = ids[best].reshape(len(users), best.shape[1] * k)
+                values = np.repeat(np.take_along_axis(affinity, best, 1), k, axis=1)
+                order = np.lexsort((movies, -values), axis=1)
+                movies, values = np.take_along_axis(movies, order, 1), np.take_along_axis(values, order, 1)
+                wanted = (movies < none) & (values > 0)
+                rank = np.cumsum(wanted, axis=1)
+                row, place = np.nonzero(wanted & (rank <= k))
+                yield pd.DataFrame({"user_id": users["user_id"].to_numpy()[row], "rank": rank[row, place],
+                                    "movie_id": movies[row, place], "affinity": values[row, place]})
+
+    held = F.map_from_entries(F.collect_list(F.struct("genre", "n_ratings")))
+    names = F.array(*map(F.lit, genres)).cast("array<string>")
+    return tastes.groupBy("user_id").agg(F.first("n_user").alias("n_user"), held.alias("held")) \
+        .select("user_id", "n_user", F.transform(names, lambda g: F.coalesce(F.try_element_at("held", g), F.lit(0))
+                                                 .cast("double")).alias("counts")) \
+        .mapInPandas(choose, "user_id long, rank int, movie_id long, affinity double")

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cinerank.operators import cooccurrence, sampling, sketches
+from cinerank.operators import catalogue, cooccurrence, sampling, sketches
 
 RATINGS = "user_id long, movie_id long, rating double, ts long"
 
@@ -118,3 +118,16 @@ def test_similar_movies_equal_comparing_all_pairs(spark, monkeypatch):
                 found.append((-sum(raters[a][u] * raters[b][u] for u in both) / (norms[a] * norms[b]), b, len(both)))
         want += [(a, i + 1, b, -c, n) for i, (c, b, n) in enumerate(sorted(found)[:4])]
     assert sorted(map(tuple, similar.collect())) == sorted(want)
+
+
+def test_new_movies_are_matched_without_a_row_for_every_genre_set(spark):
+    tastes = [(1, "Drama", 3, 4), (1, "War", 1, 4), (2, "Comedy", 2, 2), (3, "Western", 5, 5)]
+    export = [(10, "a", "Drama"), (11, "b", "Drama|War"), (12, "c", "War"), (13, "d", "Comedy|Drama"), (14, "e", "Drama"),
+              (15, "f", "Drama"), (16, "g", "(no genres listed)")]
+    found = catalogue.new_movies_by_taste(
+        spark.createDataFrame(tastes, "user_id long, genre string, n_ratings long, n_user long"),
+        spark.createDataFrame(export, "movie_id long, title string, genres string"),
+        spark.createDataFrame([(9, 15, 4.0, 1)], RATINGS), k=3)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 10, 0.75), (1, 2, 14, 0.75), (1, 3, 11, 0.5), (2, 1, 13, 0.5)]
+    assert "Window" not in _plan(found)
