@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cinerank.operators import factorization as fz
-from cinerank.operators import recommend
+from cinerank.operators import cooccurrence, recommend
 from cinerank.operators.similarity import similar_by_vectors
 
 SCHEMA = "user_id long, movie_id long, rating double"
@@ -179,3 +179,22 @@ def test_higher_rank_ties_are_broken_by_id(spark):
         for a, b in zip(mids, mids[1:]):
             if float(u[user] @ m[a]) == float(u[user] @ m[b]):
                 assert a < b
+
+
+def test_lists_from_similar_movies_leave_out_rated_ones(spark):
+    rated = [(u, m, 1.0 + (u + m) % 5) for u in range(30) for m in range(12) if (u + m) % 3 or u == 0]
+    latest = spark.createDataFrame(rated, "user_id long, movie_id long, rating double")
+    similar = cooccurrence.similar_movies_cooccurrence(latest, block=4)
+    neighbours = {}
+    for r in similar.collect():
+        neighbours.setdefault(r["movie_id"], []).append((r["similar_id"], r["cosine"]))
+    want = {}
+    for user, movie, rating in rated:
+        for other, cosine in neighbours.get(movie, []):
+            score, n = want.get((user, other), (0.0, 0))
+            want[user, other] = score + rating * cosine, n + 1
+    for user, movie, _ in rated:
+        want.pop((user, movie), None)
+    found = recommend.from_similar_movies(latest, similar, k=12).collect()
+    assert {(r["user_id"], r["movie_id"]): (round(r["score"], 9), r["n_sources"]) for r in found} \
+        == {key: (round(score, 9), n) for key, (score, n) in want.items()}
