@@ -100,3 +100,10 @@ def test_only_texts_with_possible_partners_are_compared(spark):
     found = jaccard_join._partnered_nodes(docs, np.zeros(0, np.uint64), 3)
     _, names = jaccard_join._named([texts[0], near])
     assert {r["node"] for r in found.collect()} == set(names.view(np.int64).tolist())
+
+
+def test_dropping_near_copies_keeps_one_of_each_group(spark):
+    texts = [" ".join(f"t{i}w{j}" for j in range(60)) for i in range(6)]
+    docs = list(enumerate([*texts, texts[0] + " more", texts[4] + " more", "more " + texts[4]]))
+    left = drop_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == docs[:6]
