@@ -64,6 +64,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def with_small_tasks(spark: SparkSession) -> None:
+    """Let tasks read fewer rows at once, unless the session says how many.
+
+    Stored and shuffled rows are packed; grouped in memory they take up to twenty times as much.
+    """
+    for key, size in (("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"), ("spark.sql.files.maxPartitionBytes", "32m")):
+        spark.conf.set(key, spark.conf.get(key, size))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local tools (JDBC URLs, os) can use the path."""
     if path.startswith("file://"):
@@ -75,5 +84,5 @@ def local_path(path: str) -> str:
 
 __all__ = [
     "DEFAULT_CONF", "build_session", "checkpoint_root", "ensure_checkpoint_dir",
-    "scratch_path", "local_path",
+    "scratch_path", "local_path", "with_small_tasks",
 ]

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinerank.session import with_small_tasks
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a stored table ``name`` inside a folder of Parquet tables."""
@@ -14,6 +16,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``tables_dir``."""
+    with_small_tasks(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -43,6 +46,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, source: str) -> DataFrame:
     """A stored table by its catalog name, or by the path of its Parquet folder (which has a slash)."""
+    with_small_tasks(spark)
     return spark.read.parquet(source) if "/" in source else spark.table(source)
 
 
