@@ -198,3 +198,14 @@ def test_lists_from_similar_movies_leave_out_rated_ones(spark):
     found = recommend.from_similar_movies(latest, similar, k=12).collect()
     assert {(r["user_id"], r["movie_id"]): (round(r["score"], 9), r["n_sources"]) for r in found} \
         == {key: (round(score, 9), n) for key, (score, n) in want.items()}
+
+
+def test_lists_from_similar_movies_deal_ratings_by_user_once(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "TASK_RATINGS", 1)
+    latest = spark.createDataFrame([(1, 10, 4.0), (1, 11, 2.0), (2, 10, 5.0)], SCHEMA)
+    similar = spark.createDataFrame([(10, 11, 0.5), (10, 12, 0.5), (11, 12, 1.0)], "movie_id long, similar_id long, cosine double")
+    found = recommend.from_similar_movies(latest, similar)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 12, 4.0, 2), (2, 1, 11, 2.5, 1), (2, 2, 12, 2.5, 1)]
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(user_id" in line and "movie_id" in line.split("hashpartitioning")[1]]

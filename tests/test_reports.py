@@ -5,6 +5,9 @@ from __future__ import annotations
 import itertools
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from cinerank.operators import catalogue, cooccurrence, sampling, sketches
@@ -120,6 +123,27 @@ def test_similar_movies_equal_comparing_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, similar.collect())) == sorted(want)
 
 
+def test_movies_are_compared_in_steps_from_ratings_packed_by_group(monkeypatch):
+    monkeypatch.setattr(cooccurrence, "PACKED_ROWS", 40)
+    monkeypatch.setattr(cooccurrence, "PAIRS_AT_ONCE", 15)
+    rated = pd.DataFrame([(u, m, (u * m) % 5 + 1.0) for u in range(20) for m in range(1, 13) if (u + m * m) % 3],
+                         columns=["user_id", "position", "rating"])
+    table = rated.pivot(index="user_id", columns="position", values="rating").fillna(0.0)
+    norms, dots = np.sqrt((table ** 2).sum()), table.T @ table
+    packed = pd.concat(cooccurrence._vectors_by_group(iter([rated[:70], rated[70:]]), 3))
+    # A rating travels once to each group that its user has movies in, in five bytes.
+    assert packed["positions"].map(len).sum() + packed["codes"].map(len).sum() <= len(rated) * 3 * 5
+    found = {}
+    for number, rows in packed.groupby("group"):
+        group = cooccurrence._MovieGroup(number, 3)
+        group.movies.append((np.array(table.columns), np.array(table.columns) * 10, norms.to_numpy()[:, None]))
+        for row in rows.itertuples():
+            group.add(row)
+        for r in pd.concat(group.best(12, 1)).itertuples():
+            found[r.movie_id // 10, r.similar_id // 10] = r.cosine
+    assert found == {(a, b): pytest.approx(dots[a][b] / norms[a] / norms[b]) for a in dots for b in dots if a != b and dots[a][b]}
+
+
 def test_new_movies_are_matched_without_a_row_for_every_genre_set(spark):
     tastes = [(1, "Drama", 3, 4), (1, "War", 1, 4), (2, "Comedy", 2, 2), (3, "Western", 5, 5)]
     export = [(10, "a", "Drama"), (11, "b", "Drama|War"), (12, "c", "War"), (13, "d", "Comedy|Drama"), (14, "e", "Drama"),
