@@ -1,18 +1,25 @@
 """Baseline predictors: the training mean and damped user/movie biases.
 
 Biases are grouped aggregates joined back to the rating rows; a sweep of
-the alternating fit is two aggregations and two joins.  Bias tables are
+the alternating fit is two aggregations and two joins.  The movies' biases are
 checkpointed to the shared folder after each sweep so the plan does not
 grow with the number of sweeps.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOVIE_DAMPING = 10
 USER_DAMPING = 15
+# Training ratings of one part in the alternating fit.
+PART_RATINGS = 2_000_000
+# Movies up to which every executor gets all their biases.
+BROADCAST_MOVIES = 10_000_000
 
 
 def global_mean_error(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -62,14 +69,26 @@ def bias_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def iterative_biases(train: DataFrame, test: DataFrame, sweeps: int = 10) -> list[tuple[int, float, float]]:
-    """Alternating bias sweeps from zero; ``(sweep, train_rmse, test_rmse)`` per sweep."""
-    mu = train.agg(F.avg("rating")).first()[0]
-    bu: DataFrame | None = None
-    out = []
-    for sweep in range(1, sweeps + 1):
-        bm = movie_biases(train, mu, bu).checkpoint()
-        bu = user_biases(train, mu, bm).checkpoint()
-        tr = rmse(bias_predictions(train, mu, bm, bu)).first()[0]
-        te = rmse(bias_predictions(test, mu, bm, bu)).first()[0]
-        out.append((sweep, tr, te))
+    """Alternating bias sweeps from zero; ``(sweep, train_rmse, test_rmse)`` per sweep.
+
+    Ratings are dealt by user once, into few large parts.  The movies' biases come to them,
+    so users are summed in place, and a sweep shuffles one partial sum for each movie and part.
+    """
+    mu, n = train.agg(F.avg("rating"), F.count(F.lit(1))).first()
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(n / PART_RATINGS))
+    rows = train.withColumn("known", F.lit(True)).unionByName(test.withColumn("known", F.lit(False))) \
+        .repartition(parts, "user_id").sortWithinPartitions("user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    known, bu, out = rows.where("known"), None, []
+    try:
+        for sweep in range(1, sweeps + 1):
+            bm = movie_biases(known, mu, bu).checkpoint()
+            if bm.count() <= BROADCAST_MOVIES:
+                bm = F.broadcast(bm)
+            bu = user_biases(known, mu, bm)
+            square = F.pow(F.col("rating") - F.col("prediction"), 2)
+            errors = bias_predictions(rows, mu, bm, bu).agg(
+                *[F.sqrt(F.avg(F.when(which, square))) for which in (F.col("known"), ~F.col("known"))]).first()
+            out.append((sweep, *errors))
+    finally:
+        rows.unpersist()
     return out

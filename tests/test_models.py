@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import factorization as fz
+from cinerank.operators import baselines, factorization as fz
 from cinerank.operators import rank_one
 from cinerank.plans import model_jobs
 from cinerank.sources import models
@@ -105,3 +105,21 @@ def test_only_the_buckets_of_wanted_users_are_read(spark, scratch, monkeypatch):
     assert read == 1
     plan = some.userFactors._jdf.queryExecution().toString()
     assert re.search(r"PartitionFilters: \[[^]]*bucket", plan), plan
+
+
+def test_bias_sweeps_do_not_deal_ratings_by_movie(spark, monkeypatch):
+    scored, plain = [], baselines.bias_predictions
+    monkeypatch.setattr(baselines, "bias_predictions", lambda *args: scored.append(plain(*args)) or scored[-1])
+    train = spark.createDataFrame([(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0)], "user_id long, movie_id long, rating double")
+    test = spark.createDataFrame([(2, 2, 4.0), (3, 3, 4.0)], train.schema)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables that are too large to be broadcast by themselves.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        (sweep, _, error), = baselines.iterative_biases(train, test, sweeps=1)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in scored]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The mean is 4; movies get 1/12 and -1/11, the second user -1/12/16.
+    assert sweep == 1 and error == pytest.approx((((-1 / 11 - 1 / 12 / 16) ** 2) / 2) ** 0.5)
+    assert plans and not any("hashpartitioning(movie_id" in plan for plan in plans)
