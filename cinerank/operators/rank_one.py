@@ -11,6 +11,7 @@ rates the same movies again and again holds at most one row for each movie.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,10 @@ from cinerank.session import scratch_path
 
 # Relative change of the movies' numbers below which a fit has settled; vectors are stored in single precision.
 SETTLED = 1e-7
+# Ratings of one part of a fit. Large parts have more ratings of the same movie, which are summed before they are shuffled.
+PART_RATINGS = 4_000_000
+# Movies times fits up to which every executor gets all the movies' numbers.
+BROADCAST_NUMBERS = 25_000_000
 
 
 @dataclass(frozen=True)
@@ -74,19 +79,18 @@ def rating_sums(ratings: DataFrame, *more: str) -> DataFrame:
 
 def sweeps(train: DataFrame, reg_params: list[float], results_after: Iterable[int], seed: int) -> Iterator[Sweep]:
     """Fit one model for each of ``reg_params`` to single ratings; see ``sweeps_over_sums``."""
-    return sweeps_over_sums(rating_sums(train), reg_params, results_after, seed)
+    return sweeps_over_sums(rating_sums(train), reg_params, results_after, seed, n_sums=train.count())
 
 
 def sweeps_over_sums(sums: DataFrame, reg_params: list[float], results_after: Iterable[int], seed: int,
-                     before: list[int] | None = None) -> Iterator[Sweep]:
+                     before: list[int] | None = None, n_sums: int | None = None) -> Iterator[Sweep]:
     """Fit one model for each of ``reg_params`` together and return them after the given numbers of sweeps.
 
     Once a sweep changes nothing that the stored vectors could show, the fit has settled and
     its numbers stand for all later sweeps. Movies start between 0.5 and 1.5 by their id and the seed. Tables are stored after every
-    sweep, so plans stay short and a lost executor costs one sweep at most; whether the
-    movies' table is broadcast follows from its stored size. ``reg_params`` must be positive.
+    sweep, so plans stay short and a lost executor costs one sweep at most. ``reg_params`` must be positive.
 
-    ``sums`` are those of ``rating_sums``. With ``before``, they are also by ``year``, and each
+    ``sums`` are those of ``rating_sums``, about ``n_sums`` rows; they are counted if that is not given. With ``before``, they are also by ``year``, and each
     fit learns only from the years before its own: users and movies without any have null.
     """
     spark = sums.sparkSession
@@ -98,15 +102,16 @@ def sweeps_over_sums(sums: DataFrame, reg_params: list[float], results_after: It
         return spark.read.schema(table.schema).parquet(f"{out}/{name}")
 
     # Partitioned by user once: users are then summed and joined in place in every sweep.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = sums.drop("squares").repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil((sums.count() if n_sums is None else n_sums) / PART_RATINGS))
+    pairs = sums.drop("squares").repartition(parts, "user_id").sortWithinPartitions("user_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         start = F.pmod(F.xxhash64("movie_id", F.lit(seed)), F.lit(1000)) / 1000 + 0.5
         movies = stored(pairs.select("movie_id").distinct()
                         .select("movie_id", *[start.alias(f"f{i}") for i in range(len(reg_params))]), "movies-0")
+        to_all = F.broadcast if movies.count() * len(reg_params) <= BROADCAST_NUMBERS else lambda table: table
         size = [0.0] * len(reg_params)
         for number in range(1, max(wanted) + 1):
-            users = _half_sweep(pairs, movies, "movie_id", "user_id", reg_params, before)
+            users = _half_sweep(pairs, to_all(movies), "movie_id", "user_id", reg_params, before)
             movies = _half_sweep(pairs, users, "user_id", "movie_id", reg_params, before)
             squares = Observation()
             movies = stored(movies.observe(squares, *[F.sum(F.pow(f"f{i}", F.lit(2))).alias(f"s{i}")

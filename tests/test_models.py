@@ -123,3 +123,17 @@ def test_bias_sweeps_do_not_deal_ratings_by_movie(spark, monkeypatch):
     # The mean is 4; movies get 1/12 and -1/11, the second user -1/12/16.
     assert sweep == 1 and error == pytest.approx((((-1 / 11 - 1 / 12 / 16) ** 2) / 2) ** 0.5)
     assert plans and not any("hashpartitioning(movie_id" in plan for plan in plans)
+
+
+def test_fits_do_not_deal_ratings_by_movie(spark, monkeypatch):
+    tables, plain = [], rank_one._half_sweep
+    monkeypatch.setattr(rank_one, "_half_sweep", lambda *args: tables.append(plain(*args)) or tables[-1])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables that are too large to be broadcast by themselves.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        next(rank_one.sweeps(spark.createDataFrame(ratings(), "user_id long, movie_id long, rating double"), [1.0], [1], 42))
+        plan = tables[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(user_id" in plan and "hashpartitioning(movie_id" not in plan
