@@ -200,15 +200,20 @@ def _partnered_nodes(texts: DataFrame, frequent: np.ndarray, parts: int) -> Data
     def link(group: pd.DataFrame) -> pd.DataFrame:
         linked = group["ranks"].isna()
         _, a, b = _to_first(*_distinct(unpacked(group["ranks"][~linked], np.uint64), unpacked(group["a"][~linked], np.uint64)))
-        a, b = _distinct(np.concatenate([a, unpacked(group["a"][linked], np.uint64)]),
-                         np.concatenate([b, unpacked(group["b"][linked], np.uint64)]))
-        hubs = np.unique(b)
-        return pd.DataFrame({"node": np.concatenate([a, hubs]).view(np.int64), "partner": np.concatenate([b, hubs]).view(np.int64)})
+        b = np.concatenate([b, unpacked(group["b"][linked], np.uint64)])
+        a, b = _distinct(np.concatenate([a, unpacked(group["a"][linked], np.uint64), b]), np.concatenate([b, b]))
+        return split_packed(place(a), a=a, b=b)
+
+    def unite(group: pd.DataFrame) -> pd.DataFrame:
+        # Similar sets share many n-grams, and each of them gave the same link.
+        a, b = _distinct(unpacked(group["a"], np.uint64), unpacked(group["b"], np.uint64))
+        return pd.DataFrame({"node": a.view(np.int64), "partner": b.view(np.int64)})
 
     return texts.mapInPandas(deal, "part int, keys binary, nodes binary, ranks binary, needed binary") \
         .groupBy("part").applyInPandas(count, "part int, nodes binary, ranks binary, needed binary") \
         .groupBy("part").applyInPandas(lead, "part int, ranks binary, a binary, b binary") \
-        .groupBy("part").applyInPandas(link, "node long, partner long")
+        .groupBy("part").applyInPandas(link, "part int, a binary, b binary") \
+        .groupBy("part").applyInPandas(unite, "node long, partner long")
 
 
 def _distinct(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -102,6 +102,15 @@ def test_only_texts_with_possible_partners_are_compared(spark):
     assert {r["node"] for r in found.collect()} == set(names.view(np.int64).tolist())
 
 
+def test_links_between_possible_partners_do_not_repeat(spark):
+    """Near copies share many n-grams, which are counted in many groups; each link still comes once."""
+    texts = [" ".join(f"t{i}w{j}" for j in range(200)) for i in range(20)]
+    docs = spark.createDataFrame([(t + end,) for t in texts for end in ("", " more", " and more")], "text string")
+    found = [tuple(r) for r in jaccard_join._partnered_nodes(docs, np.zeros(0, np.uint64), 16).collect()]
+    assert len({node for node, _ in found}) == 60
+    assert len(found) == len(set(found))
+
+
 def test_sets_travel_whole_only_once(spark, monkeypatch):
     texts = [" ".join(f"t{i}w{j}" for j in range(300)) for i in range(30)]
     docs = list(enumerate([*texts, *(t + " more" for t in texts)]))
