@@ -7,6 +7,7 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from cinerank.operators import baselines, factorization as fz
 from cinerank.operators import rank_one
@@ -137,3 +138,19 @@ def test_fits_do_not_deal_ratings_by_movie(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "hashpartitioning(user_id" in plan and "hashpartitioning(movie_id" not in plan
+
+
+def test_fits_free_what_they_shuffled(spark, monkeypatch):
+    """Shuffled rows are deleted whenever a fit stores numbers; afterwards the session is as before."""
+    train = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(6) for m in range(5)],
+                                  "user_id long, movie_id long, rating double")
+    before, seen, write = spark.conf.get(rank_one.FREE_SHUFFLES, "false"), [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **kwargs):
+        seen.append(spark.conf.get(rank_one.FREE_SHUFFLES))
+        write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    next(rank_one.sweeps(train, [1.0], [2], seed=42))
+    assert seen == ["true"] * 4
+    assert spark.conf.get(rank_one.FREE_SHUFFLES) == before
