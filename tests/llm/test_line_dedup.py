@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
+
+from cinerank.llm import line_dedup
 from cinerank.llm.line_dedup import dedup_lines
 
 
@@ -42,6 +45,23 @@ def test_chains_of_edits_against_brute_force(spark):
     assert len(kept - first) <= 0.01 * (len(lines) - len(first))
 
 
+def test_pairs_of_lines_are_hashed_together(monkeypatch):
+    """Exact similarities of many pairs, with one hashing of all lines of a block."""
+    rng = random.Random(6)
+    one = ["".join(rng.choices("abc ", k=rng.randrange(1, 90))) for _ in range(400)]
+    other = [x[:rng.randrange(1, 90)] + "b" * rng.randrange(4) for x in one]
+    calls, char_grams = [], line_dedup.char_grams
+    monkeypatch.setattr(line_dedup, "char_grams", lambda lines: calls.append(len(lines)) or char_grams(lines))
+    pairs = pd.DataFrame({"a": range(400), "b": range(400), "line_a": one, "line_b": other})
+    found = {a for part in line_dedup._similar(iter([pairs])) for a in part["a"]}
+
+    def grams(line):
+        return {(line + "\n" * 4)[i:i + 5] for i in range(len(line))}
+
+    assert found == {i for i in range(400) if len(grams(one[i]) & grams(other[i])) >= 0.75 * len(grams(one[i]) | grams(other[i]))}
+    assert sum(calls) == 800 and len(calls) <= 1 + sum(map(len, one + other)) // line_dedup.BLOCK
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "a\na\n \n \nb", 1), (4, "x" * 60_000, 1), (5, "x" * 60_000, 1), (None, "b", 1)],
                                  "doc_id long, text string, place int")
